@@ -20,6 +20,7 @@ from specflow.plans.load import quarantine_load as quarantine_load_plan
 from specflow.plans.load import quarantine_verdicts
 from specflow.plans.stage import check_stage as check_stage_plan
 from specflow.plans.stage import read_stage, transform_stage as transform_stage_plan
+from specflow.schema import RAW_FIELDS
 from specflow.sources.scratch import fresh_dir
 from specflow.sources.warehouse import CatalogTable
 
@@ -417,3 +418,20 @@ def type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.type_classifier_accuracy(staged(spark, base_dir))
+
+
+ATTRIBUTE_FILL_RATES_SQL = "WITH n AS (SELECT COUNT(*) AS rows FROM spec_records)\n" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, COUNT(*) FILTER (WHERE {f} IS NULL) AS n_null, "
+    f"COUNT(*) FILTER (WHERE trim({f}) = '') AS n_blank, "
+    f"COUNT(*) FILTER (WHERE {f} IS NOT NULL AND trim({f}) <> '') AS n_filled, "
+    f"COUNT(*) FILTER (WHERE {f} IS NOT NULL AND trim({f}) <> '') / ANY_VALUE(n.rows) AS fill_rate "
+    f"FROM spec_records, n" for f in RAW_FIELDS)
+
+_RAW_COLS = ", ".join(RAW_FIELDS)
+
+DUPLICATE_RECORDS_SQL = f"""
+SELECT MIN(rec_id) AS first_rec_id, COUNT(*) AS n_copies, list(rec_id ORDER BY rec_id) AS rec_ids
+FROM spec_records GROUP BY {_RAW_COLS} HAVING COUNT(*) > 1
+"""
+
+DEDUPE_SNAPSHOT_SQL = f"SELECT MIN(rec_id) AS rec_id, {_RAW_COLS} FROM spec_records GROUP BY ALL"

@@ -13,6 +13,7 @@ from specflow.operators import compare
 from specflow.operators import responses as ops
 from specflow.plans.extract import extract_snapshot as extract_plan
 from specflow.plans.extract import snapshot_or_extract as snapshot_or_extract_plan
+from specflow.schema import RAW_FIELDS
 from specflow.sources.scratch import fresh_dir
 
 # DuckDB SQL: the log with one row per response_id, and the latest usable-or-not state.
@@ -233,3 +234,46 @@ s AS (SELECT spelling, COALESCE(r.n_records, 0) AS n_records, COALESCE(l.n_respo
 SELECT s.spelling, m.make_id, m.make, s.n_records, s.n_responses
 FROM s LEFT JOIN spec_makes m ON lower(trim(m.make)) = lower(trim(s.spelling))
 """
+
+
+def _record_fields_sql(elem: str) -> str:
+    return ", ".join(f"json_extract_string({elem}, '$.{f}') AS {f}" for f in RAW_FIELDS)
+
+
+# DuckDB SQL: one row per element of every usable array body, 1-based position.
+USABLE_ELEMENTS_SQL = """
+u AS (SELECT response_id, run_id, make AS request_make, year AS request_year, trim(body) AS b
+      FROM klog WHERE status = 200 AND is_array),
+e AS (SELECT response_id, run_id, request_make, request_year,
+             unnest(json_extract(b, '$[*]')) AS elem,
+             unnest(range(1, json_array_length(b)::BIGINT + 1)) AS pos FROM u)"""
+
+FLATTEN_RESPONSES_SQL = "WITH" + DISTINCT_LOG_SQL + "," + USABLE_ELEMENTS_SQL + """
+SELECT response_id, run_id, pos::INTEGER AS pos, request_make, request_year, """ + _record_fields_sql("elem") + """
+FROM e
+"""
+
+RESPONSE_MAKE_MISMATCH_SQL = "WITH" + DISTINCT_LOG_SQL + "," + USABLE_ELEMENTS_SQL + """
+SELECT response_id, pos::INTEGER AS pos, request_make, json_extract_string(elem, '$.make') AS record_make FROM e
+WHERE json_extract_string(elem, '$.make') IS NULL
+   OR lower(trim(json_extract_string(elem, '$.make'))) <> lower(trim(request_make))
+"""
+
+BODY_KEY_INVENTORY_SQL = "WITH" + DISTINCT_LOG_SQL + "," + USABLE_ELEMENTS_SQL + """,
+o AS (SELECT elem FROM e WHERE json_type(elem) = 'OBJECT'),
+k AS (SELECT elem, unnest(json_keys(elem)) AS key_name FROM o)
+SELECT key_name, COUNT(*) AS n_records,
+       COUNT(*) FILTER (WHERE json_type(elem, '$."' || key_name || '"') <> 'NULL') AS n_non_null,
+       COUNT(*) FILTER (WHERE json_type(elem, '$."' || key_name || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')) AS n_numeric
+FROM k GROUP BY 1
+"""
+
+EXTRACT_SNAPSHOT_SQL = "WITH" + DISTINCT_LOG_SQL + "," + GRID_SQL + """,
+latest AS (SELECT DISTINCT ON (make_key, year) * FROM klog ORDER BY make_key, year, fetched_at DESC, response_id DESC),
+answers AS (SELECT l.* FROM grid g JOIN latest l USING (make_key, year) WHERE l.status = 200 AND l.is_array),
+e AS (SELECT response_id, unnest(json_extract(trim(body), '$[*]')) AS elem,
+             unnest(range(1, json_array_length(trim(body))::BIGINT + 1)) AS pos FROM answers)
+SELECT response_id, pos::INTEGER AS pos, """ + _record_fields_sql("elem") + """ FROM e
+"""
+
+SNAPSHOT_OR_EXTRACT_SQL = EXTRACT_SNAPSHOT_SQL

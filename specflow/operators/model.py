@@ -78,16 +78,17 @@ def type_features(staged: DataFrame, categories: Sequence[str] = CATEGORY_FIELDS
 
 def train_type_classifier(labeled: DataFrame, num_features: int = 1 << 18,
                           smoothing: float = 1.0) -> PipelineModel:
-    """Multinomial Naive Bayes over hashed tokens; labels are type keys."""
-    stages = [
-        StringIndexer(inputCol="type_key", outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
-    ]
-    model = Pipeline(stages=stages).fit(labeled)
-    labels = model.stages[0].labels
-    converter = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    return PipelineModel(stages=[*model.stages, converter])
+    """Multinomial Naive Bayes over hashed tokens; labels are type keys.
+
+    The returned model scores rows without a label: it hashes ``tokens`` and adds
+    ``predicted_type`` and ``probability``.
+    """
+    indexer = StringIndexer(inputCol="type_key", outputCol="label", handleInvalid="skip").fit(labeled)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
+    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
+    fitted = Pipeline(stages=[hashing, bayes]).fit(indexer.transform(labeled))
+    converter = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
+    return PipelineModel(stages=[*fitted.stages, converter])
 
 
 def type_classifier(staged: DataFrame) -> DataFrame:

@@ -123,12 +123,15 @@ class CatalogTable:
         return T.StructType([T.StructField(f.name, f.dataType, f.name not in required) for f in fields])
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """The table's rows in declared column order (partition columns included)."""
+        return self.spark.table(self.name).select(*[f.name for f in self.contract.fields])
 
     def _prepare(self, rows: DataFrame, shares: int | None) -> DataFrame:
         shares = shares or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         prepared = assert_required(conform(rows, self.contract), self.required_columns())
-        return even_sorted_layout(prepared, shares)
+        # insertInto matches by position, and Spark stores partition columns last.
+        ordered = prepared.select(*self.spark.table(self.name).columns)
+        return even_sorted_layout(ordered, shares)
 
     def replace_rows(self, rows: DataFrame, shares: int | None = None) -> None:
         """Replace every row, keeping the definition.
@@ -139,14 +142,46 @@ class CatalogTable:
         staged = self._stage(rows)
         self._prepare(staged, shares).write.insertInto(self.name, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, shares: int | None = None) -> None:
-        """Overwrite only the partitions that ``rows`` hold; others keep their files."""
+    def replace_partitions(self, rows: DataFrame, shares: int | None = None,
+                           partitions: list[tuple] | None = None) -> None:
+        """Overwrite only the partitions that ``rows`` hold; others keep their files.
+
+        ``partitions`` lists partition values that must end up holding exactly the
+        given rows: those of them that ``rows`` leave empty are emptied as well.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.name} is not partitioned")
         staged = self._stage(rows)
         ordered = self._prepare(staged, shares)
-        (ordered.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name, overwrite=True))
+        # insertInto follows the session's overwrite mode, not a writer option.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            ordered.write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
+        if partitions:
+            written = {tuple(r) for r in staged.select(*self.partition_by).distinct().collect()}
+            for values in partitions:
+                if tuple(values) not in written:
+                    self._empty_partition(tuple(values))
+
+    def _empty_partition(self, values: tuple) -> None:
+        data_cols = [f for f in self.contract.fields if f.name not in self.partition_by]
+        empty = self.spark.createDataFrame([], T.StructType(data_cols))
+        view = f"_specflow_empty_{abs(hash((self.name, values)))}"
+        empty.createOrReplaceTempView(view)
+        spec = ", ".join(f"`{c}` = {self._sql_literal(v)}" for c, v in zip(self.partition_by, values))
+        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {cols} FROM {view}")
+        self.spark.catalog.dropTempView(view)
+
+    @staticmethod
+    def _sql_literal(value) -> str:
+        if isinstance(value, str):
+            return "'" + value.replace("'", "''") + "'"
+        return str(value)
 
     def _stage(self, rows: DataFrame) -> DataFrame:
         path = fresh_dir(self.spark, f"{self.name}-load")
