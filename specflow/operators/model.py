@@ -1,18 +1,17 @@
 """Models fitted on the snapshot: a weight line for imputation and a type classifier.
 
 Both train with a fixed number of passes over the data (a single aggregation for the
-line, one aggregation per pass for Naive Bayes) and score row by row, so they scale
+line, one histogram aggregation per tree level for the forest) and score row by row, so they scale
 with the cluster like any other aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specflow.functions.keys import type_key
@@ -51,44 +50,31 @@ def impute_total_weight(staged: DataFrame, fit: DataFrame) -> DataFrame:
         (intercept + slope * F.col("dry_weight_kg")).alias("total_weight_kg_est"))
 
 
-# Short category texts used as-is as classifier tokens.
-CATEGORY_FIELDS: tuple[str, ...] = (
-    "cooling", "engine", "frame", "front_brakes", "rear_brakes", "front_suspension",
-    "rear_suspension", "gearbox", "transmission", "starter", "fuel_system", "fuel_control",
-    "lubrication", "ignition", "clutch", "emission", "valves_per_cylinder", "front_tire", "rear_tire",
-)
-
-
-def _log_bin(value: Column, name: str) -> Column:
-    """A coarse magnitude token (quarter steps of log2) for a positive measurement."""
-    return F.when(value > 0, F.concat(F.lit(f"{name}~"), F.round(F.log2(value) * 4).cast("int").cast("string")))
+# Numeric inputs of the type classifier: every unit-bearing measurement plus both weights.
+MEASURE_FEATURES: tuple[str, ...] = tuple(out for _, _, out in MEASURES) + ("dry_weight_kg", "total_weight_kg")
 
 
-def type_features(staged: DataFrame, categories: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
-    """``tokens``: category values, model words and magnitude bins of the measurements."""
-    cat_tokens = [F.when(F.trim(c) != "", F.concat(F.lit(f"{c}="), F.lower(F.trim(c)))) for c in categories]
-    measures = [_log_bin(parse_quantity(src, unit), out) for src, unit, out in MEASURES]
-    weights = [_log_bin(F.col(c), c) for c in ("dry_weight_kg", "total_weight_kg")]
-    words = F.transform(F.split(F.lower(F.coalesce("model", F.lit(""))), " "),
-                        lambda w: F.concat(F.lit("model:"), w))
-    tokens = F.concat(F.array(*cat_tokens, *measures, *weights), words)
-    return staged.withColumn(
-        "tokens", F.filter(tokens, lambda t: t.isNotNull() & (t != "model:")))
+def type_features(staged: DataFrame) -> DataFrame:
+    """``features``: the parsed measurements, a missing value encoded as -1."""
+    measured = staged.withColumns({out: parse_quantity(src, unit) for src, unit, out in MEASURES})
+    filled = measured.fillna(-1.0, subset=list(MEASURE_FEATURES))
+    return VectorAssembler(inputCols=list(MEASURE_FEATURES), outputCol="features").transform(filled)
 
 
-def train_type_classifier(labeled: DataFrame, num_features: int = 1 << 18,
-                          smoothing: float = 1.0) -> PipelineModel:
-    """Multinomial Naive Bayes over hashed tokens; labels are type keys.
+def train_type_classifier(labeled: DataFrame, num_trees: int = 40, max_depth: int = 8,
+                          seed: int = 11) -> PipelineModel:
+    """Random forest over the measurements; labels are type keys.
 
-    The returned model scores rows without a label: it hashes ``tokens`` and adds
-    ``predicted_type`` and ``probability``.
+    Trees are grown level by level from histograms aggregated across the cluster, so
+    training is a fixed number of passes whatever the data size. The returned model
+    scores rows without a label and adds ``predicted_type`` and ``probability``.
     """
     indexer = StringIndexer(inputCol="type_key", outputCol="label", handleInvalid="skip").fit(labeled)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    fitted = Pipeline(stages=[hashing, bayes]).fit(indexer.transform(labeled))
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
+                                    maxDepth=max_depth, seed=seed)
+    fitted = forest.fit(indexer.transform(labeled))
     converter = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
-    return PipelineModel(stages=[*fitted.stages, converter])
+    return PipelineModel(stages=[fitted, converter])
 
 
 def type_classifier(staged: DataFrame) -> DataFrame:
@@ -102,7 +88,6 @@ def type_classifier(staged: DataFrame) -> DataFrame:
     unlabeled = feats.where(F.col("type_key").isNull())
     model = train_type_classifier(labeled)
     scored = model.transform(unlabeled)
-    from pyspark.ml.functions import vector_to_array
     return scored.select("rec_id", "type", "predicted_type",
                          F.array_max(vector_to_array("probability")).alias("confidence"))
 
@@ -113,8 +98,8 @@ def type_classifier_accuracy(staged: DataFrame, test_fraction: float = 0.2, seed
     train, test = feats.randomSplit([1.0 - test_fraction, test_fraction], seed)
     model = train_type_classifier(train)
     scored = model.transform(test)
-    commonest = train.groupBy("type_key").count().orderBy(F.desc("count"), "type_key").limit(1)
-    top = commonest.select("type_key").scalar()
+    # One value: the commonest training type, the guess of the trivial baseline.
+    top = train.groupBy("type_key").count().orderBy(F.desc("count"), "type_key").first()["type_key"]
     return scored.agg(
         F.count("*").alias("n_test"),
         F.avg((F.col("predicted_type") == F.col("type_key")).cast("double")).alias("accuracy"),
