@@ -64,13 +64,17 @@ def assert_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return df.select(*out)
 
 
-def even_sorted_layout(df: DataFrame, shares: int, sort_by: Sequence[str] = ("year",)) -> DataFrame:
-    """Spread rows evenly over ``shares`` partitions and order each one by ``sort_by``.
-
-    Round-robin repartitioning is deterministic under task retries (Spark sorts each
-    input partition before distributing it), so a lost executor cannot move rows.
+def even_sorted_layout(df: DataFrame, shares: int | None = None, sort_by: Sequence[str] = ("year",)) -> DataFrame:
+    """Spread rows evenly and order each share by ``sort_by``.
+
+    With ``shares`` the rows are dealt round-robin into exactly that many partitions;
+    without it Spark's ``rebalance`` lets adaptive execution choose the number from the
+    data size (about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` per share) and
+    split any oversized share. Both are deterministic under task retries, so a lost
+    executor cannot move rows between shares.
     """
-    return df.repartition(shares).sortWithinPartitions(*sort_by)
+    spread = df.repartition(shares) if shares else df.hint("rebalance")
+    return spread.sortWithinPartitions(*sort_by)
 
 
 def _required_of(contract: T.StructType) -> list[str]:
@@ -127,20 +131,20 @@ class CatalogTable:
         return self.spark.table(self.name).select(*[f.name for f in self.contract.fields])
 
     def _prepare(self, rows: DataFrame, shares: int | None) -> DataFrame:
-        shares = shares or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         prepared = assert_required(conform(rows, self.contract), self.required_columns())
         # insertInto matches by position, and Spark stores partition columns last.
         ordered = prepared.select(*self.spark.table(self.name).columns)
         return even_sorted_layout(ordered, shares)
 
-    def replace_rows(self, rows: DataFrame, shares: int | None = None) -> None:
+    def replace_rows(self, rows: DataFrame, shares: int | None = None, reads_table: bool = False) -> None:
         """Replace every row, keeping the definition.
 
-        ``rows`` may be derived from this table; they are first written to a fresh
-        folder under the checkpoint root so the overwrite never reads what it deletes.
+        When ``rows`` are derived from this table (``reads_table``), they are first
+        written to a fresh folder under the checkpoint root so the overwrite never reads
+        what it deletes; Spark refuses such an overwrite otherwise.
         """
-        staged = self._stage(rows)
-        self._prepare(staged, shares).write.insertInto(self.name, overwrite=True)
+        source = self._stage(rows) if reads_table else rows
+        self._prepare(source, shares).write.insertInto(self.name, overwrite=True)
 
     def replace_partitions(self, rows: DataFrame, shares: int | None = None,
                            partitions: list[tuple] | None = None) -> None:
@@ -222,7 +226,6 @@ class JdbcTable:
         return r.load()
 
     def replace_rows(self, rows: DataFrame, shares: int | None = None) -> None:
-        shares = shares or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         prepared = assert_required(conform(rows, self.contract), _required_of(self.contract))
         (self._writer(even_sorted_layout(prepared, shares))
          .option("truncate", "true").mode("overwrite").save())
