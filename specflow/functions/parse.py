@@ -47,8 +47,8 @@ def parse_quantity(c: str | Column, unit: str = "kg", on_error: str = "null") ->
     if on_error not in ON_ERROR_CHOICES:
         raise ValueError(f"on_error must be one of {ON_ERROR_CHOICES}, got {on_error!r}")
     col = _col(c)
-    number = F.regexp_extract(text_before(col, unit), NUM_RE, 1)
-    value = F.when(number != "", number.try_cast("double"))
+    # No match extracts "", which the try-cast turns into null: one regex per value.
+    value = F.regexp_extract(text_before(col, unit), NUM_RE, 1).try_cast("double")
     if on_error == "null":
         return value
     malformed = is_present(col) & value.isNull()

@@ -79,7 +79,7 @@ def make_name_variants(makes: DataFrame, records: DataFrame, log: DataFrame) ->
     """Every spelling of a make in records and responses, mapped to the listed make."""
     in_records = records.where(F.col("make").isNotNull()).groupBy(F.col("make").alias("spelling")).agg(
         F.count("*").alias("n_records"))
-    in_log = (log.where(F.col("make").isNotNull()).dropDuplicates(["response_id"])
+    in_log = (log.where(F.col("make").isNotNull()).select("response_id", "make").distinct()
               .groupBy(F.col("make").alias("spelling")).agg(F.count("*").alias("n_responses")))
     spellings = in_records.join(in_log, "spelling", "full").withColumn("_key", make_key("spelling"))
     listed = makes.select(make_key("make").alias("_key"), "make_id", "make")

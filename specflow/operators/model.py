@@ -61,7 +61,7 @@ def type_features(staged: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(MEASURE_FEATURES), outputCol="features").transform(filled)
 
 
-def train_type_classifier(labeled: DataFrame, num_trees: int = 40, max_depth: int = 8,
+def train_type_classifier(labeled: DataFrame, num_trees: int = 20, max_depth: int = 6,
                           seed: int = 11) -> PipelineModel:
     """Random forest over the measurements; labels are type keys.
 

@@ -1,10 +1,13 @@
 """Operators over the request grid and the log of API responses.
 
-The log may deliver a row twice (copies share a ``response_id``), so every job starts
-from ``distinct_responses``. "Latest response" is always the greatest
+The log may deliver a row twice; copies share a ``response_id`` and are identical in
+every column. Jobs that count responses therefore first reduce each row to the small
+facts they need — computed from the body on the map side, before any shuffle — and
+drop copies with a hash ``distinct`` over those narrow columns, so bodies are never
+shuffled just to be de-duplicated. "Latest response" is always the greatest
 ``(fetched_at, response_id)``; it is found with ``max_by``, an aggregate that combines
-partially in every task, so a heavily requested make never gathers its whole history in
-one task.
+partially in every task (copies cannot change its result), so a heavily requested make
+never gathers its whole history in one task.
 """
 
 from __future__ import annotations
@@ -32,9 +35,33 @@ def request_grid(makes: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> Data
     return makes.where(F.col("enabled")).select("make_id", "make", F.explode(ys).alias("year"))
 
 
-def distinct_responses(log: DataFrame) -> DataFrame:
-    """One row per ``response_id`` (redelivered copies are identical)."""
-    return log.dropDuplicates(["response_id"])
+def distinct_responses(log: DataFrame, columns: Iterable[str | Column] | None = None) -> DataFrame:
+    """One row per ``response_id``, restricted to ``columns`` (default: all).
+
+    Copies of a response are identical in every column, so a distinct over any
+    projection that includes ``response_id`` keeps exactly one row per response. Pass
+    only the columns a job needs: a narrow projection keeps the shuffle small.
+    """
+    cols = list(columns) if columns is not None else list(log.columns)
+    names = [c if isinstance(c, str) else None for c in cols]
+    if "response_id" not in names:
+        cols = ["response_id", *cols]
+    return log.select(*cols).distinct()
+
+
+def response_facts(log: DataFrame) -> DataFrame:
+    """One row per response with body-derived facts instead of the body.
+
+    ``usable`` (200 with an array or ``null`` body), ``usable_array`` (200 with an
+    array body), ``n_records`` (array length, 0 otherwise) and ``kind``.
+    """
+    return distinct_responses(log, [
+        "response_id", "run_id", "make", "year", "attempt", "status", "fetched_at", "logged_at",
+        is_usable("status", "body", null_ok=True).alias("usable"),
+        is_usable("status", "body", null_ok=False).alias("usable_array"),
+        F.coalesce(array_length("body"), F.lit(0)).alias("n_records"),
+        body_kind("body").alias("kind"),
+    ])
 
 
 def _recency() -> Column:
@@ -42,10 +69,11 @@ def _recency() -> Column:
 
 
 def latest_by_request(log: DataFrame, keys: Iterable[str | Column] = (), fields: Iterable[str] = (
-        "response_id", "run_id", "status", "body", "fetched_at"), usable_null_ok: bool = True) -> DataFrame:
-    """Per request key, the latest response's fields plus the distinct response count.
+        "response_id", "run_id", "status", "body", "fetched_at")) -> DataFrame:
+    """Per request key, the latest response's ``fields`` and the number of rows in ``log``.
 
-    Grouping is on ``make_key`` and ``year`` unless ``keys`` are given.
+    Grouping is on ``make_key`` and ``year`` unless ``keys`` are given. Pass a log
+    without copies (``response_facts``) when the count must be of distinct responses.
     """
     keyed = log.withColumn("make_key", make_key("make"))
     group = list(keys) or ["make_key", "year"]
@@ -62,7 +90,7 @@ def replay_fetch(grid: DataFrame, log: DataFrame) -> DataFrame:
     request make matches after trimming and lower-casing. Grid rows without an answer
     keep null ``response_id``, ``status`` and ``body``.
     """
-    latest = latest_by_request(distinct_responses(log), fields=("response_id", "status", "body"))
+    latest = latest_by_request(log, fields=("response_id", "status", "body"))
     keyed_grid = grid.withColumn("make_key", make_key("make"))
     return keyed_grid.join(latest, ["make_key", "year"], "left").select(
         *grid.columns, "response_id", "status", "body"
@@ -74,36 +102,34 @@ def failed_requests(log: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status").isNull(), F.lit("no_response"))
               .when(F.col("status") != 200, F.lit("http_status"))
               .otherwise(F.lit("bad_body")))
-    return (distinct_responses(log)
-            .where(~is_usable("status", "body", null_ok=True))
-            .select("response_id", "run_id", "make", "year", "attempt", "status", "body",
-                    reason.alias("reason")))
+    failed = log.where(~is_usable("status", "body", null_ok=True))
+    return distinct_responses(failed, ["response_id", "run_id", "make", "year", "attempt", "status", "body"]).select(
+        "response_id", "run_id", "make", "year", "attempt", "status", "body", reason.alias("reason"))
 
 
 def classify_bodies(log: DataFrame) -> DataFrame:
     """Status-200 responses with their body kind and record count."""
-    ok = distinct_responses(log).where(F.col("status") == 200)
-    return ok.select(
+    ok = log.where(F.col("status") == 200)
+    return distinct_responses(ok, [
         "response_id", body_kind("body").alias("kind"),
         F.coalesce(array_length("body"), F.lit(0)).alias("n_records"),
-    )
+    ])
 
 
 def latest_response_per_request(log: DataFrame) -> DataFrame:
     """Per (make key, year): responses logged, the latest one and whether it is usable."""
-    latest = latest_by_request(distinct_responses(log))
+    latest = latest_by_request(response_facts(log),
+                               fields=("response_id", "run_id", "status", "fetched_at", "usable"))
     return latest.select(
-        "make_key", "year", "n_responses", "response_id", "run_id", "status", "fetched_at",
-        is_usable("status", "body", null_ok=True).alias("usable"),
-    )
+        "make_key", "year", "n_responses", "response_id", "run_id", "status", "fetched_at", "usable")
 
 
 def response_status_summary(log: DataFrame) -> DataFrame:
     """Per run and status: responses, records returned and the fetch time span."""
-    return (distinct_responses(log)
+    return (response_facts(log)
             .groupBy("run_id", "status")
             .agg(F.count("*").alias("n_responses"),
-                 F.sum(F.coalesce(array_length("body"), F.lit(0))).cast("bigint").alias("n_records"),
+                 F.sum("n_records").cast("bigint").alias("n_records"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at")))
 
@@ -123,8 +149,8 @@ def flatten_records(responses: DataFrame, keep: Iterable[str] = ("response_id",)
 
 def flatten_responses(log: DataFrame) -> DataFrame:
     """All records of every usable response, with the request that returned them."""
-    usable = (distinct_responses(log)
-              .where(is_usable("status", "body", null_ok=False))
+    arrays = log.where(is_usable("status", "body", null_ok=False))
+    usable = (distinct_responses(arrays, ["response_id", "run_id", "make", "year", "body"])
               .withColumnsRenamed({"make": "request_make", "year": "request_year"}))
     flat = flatten_records(usable, keep=("response_id", "run_id", "request_make", "request_year"))
     return flat.select("response_id", "run_id", "pos", "request_make", "request_year", *RAW_FIELDS)
@@ -132,7 +158,8 @@ def flatten_responses(log: DataFrame) -> DataFrame:
 
 def body_key_inventory(log: DataFrame) -> DataFrame:
     """Every key found in records of usable bodies, with presence, non-null and numeric counts."""
-    usable = distinct_responses(log).where(is_usable("status", "body", null_ok=False))
+    arrays = log.where(is_usable("status", "body", null_ok=False))
+    usable = distinct_responses(arrays, ["response_id", "body"])
     elements = usable.select(
         F.explode(F.try_variant_get(F.try_parse_json(F.trim("body")), "$", "array<variant>")).alias("e")
     )
@@ -173,7 +200,7 @@ def duplicate_log_rows(log: DataFrame) -> DataFrame:
 def late_logged_rows(log: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per run: responses, those logged more than ``late_after_seconds`` after arrival, max lag."""
     lag = (F.unix_micros("logged_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
-    return (distinct_responses(log).withColumn("lag", lag)
+    return (distinct_responses(log, ["response_id", "run_id", lag.alias("lag")])
             .groupBy("run_id")
             .agg(F.count("*").alias("n_responses"),
                  F.count_if(F.col("lag") > late_after_seconds).alias("n_late"),
@@ -186,12 +213,12 @@ def record_count_drift(log: DataFrame) -> DataFrame:
     Each run contributes its latest usable response; runs of one request are few (they
     do not grow with the data), so the ordering window per request stays small.
     """
-    usable = (distinct_responses(log)
-              .where(is_usable("status", "body", null_ok=False))
+    usable = (log.where(is_usable("status", "body", null_ok=False))
+              .select("make", "year", "run_id", "fetched_at", "response_id",
+                      array_length("body").alias("n_records"))
               .withColumn("make_key", make_key("make")))
     per_run = usable.groupBy("make_key", "year", "run_id").agg(
-        F.max_by(F.struct("fetched_at", "response_id", array_length("body").alias("n_records")),
-                 _recency()).alias("r")
+        F.max_by(F.struct("fetched_at", "response_id", "n_records"), _recency()).alias("r")
     ).select("make_key", "year", "run_id", "r.fetched_at", "r.response_id", "r.n_records")
     w = Window.partitionBy("make_key", "year").orderBy("fetched_at", "response_id")
     paired = per_run.select(
@@ -208,11 +235,11 @@ def record_count_drift(log: DataFrame) -> DataFrame:
 
 def request_status(log: DataFrame) -> DataFrame:
     """Per (make key, year): attempts logged, latest status and whether any answer was usable."""
-    keyed = distinct_responses(log).withColumn("make_key", make_key("make"))
+    keyed = response_facts(log).withColumn("make_key", make_key("make"))
     return keyed.groupBy("make_key", "year").agg(
         F.count("*").alias("attempts"),
         F.max_by("status", _recency()).alias("last_status"),
-        F.max(is_usable("status", "body", null_ok=True)).alias("done"),
+        F.max("usable").alias("done"),
     )
 
 
@@ -234,8 +261,10 @@ def fetch_with_retries(grid: DataFrame, log: DataFrame, max_rounds: int = 3) ->
     rounds' answers are gathered in one aggregation per request, then the rounds are
     played out per row.
     """
-    keyed = distinct_responses(log).withColumn("make_key", make_key("make"))
-    answer = F.struct("response_id", "status", is_usable("status", "body", null_ok=True).alias("usable"))
+    keyed = log.select("response_id", "make", "year", "attempt", "status", "fetched_at",
+                       is_usable("status", "body", null_ok=True).alias("usable")).withColumn(
+        "make_key", make_key("make"))
+    answer = F.struct("response_id", "status", "usable")
     aggs = [
         F.max_by(answer, F.when(F.col("attempt") == k, _recency())).alias(f"a{k}")
         for k in range(1, max_rounds + 1)
