@@ -58,3 +58,24 @@ def write_snapshot(records: DataFrame, uri: str) -> str:
     """Store raw records as JSON; the committer writes the marker only on success."""
     records.write.mode("overwrite").option("ignoreNullFields", "true").json(uri)
     return uri
+
+
+def write_json_documents(df, column: str, uri: str) -> str:
+    """Write one JSON document (e.g. a response body) per line of a text dataset."""
+    df.select(column).write.mode("overwrite").text(uri)
+    return uri
+
+
+def read_json_array_lines(spark: SparkSession, uri: str, schema: T.StructType | None = None,
+                          primitives_as_string: bool = True) -> DataFrame:
+    """Rows from a text dataset whose lines are JSON arrays: one row per array element.
+
+    Without a schema, columns are inferred on the executors as the union of keys, every
+    value read as text.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif primitives_as_string:
+        reader = reader.option("primitivesAsString", "true")
+    return reader.json(uri)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from specflow.jobs import records, responses, streams, warehouse
+from specflow.jobs import records, responses, steps, streams, warehouse
 from tests.conftest import assert_same_rows, duck
 
 CASES = []
-for module in (records, responses, warehouse, streams):
+for module in (records, responses, warehouse, streams, steps):
     for name in dir(module):
         if name.endswith("_SQL") and name.lower()[:-4] in dir(module):
             fn = getattr(module, name.lower()[:-4])
@@ -16,6 +16,7 @@ for module in (records, responses, warehouse, streams):
 EXTRA = [
     ("replace_make_year_partitions", warehouse.replace_make_year_slices, warehouse.REPLACE_MAKE_YEAR_PARTITIONS_SQL),
     ("upsert_target_by_model_year", warehouse.upsert_by_model_year, warehouse.UPSERT_TARGET_BY_MODEL_YEAR_SQL),
+    ("parse_quantity", steps.parse_quantity_kg, steps.PARSE_QUANTITY_SQL),
 ]
 CASES += [pytest.param(fn, sql, id=name) for name, fn, sql in EXTRA]
 
