@@ -40,8 +40,8 @@ def range_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "range_rules")
 
 
-# DuckDB SQL for the raw snapshot normalized like ``staged``: used as the first step of
-# the reference SQL of the record jobs.
+# DuckDB SQL for the raw snapshot normalized like ``staged``: the first step of the
+# DuckDB statements that describe the record jobs.
 STAGED_SQL = r"""
 staged AS (
   SELECT * REPLACE (TRY_CAST(regexp_extract(year, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER) AS year),

@@ -38,7 +38,7 @@ def new_models(staged: DataFrame, target: DataFrame) -> DataFrame:
     snap = staged.select(*model_year_key(staged)).where(
         "make_key IS NOT NULL AND model_key IS NOT NULL AND year IS NOT NULL")
     counts = snap.groupBy("make_key", "model_key", "year").agg(F.count("*").alias("n_records"))
-    held = target.select(*model_year_key(target))
+    held = target.select(*model_year_key(target)).distinct()
     return counts.join(held, ["make_key", "model_key", "year"], "left_anti")
 
 

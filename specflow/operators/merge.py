@@ -1,7 +1,9 @@
 """Merging a new snapshot into the warehouse rows.
 
-Both merges are expressed as one anti join plus a union, so they are idempotent:
-merging the same snapshot twice gives the same table.
+Both merges are expressed as one anti join against the snapshot's distinct keys plus a
+union, so they are idempotent: merging the same snapshot twice gives the same table.
+The key set is far smaller than the snapshot, so adaptive execution can broadcast it
+once its measured size allows, and otherwise joins it with skew splitting.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def loadable(staged: DataFrame) -> DataFrame:
 def replace_slices(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Target rows of (make key, year) slices absent from the snapshot, plus the snapshot's rows."""
     new_rows = loadable(staged)
-    slices = new_rows.select(make_key("make").alias("_mk"), F.col("year").alias("_yr"))
+    slices = new_rows.select(make_key("make").alias("_mk"), F.col("year").alias("_yr")).distinct()
     kept = (target.select(*TARGET_COLUMNS, make_key("make").alias("_mk"), F.col("year").alias("_yr"))
             .join(slices, ["_mk", "_yr"], "left_anti").select(*TARGET_COLUMNS))
     return kept.unionByName(new_rows)
@@ -37,7 +39,7 @@ def upsert_by_model_year(target: DataFrame, staged: DataFrame) -> DataFrame:
     def key(df: DataFrame) -> list:
         return [make_key("make").alias("_mk"), model_key("model").alias("_md"), F.col("year").alias("_yr")]
 
-    keys = new_rows.select(*key(new_rows))
+    keys = new_rows.select(*key(new_rows)).distinct()
     kept = (target.select(*TARGET_COLUMNS, *key(target))
             .join(keys, ["_mk", "_md", "_yr"], "left_anti").select(*TARGET_COLUMNS))
     return kept.unionByName(new_rows)

@@ -51,7 +51,7 @@ class RangeRule:
         return F.col(self.column) > F.lit(self.hi)
 
 
-# The reference limits for a motorcycle's total weight, in kilograms.
+# Default limits for a motorcycle's total weight, in kilograms.
 TOTAL_WEIGHT_RULE = RangeRule("total_weight_kg", 45.0, 600.0)
 
 BELOW_MIN = "below_min"

@@ -21,7 +21,7 @@ from specflow.functions.json_body import array_length, body_kind, body_records,
 from specflow.functions.keys import make_key
 from specflow.schema import RAW_FIELDS
 
-# Model years requested by the reference job: 2015 to 2022 (2023 excluded).
+# Default model years to request: 2015 to 2022 (2023 excluded).
 DEFAULT_YEARS: tuple[int, ...] = tuple(range(2015, 2023))
 
 
