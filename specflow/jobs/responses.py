@@ -14,6 +14,7 @@ from specflow.operators import responses as ops
 from specflow.plans.extract import extract_snapshot as extract_plan
 from specflow.plans.extract import snapshot_or_extract as snapshot_or_extract_plan
 from specflow.schema import RAW_FIELDS
+from specflow.sources.rest import store_responses
 from specflow.sources.scratch import fresh_dir
 
 # DuckDB SQL: the log with one row per response_id, and the latest usable-or-not state.
@@ -37,9 +38,14 @@ REQUEST_GRID_SQL = "WITH" + GRID_SQL + " SELECT make_id, make, year FROM grid"
 
 
 def replay_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One answer per grid row, replayed from the response log."""
+    """One answer per grid row, replayed from the response log.
+
+    The answers are stored once under the checkpoint root and the stored copy is
+    returned, so later steps reuse it instead of asking again.
+    """
     grid = ops.request_grid(makes(spark, base_dir)).select("make", "year")
-    return ops.replay_fetch(grid, response_log(spark, base_dir))
+    answers = ops.replay_fetch(grid, response_log(spark, base_dir))
+    return store_responses(answers, fresh_dir(spark, "responses"))
 
 
 REPLAY_FETCH_SQL = "WITH" + DISTINCT_LOG_SQL + "," + GRID_SQL + """,

@@ -219,6 +219,39 @@ def rule_table_report(staged: DataFrame, rules: Sequence[dict]) -> DataFrame:
     )
 
 
+def rule_alerts(report: DataFrame, pipeline: str, run_id: str, task: str = "rule_table_gate") -> DataFrame:
+    """One alert per failed rule of a rule-table report (invalid rules included)."""
+    failed = report.where(~F.col("passed"))
+    reason = F.when(~F.col("valid"), F.lit("invalid rule: lower limit above upper limit")).otherwise(
+        F.format_string("%d rows below %s, %d rows above %s", F.col("n_below"), F.col("lo"),
+                        F.col("n_above"), F.col("hi")))
+    return failed.select(
+        F.lit(pipeline).alias("pipeline"), F.lit(run_id).alias("run_id"), F.lit(task).alias("task"),
+        "rule_id", "column_name", "lo", "hi", "valid", "n_below", "n_above",
+        F.format_string("[%s] run %s, task %s: rule %d on %s failed", F.lit(pipeline), F.lit(run_id),
+                        F.lit(task), F.col("rule_id"), F.col("column_name")).alias("subject"),
+        reason.alias("body"),
+    )
+
+
+def enforce_rule_table(report: DataFrame, alerts_uri: str | None, pipeline: str, run_id: str,
+                       task: str = "rule_table_gate") -> list[dict]:
+    """Write alerts for every failed rule, then raise if any valid rule failed.
+
+    An invalid rule (lower limit above upper) is alerted but cannot fail the data.
+    The report has one row per rule, so bringing it to the driver is bounded.
+    """
+    rows = [r.asDict() for r in report.collect()]
+    failed = [r for r in rows if not r["passed"]]
+    if failed and alerts_uri is not None:
+        rule_alerts(report, pipeline, run_id, task).coalesce(1).write.mode("overwrite").json(alerts_uri)
+    broken = [dict(r, rule=f"rule {r['rule_id']}", n_rows=(r["n_below"] or 0) + (r["n_above"] or 0))
+              for r in failed if r["valid"]]
+    if broken:
+        raise RangeCheckError(broken)
+    return rows
+
+
 def malformed_value_report(raw: DataFrame, k: int = 5) -> DataFrame:
     """Per checked text column: present values, malformed ones and up to ``k`` examples.
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.operators.merge import loadable
-from specflow.operators.quality import (TOTAL_WEIGHT_RULE, RangeCheckError, RangeRule,
-                                        not_null_violations, quarantine)
+from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule, not_null_violations, quarantine
 from specflow.plans.stage import check_stage, read_stage, transform_stage
 from specflow.schema import REQUIRED_FIELDS, TARGET_COLUMNS
 
@@ -67,22 +66,21 @@ def quarantine_verdicts(staged: DataFrame, rule: RangeRule = TOTAL_WEIGHT_RULE)
 
 def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alerts_uri: str,
                rule: RangeRule = TOTAL_WEIGHT_RULE, run_id: str = "manual",
-               pipeline: str = "specflow", shares: int | None = None) -> bool:
+               pipeline: str = "specflow", shares: int | None = None,
+               reject_uri: str | None = None) -> LoadResult:
     """Normalize, stage, check, and replace the table's rows only if the check passes.
 
-    Returns True when the table was loaded. A failed check writes alerts and leaves the
-    table's rows untouched; the ``RangeCheckError`` is caught here and reported as False.
+    The table is created first if absent. A failed check writes alert rows to
+    ``alerts_uri`` and then raises ``RangeCheckError``; the table's rows are untouched.
+    On success, rows lacking a required field are reported (to ``reject_uri``) and left
+    out, and the rest replace the table's rows.
     """
     transform_stage(raw, stage_uri)
     staged = read_stage(spark, stage_uri)
     table.create_if_absent()
-    try:
-        check_stage(staged, rule, alerts_uri=alerts_uri, pipeline=pipeline, run_id=run_id,
-                    task="check_stage", raise_on_failure=True)
-    except RangeCheckError:
-        return False
-    load_target(staged, table, shares=shares)
-    return True
+    check_stage(staged, rule, alerts_uri=alerts_uri, pipeline=pipeline, run_id=run_id,
+                task="check_stage", raise_on_failure=True)
+    return load_target(staged, table, reject_uri=reject_uri, shares=shares)
 
 
 def _affected_years(rows: DataFrame) -> DataFrame:

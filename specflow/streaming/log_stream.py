@@ -6,8 +6,8 @@ so event-time state (windows, dedupe keys) is kept for that long past the waterm
 and then dropped.
 
 Aggregations run in ``update`` mode and land in a ``KeyedUpdateSink``: each micro-batch
-writes the groups it changed into its own folder (rewritten, not appended, if the batch
-is replayed after a failure), and the current table is the newest row per key. Record
+merges the groups it changed into a new version of the result table (rewritten, not
+appended, if the batch is replayed after a failure), and readers see the newest version. Record
 streams use the file sink, whose commit log makes every row land exactly once across
 restarts.
 """
@@ -56,21 +56,57 @@ def status_class(status: str | Column = "status") -> Column:
 
 
 class KeyedUpdateSink:
-    """A ``foreachBatch`` sink keeping the newest row per key across micro-batches."""
+    """A ``foreachBatch`` sink holding the newest row per key as a versioned table.
+
+    Micro-batch ``b`` writes version ``b``: the previous committed version without the
+    keys the batch updates, plus the batch's rows (keys match null-safely). Replaying a
+    batch after a failure rewrites the same version from the same inputs, and reading
+    the table reads only the newest committed version, however long the stream runs.
+    Earlier versions are left in place for the owner of the folder to expire.
+    """
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def _versions(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def _read(self, spark: SparkSession, version: int) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/version={version}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        earlier = [v for v in self._versions(spark) if v < batch_id]
+        merged = batch
+        if earlier:
+            previous = self._read(spark, earlier[-1])
+            updated = batch.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
+            match = None
+            for k in self.keys:
+                cond = previous[k].eqNullSafe(updated[f"_u_{k}"])
+                match = cond if match is None else match & cond
+            kept = previous.join(updated, match, "left_anti")
+            merged = kept.unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The newest row of every key written so far."""
-        rows = spark.read.parquet(self.path)
-        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-        return latest.select(*self.keys, "_v.*")
+        versions = self._versions(spark)
+        if not versions:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self._read(spark, versions[-1])
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -111,3 +111,20 @@ def test_partition_counts_add_up(spark, sf001):
     valid = s.where("total_weight_kg BETWEEN 45 AND 600").count()
     nulls = s.where("total_weight_kg IS NULL").count()
     assert r["below_min"] + r["above_max"] + valid + nulls == total
+
+
+def test_rule_table_enforce_alerts_every_failed_rule(spark, scratch):
+    from specflow.operators.quality import enforce_rule_table
+    df = weights_df(spark, [10.0, 100.0])
+    rules = [dict(rule_id=1, column_name="total_weight_kg", lo=45.0, hi=600.0),
+             dict(rule_id=2, column_name="total_weight_kg", lo=500.0, hi=50.0)]
+    alerts = os.path.join(scratch, "rule-alerts")
+    with pytest.raises(RangeCheckError):
+        enforce_rule_table(quality.rule_table_report(df, rules), alerts, "specflow", "run-1")
+    written = [json.loads(line) for name in os.listdir(alerts) if name.endswith(".json")
+               for line in open(os.path.join(alerts, name))]
+    assert sorted(a["rule_id"] for a in written) == [1, 2]
+    # an invalid rule alone is alerted but does not fail the data
+    only_invalid = quality.rule_table_report(df, rules[1:])
+    rows = enforce_rule_table(only_invalid, os.path.join(scratch, "b"), "specflow", "run-2")
+    assert rows[0]["valid"] is False

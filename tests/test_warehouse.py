@@ -1,5 +1,7 @@
 """The warehouse table keeps its definition, required columns and layout."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,31 @@ def test_slice_merge_rewrites_only_touched_years(spark, scratch, sf0001):
     assert sorted(map(tuple, t.read().collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     replace_slices_in(t, snapshot)
     assert t.read().count() == expected.count()
+
+
+def test_gated_load_failure_raises_after_alerts_and_keeps_rows(spark, scratch, sf0001):
+    from specflow.jobs.common import records
+    from specflow.operators.quality import RangeCheckError
+    from specflow.plans.load import gated_load
+    t = table(spark, scratch, "wh_gate")
+    t.create_if_absent()
+    t.replace_rows(target(spark, sf0001))
+    before = sorted(map(tuple, t.read().collect()), key=str)
+    with pytest.raises(RangeCheckError):
+        gated_load(spark, records(spark, sf0001), t, f"{scratch}/stage", f"{scratch}/alerts")
+    assert os.path.exists(f"{scratch}/alerts/_SUCCESS")
+    assert sorted(map(tuple, t.read().collect()), key=str) == before
+
+
+def test_gated_load_success_loads_clean_rows(spark, scratch, sf0001):
+    from specflow.jobs.common import records
+    from specflow.plans.load import gated_load
+    clean = records(spark, sf0001).where(
+        F.col("rec_id").isin([r[0] for r in staged(spark, sf0001).where(
+            "total_weight_kg IS NULL OR total_weight_kg BETWEEN 45 AND 600").select("rec_id").collect()]))
+    t = table(spark, scratch, "wh_gate_ok")
+    result = gated_load(spark, clean, t, f"{scratch}/stage", f"{scratch}/alerts", reject_uri=f"{scratch}/rej")
+    expected = staged(spark, sf0001).join(clean.select("rec_id"), "rec_id").where(
+        "make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL AND type IS NOT NULL")
+    assert result.loaded_rows == expected.count() == t.read().count()
+    assert spark.read.parquet(f"{scratch}/rej").count() == clean.count() - expected.count()
