@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.functions.json_body import is_json_array, is_usable
-from specflow.operators.responses import flatten_records
+from specflow.operators.responses import flatten_records, resume_extract
 from specflow.schema import RAW_FIELDS, SNAPSHOT_SCHEMA
 from specflow.sources.jsonio import read_jsonl, snapshot_committed, write_snapshot
+from specflow.sources.rest import Fetch, rest_scan, store_responses
 
 
 class ExtractError(Exception):
@@ -72,3 +73,39 @@ def snapshot_or_extract(spark: SparkSession, snapshot_uri: str, extract: Callabl
     if not refresh and snapshot_committed(spark, snapshot_uri):
         return read_snapshot(spark, snapshot_uri)
     return extract()
+
+
+def resume_fetch(grid: DataFrame, log: DataFrame, fetch: Fetch, responses_uri: str,
+                 parallelism: int = 8) -> DataFrame:
+    """After a stopped run, fetch only the grid rows that no logged response answered
+    usably, store the new responses once and return the stored copy.
+
+    Responses already in ``log`` are kept as they are and never asked for again.
+    """
+    todo = resume_extract(grid, log).select(*grid.columns)
+    answers = rest_scan(todo, fetch, parallelism)
+    return store_responses(answers, responses_uri)
+
+
+def fetch_in_rounds(spark: SparkSession, grid: DataFrame, fetch: Fetch, responses_uri: str,
+                    max_rounds: int = 3, parallelism: int = 8) -> DataFrame:
+    """Ask every grid row, then re-ask rows whose answer is missing or unusable.
+
+    Each round is one distributed scan of the still-pending rows, stored under
+    ``responses_uri/round=<k>`` before the next round starts, so a lost executor never
+    repeats a finished round. Stops after ``max_rounds`` or when nothing is pending.
+    Returns one row per grid row: ``rounds`` asked, ``succeeded``, and the ``status``,
+    ``body`` and ``error`` of its last answer.
+    """
+    pending = grid
+    for k in range(1, max_rounds + 1):
+        answers = rest_scan(pending, fetch, parallelism).withColumn("round", F.lit(k))
+        stored = store_responses(answers, f"{responses_uri.rstrip('/')}/round={k}")
+        pending = stored.where(~is_usable("status", "body", null_ok=True)).select(*grid.columns)
+        if pending.isEmpty():
+            break
+    every = spark.read.parquet(responses_uri)
+    last = F.max_by(F.struct("status", "body", "error",
+                             is_usable("status", "body", null_ok=True).alias("succeeded")), "round")
+    return every.groupBy(*grid.columns).agg(F.max("round").cast("int").alias("rounds"), last.alias("a")).select(
+        *grid.columns, "rounds", "a.succeeded", "a.status", "a.body", "a.error")

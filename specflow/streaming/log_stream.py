@@ -199,32 +199,59 @@ def slice_records(winners: DataFrame) -> DataFrame:
     return loadable(normalized)
 
 
+def _original_partitions(spark: SparkSession, table, root: str, years: list[int]) -> DataFrame:
+    """The table's rows of ``years`` as they were before the stream first touched them.
+
+    A year is copied the first time a micro-batch touches it, before anything in it
+    changes; a replayed batch finds the copy committed and reuses it.
+    """
+    from specflow.sources.scratch import path_exists
+
+    paths = []
+    for y in years:
+        path = f"{root}/y{y}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            table.read().where(F.col("year") == F.lit(y)).write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return spark.read.schema(table.read().schema).parquet(*paths)
+
+
 def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
                                  lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
     """Keep a year-partitioned warehouse table current from the response stream.
 
-    The newest usable response of each (make key, year) slice replaces that slice's
-    rows. Each micro-batch rewrites only the year partitions of the slices it changed,
-    and replaying a batch after a failure writes the same rows again.
+    The newest usable response of each (make key, year) slice wins; the table always
+    equals its original rows of slices without a winner plus the normalized, loadable
+    records of every current winner. Each micro-batch rewrites only the year partitions
+    its changed slices touch (their years and the years of old and new winning
+    records), from two inputs that a replay reads unchanged: the original rows of those
+    years and the versioned store of winners. Late responses never displace newer ones
+    because the streaming state keeps the greatest ``(fetched_at, response_id)``.
     """
+    state_root = f"{checkpoint.rstrip('/')}_state"
+    winners = KeyedUpdateSink(f"{state_root}/winners", ["make_key", "year"])
     state = _latest_state(stream, lateness, True, ["response_id", "fetched_at", "body"]).select(
-        "make_key", "year", F.col("latest.body").alias("body"))
+        "make_key", "year", "latest.response_id", "latest.fetched_at", "latest.body")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        path = f"{table.location.rstrip('/')}_batches/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        winners = spark.read.parquet(path)
-        new_rows = slice_records(winners)
-        current = table.read().withColumn("_mk", make_key("make"))
-        slices = winners.select(F.col("make_key").alias("_mk"), "year")
-        kept = current.join(slices, ["_mk", "year"], "left_anti").drop("_mk")
-        years = winners.select("year").distinct()
-        touched = kept.join(years, "year", "left_semi").unionByName(new_rows)
-        year_list = [(r["year"],) for r in years.collect()]
-        table.replace_partitions(touched, partitions=year_list)
+        earlier = [v for v in winners._versions(spark) if v < batch_id]
+        winners(batch, batch_id)
+        current = winners._read(spark, batch_id)
+        changed = batch.select("make_key", "year")
+        touched = changed.select("year").union(slice_records(batch).select("year"))
+        if earlier:
+            replaced = winners._read(spark, earlier[-1]).join(changed, ["make_key", "year"], "left_semi")
+            touched = touched.union(slice_records(replaced).select("year"))
+        years = sorted(r["year"] for r in touched.distinct().collect() if r["year"] is not None)
+        original = _original_partitions(spark, table, f"{state_root}/original", years)
+        slices = current.select(F.col("make_key").alias("_mk"), "year")
+        kept = (original.withColumn("_mk", make_key("make"))
+                .join(slices, ["_mk", "year"], "left_anti").drop("_mk"))
+        derived = slice_records(current).where(F.col("year").isin(years))
+        table.replace_partitions(kept.unionByName(derived), partitions=[(y,) for y in years])
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply)
     return _run(writer, checkpoint, available_now)

@@ -155,3 +155,39 @@ def test_body_key_inventory_counts_numbers(spark):
            for r in ops.body_key_inventory(log).collect()}
     assert got == {"make": (2, 2, 0), "year": (2, 2, 1), "power": (1, 0, 0)}
     assert ops.flatten_responses(log).select(F.collect_list("year")).first()[0] == ["2019", "2020"]
+
+
+def flaky_api_factory(marker_dir):
+    """A made-up API that fails the first request for makes starting with "Flaky"."""
+    def fetch(params):
+        make = params["make"]
+        if make.startswith("Flaky"):
+            marker = os.path.join(marker_dir, f"{make}-{params['year']}")
+            if not os.path.exists(marker):
+                open(marker, "w").close()
+                return 503, "<html>busy</html>"
+        if make == "Broken":
+            return 500, '{"error": "upstream"}'
+        return 200, json.dumps([dict(REC, make=make)])
+    return fetch
+
+
+def test_fetch_in_rounds(spark, scratch):
+    from specflow.plans.extract import fetch_in_rounds
+    os.makedirs(f"{scratch}/markers")
+    grid = spark.createDataFrame([("Acme", 2019), ("Flaky", 2019), ("Broken", 2019)], "make string, year int")
+    got = {r["make"]: r for r in fetch_in_rounds(spark, grid, flaky_api_factory(f"{scratch}/markers"),
+                                                 f"{scratch}/rounds", parallelism=2).collect()}
+    assert (got["Acme"]["rounds"], got["Acme"]["succeeded"]) == (1, True)
+    assert (got["Flaky"]["rounds"], got["Flaky"]["succeeded"], got["Flaky"]["status"]) == (2, True, 200)
+    assert (got["Broken"]["rounds"], got["Broken"]["succeeded"], got["Broken"]["status"]) == (3, False, 500)
+    asked = spark.read.parquet(f"{scratch}/rounds").groupBy("round").count().orderBy("round").collect()
+    assert [(r["round"], r["count"]) for r in asked] == [(1, 3), (2, 2), (3, 1)]
+
+
+def test_resume_fetches_only_pending_rows(spark, scratch):
+    from specflow.plans.extract import resume_fetch
+    log = log_rows(spark, [("Acme", 2019, 200, "[]", 0, 1), ("Bolt", 2019, 500, '{"error": "x"}', 1, 1)])
+    grid = spark.createDataFrame([("Acme", 2019), ("Bolt", 2019), ("Cora", 2019)], "make string, year int")
+    fresh = resume_fetch(grid, log, fake_api, f"{scratch}/resumed", parallelism=2)
+    assert sorted(r["make"] for r in fresh.collect()) == ["Bolt", "Cora"]

@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from specflow.jobs.common import response_log
 from specflow.operators import responses as ops
+from specflow.schema import TARGET_COLUMNS
 from specflow.streaming import log_stream as ls
 from tests.conftest import normalized_rows
 
@@ -13,7 +15,7 @@ from tests.conftest import normalized_rows
 def split_log(spark, sf_dir, folder, parts):
     """Write the log in log order as ``parts`` files into ``folder``; return their paths."""
     log = response_log(spark, sf_dir).withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("logged_at", "response_id")))
+        Window.orderBy("logged_at", "response_id")))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"part{i}")
@@ -73,3 +75,29 @@ def test_hourly_counts_match_batch(spark, sf001, scratch):
     expected = distinct.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"),
                                 ls.status_class().alias("status_class")).agg(F.count("*").alias("n_responses"))
     assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
+
+
+def test_refresh_slices_restart_matches_batch(spark, sf001, scratch):
+    from specflow.functions.json_body import is_usable
+    from specflow.jobs.common import target
+    from specflow.sources.warehouse import CatalogTable
+    from specflow.streaming.log_stream import refresh_target_slices_stream, slice_records
+
+    table = CatalogTable(spark, "stream_slices_test", os.path.join(scratch, "table"), partition_by=("year",))
+    table.create_if_absent()
+    table.replace_rows(target(spark, sf001))
+    parts = split_log(spark, sf001, os.path.join(scratch, "parts"), 2)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    cp = os.path.join(scratch, "cp")
+    for i, p in enumerate(parts):
+        feed(src, p, i)
+        refresh_target_slices_stream(ls.read_log_stream(spark, src), table, cp).awaitTermination()
+
+    log = response_log(spark, sf001).where(is_usable("status", "body", null_ok=False))
+    winners = ops.latest_by_request(log, fields=("response_id", "body")).select("make_key", "year", "body")
+    slices = winners.select("make_key", "year")
+    kept = (target(spark, sf001).withColumn("make_key", ls.make_key("make"))
+            .join(slices, ["make_key", "year"], "left_anti").drop("make_key"))
+    expected = kept.unionByName(slice_records(winners)).select(*TARGET_COLUMNS)
+    assert normalized_rows(table.read().collect()) == normalized_rows(expected.collect())
