@@ -10,7 +10,6 @@ later table from that copy.
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -55,10 +54,6 @@ class HttpFetch:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _json_default(value: Any) -> Any:
-    return str(value)
-
-
 def rest_scan(grid: DataFrame, fetch: Fetch, parallelism: int = 8) -> DataFrame:
     """Grid columns plus ``status``, ``body`` and ``error`` for every grid row.
 
@@ -98,8 +93,3 @@ def store_responses(responses: DataFrame, uri: str) -> DataFrame:
     responses.write.mode("overwrite").parquet(uri)
     spark = SparkSession.getActiveSession() or responses.sparkSession
     return spark.read.parquet(uri)
-
-
-def params_json(params: Mapping[str, Any]) -> str:
-    """Stable text form of a request's parameters (useful as a replay key)."""
-    return json.dumps(dict(params), sort_keys=True, default=_json_default)

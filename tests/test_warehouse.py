@@ -107,3 +107,17 @@ def test_gated_load_success_loads_clean_rows(spark, scratch, sf0001):
         "make IS NOT NULL AND model IS NOT NULL AND year IS NOT NULL AND type IS NOT NULL")
     assert result.loaded_rows == expected.count() == t.read().count()
     assert spark.read.parquet(f"{scratch}/rej").count() == clean.count() - expected.count()
+
+
+def test_gated_load_twice_equals_once(spark, scratch, sf0001):
+    from specflow.jobs.common import records
+    from specflow.plans.load import gated_load
+    clean = records(spark, sf0001).join(
+        staged(spark, sf0001).where("total_weight_kg IS NULL OR total_weight_kg BETWEEN 45 AND 600")
+        .select("rec_id"), "rec_id", "left_semi")
+    t = table(spark, scratch, "wh_twice")
+    gated_load(spark, clean, t, f"{scratch}/s1", f"{scratch}/a1")
+    once = sorted(map(tuple, t.read().collect()), key=str)
+    gated_load(spark, clean, t, f"{scratch}/s2", f"{scratch}/a2")
+    assert sorted(map(tuple, t.read().collect()), key=str) == once
+    assert t.definition() == TARGET_SCHEMA
