@@ -64,16 +64,22 @@ def assert_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return df.select(*out)
 
 
-def even_sorted_layout(df: DataFrame, shares: int | None = None, sort_by: Sequence[str] = ("year",)) -> DataFrame:
+def even_sorted_layout(df: DataFrame, shares: int | None = None, sort_by: Sequence[str] = ("year",),
+                       by: Sequence[str] = ()) -> DataFrame:
     """Spread rows evenly and order each share by ``sort_by``.
 
     With ``shares`` the rows are dealt round-robin into exactly that many partitions;
     without it Spark's ``rebalance`` lets adaptive execution choose the number from the
     data size (about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` per share) and
-    split any oversized share. Both are deterministic under task retries, so a lost
-    executor cannot move rows between shares.
+    split any oversized share. ``by`` (a table's partition columns) keeps each value's
+    rows together so every task writes few files, while a hot value is still split.
+    All of these are deterministic under task retries, so a lost executor cannot move
+    rows between shares.
     """
-    spread = df.repartition(shares) if shares else df.hint("rebalance")
+    if shares:
+        spread = df.repartition(shares, *by) if by else df.repartition(shares)
+    else:
+        spread = df.hint("rebalance", *by)
     return spread.sortWithinPartitions(*sort_by)
 
 
@@ -134,7 +140,7 @@ class CatalogTable:
         prepared = assert_required(conform(rows, self.contract), self.required_columns())
         # insertInto matches by position, and Spark stores partition columns last.
         ordered = prepared.select(*self.spark.table(self.name).columns)
-        return even_sorted_layout(ordered, shares)
+        return even_sorted_layout(ordered, shares, by=self.partition_by)
 
     def replace_rows(self, rows: DataFrame, shares: int | None = None, reads_table: bool = False) -> None:
         """Replace every row, keeping the definition.
