@@ -67,7 +67,7 @@ def quarantine_verdicts(staged: DataFrame, rule: RangeRule = TOTAL_WEIGHT_RULE)
 def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alerts_uri: str,
                rule: RangeRule = TOTAL_WEIGHT_RULE, run_id: str = "manual",
                pipeline: str = "specflow", shares: int | None = None,
-               reject_uri: str | None = None) -> LoadResult:
+               reject_uri: str | None = None, stage_format: str = "json") -> LoadResult:
     """Normalize, stage, check, and replace the table's rows only if the check passes.
 
     The table is created first if absent. A failed check writes alert rows to
@@ -75,8 +75,8 @@ def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alert
     On success, rows lacking a required field are reported (to ``reject_uri``) and left
     out, and the rest replace the table's rows.
     """
-    transform_stage(raw, stage_uri)
-    staged = read_stage(spark, stage_uri)
+    transform_stage(raw, stage_uri, fmt=stage_format)
+    staged = read_stage(spark, stage_uri, fmt=stage_format)
     table.create_if_absent()
     check_stage(staged, rule, alerts_uri=alerts_uri, pipeline=pipeline, run_id=run_id,
                 task="check_stage", raise_on_failure=True)

@@ -22,13 +22,29 @@ def normalized(raw: DataFrame, on_error: str = "null") -> DataFrame:
     return out.select(*lead, *RAW_FIELDS, *WEIGHT_KG_FIELDS)
 
 
-def transform_stage(raw: DataFrame, stage_uri: str, on_error: str = "null") -> str:
-    """Write normalized records as JSON Lines at ``stage_uri`` (replacing earlier output)."""
-    return write_jsonl(normalized(raw, on_error), stage_uri)
+STAGE_FORMATS = ("json", "parquet")
 
 
-def read_stage(spark: SparkSession, stage_uri: str) -> DataFrame:
+def transform_stage(raw: DataFrame, stage_uri: str, on_error: str = "null", fmt: str = "json") -> str:
+    """Write normalized records at ``stage_uri``, replacing earlier output.
+
+    ``fmt="json"`` writes JSON Lines with null fields left out; ``fmt="parquet"`` writes
+    a columnar stage, which later steps read with column pruning and filter pushdown —
+    the better choice when the stage is large and read more than once.
+    """
+    if fmt not in STAGE_FORMATS:
+        raise ValueError(f"fmt must be one of {STAGE_FORMATS}, got {fmt!r}")
+    rows = normalized(raw, on_error)
+    if fmt == "parquet":
+        rows.write.mode("overwrite").parquet(stage_uri)
+        return stage_uri
+    return write_jsonl(rows, stage_uri)
+
+
+def read_stage(spark: SparkSession, stage_uri: str, fmt: str = "json") -> DataFrame:
     """Staged records read with their declared schema."""
+    if fmt == "parquet":
+        return spark.read.schema(STAGED_SCHEMA).parquet(stage_uri)
     return read_jsonl(spark, stage_uri, STAGED_SCHEMA)
 
 

@@ -121,3 +121,13 @@ def test_gated_load_twice_equals_once(spark, scratch, sf0001):
     gated_load(spark, clean, t, f"{scratch}/s2", f"{scratch}/a2")
     assert sorted(map(tuple, t.read().collect()), key=str) == once
     assert t.definition() == TARGET_SCHEMA
+
+
+def test_parquet_stage_equals_json_stage(spark, scratch, sf0001):
+    from specflow.jobs.common import records
+    from specflow.plans.stage import read_stage, transform_stage
+    transform_stage(records(spark, sf0001), f"{scratch}/j")
+    transform_stage(records(spark, sf0001), f"{scratch}/p", fmt="parquet")
+    a = read_stage(spark, f"{scratch}/j").collect()
+    b = read_stage(spark, f"{scratch}/p", fmt="parquet").collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
