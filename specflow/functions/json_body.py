@@ -19,8 +19,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Insignificant white space around a JSON text: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
+
+
 def trimmed(body: str | Column = "body") -> Column:
-    return F.trim(_col(body))
+    """The body without surrounding JSON white space."""
+    return F.btrim(_col(body), F.lit(JSON_WHITESPACE))
 
 
 def array_length(body: str | Column = "body") -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specflow.functions.json_body import is_usable
+from specflow.functions.json_body import array_length, is_usable
 from specflow.functions.parse import parse_int_text, parse_quantity
 from specflow.jobs.common import STAGED_SQL, records, response_log, staged
 from specflow.jobs.responses import DISTINCT_LOG_SQL, USABLE_ELEMENTS_SQL
@@ -156,7 +156,7 @@ def drop_empty_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable responses that hold at least one record, with their record count."""
     facts = distinct_responses(response_log(spark, base_dir), [
         "response_id", is_usable("status", "body", null_ok=False).alias("ok"),
-        F.json_array_length(F.trim("body")).alias("n_records")])
+        array_length("body").alias("n_records")])
     return facts.where(F.col("ok") & (F.col("n_records") > 0)).select("response_id", "n_records")
 
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specflow.functions.json_body import array_length, body_kind, body_records, is_usable
+from specflow.functions.json_body import array_length, body_kind, body_records, is_usable, trimmed
 from specflow.functions.keys import make_key
 from specflow.schema import RAW_FIELDS
 
@@ -161,7 +161,7 @@ def body_key_inventory(log: DataFrame) -> DataFrame:
     arrays = log.where(is_usable("status", "body", null_ok=False))
     usable = distinct_responses(arrays, ["response_id", "body"])
     elements = usable.select(
-        F.explode(F.try_variant_get(F.try_parse_json(F.trim("body")), "$", "array<variant>")).alias("e")
+        F.explode(F.try_variant_get(F.try_parse_json(trimmed("body")), "$", "array<variant>")).alias("e")
     )
     objects = elements.select(F.try_variant_get("e", "$", "map<string,variant>").alias("obj")).where(
         F.col("obj").isNotNull())
