@@ -30,3 +30,27 @@ def test_top_k_per_group_is_limited_before_shuffle(spark, sf001):
     from specflow.operators.quality import range_report
     text = range_report(staged(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def _executed(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_per_request_aggregates_instead_of_windowing(spark, sf001):
+    # a heavily requested make must not gather all its responses in one window partition
+    plan = _executed(responses.latest_response_per_request(spark, sf001))
+    assert "Window" not in plan
+
+
+def test_heaviest_per_group_joins_aggregated_maxima(spark, sf001):
+    plan = _executed(records.heaviest_per_make_year(spark, sf001))
+    assert "Window" not in plan
+    assert "LeftSemi" in plan
+
+
+def test_log_dedupe_shuffles_no_bodies(spark, sf001):
+    df = responses.latest_response_per_request(spark, sf001)
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    aggregate_inputs = [line for line in text.splitlines() if "Aggregate" in line and "body" in line]
+    assert not aggregate_inputs
