@@ -8,6 +8,7 @@ in every row still exists. ``check_stage`` gates the staged rows on a range rule
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specflow.operators.normalize import normalize_records
 from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule, enforce, range_report
@@ -16,8 +17,13 @@ from specflow.sources.jsonio import read_jsonl, write_jsonl
 
 
 def normalized(raw: DataFrame, on_error: str = "null") -> DataFrame:
-    """Raw records with integer ``year`` and kilogram weights, in staged column order."""
-    out = normalize_records(raw, on_error=on_error)
+    """Raw records with integer ``year`` and kilogram weights, in staged column order.
+
+    A raw field absent from ``raw`` (records whose keys never occur) becomes a null text
+    column, so every later step sees the full record layout.
+    """
+    missing = {c: F.lit(None).cast("string") for c in RAW_FIELDS if c not in raw.columns}
+    out = normalize_records(raw.withColumns(missing) if missing else raw, on_error=on_error)
     lead = ["rec_id"] if "rec_id" in raw.columns else []
     return out.select(*lead, *RAW_FIELDS, *WEIGHT_KG_FIELDS)
 

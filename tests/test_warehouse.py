@@ -131,3 +131,20 @@ def test_parquet_stage_equals_json_stage(spark, scratch, sf0001):
     a = read_stage(spark, f"{scratch}/j").collect()
     b = read_stage(spark, f"{scratch}/p", fmt="parquet").collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_all_null_column_survives_staging_and_passes(spark, scratch):
+    from specflow.operators.quality import range_report
+    from specflow.plans.stage import read_stage, transform_stage
+    # made-up records whose total weight is missing everywhere
+    raw = spark.createDataFrame([(1, "Acme", "R1", "2019", "Sport", None, None),
+                                 (2, "Acme", "R2", "2020", "Sport", "99.5 kg", None)],
+                                "rec_id long, make string, model string, year string, type string, "
+                                "dry_weight string, total_weight string")
+    transform_stage(raw, f"{scratch}/stage")
+    staged_rows = read_stage(spark, f"{scratch}/stage")
+    assert "total_weight_kg" in staged_rows.columns and "wheelbase" in staged_rows.columns
+    assert staged_rows.where("total_weight_kg IS NOT NULL").count() == 0
+    assert all(r["passed"] for r in range_report(staged_rows).collect())
+    empty = spark.createDataFrame([], raw.schema)
+    assert all(r["passed"] for r in range_report(read_stage(spark, transform_stage(empty, f"{scratch}/e"))).collect())
