@@ -199,21 +199,52 @@ def slice_records(winners: DataFrame) -> DataFrame:
     return loadable(normalized)
 
 
-def _original_partitions(spark: SparkSession, table, root: str, years: list[int]) -> DataFrame:
+def _original_partitions(spark: SparkSession, table, root: str, years: list[int], batch_id: int) -> DataFrame:
     """The table's rows of ``years`` as they were before the stream first touched them.
 
-    A year is copied the first time a micro-batch touches it, before anything in it
-    changes; a replayed batch finds the copy committed and reuses it.
+    Years not captured yet are copied in one job, partitioned by year, the first time a
+    micro-batch touches them and before anything in them changes. A marker folder per
+    captured year (file-system metadata only) records the capture, including years
+    that hold no rows, so a replayed batch reuses the copy instead of re-reading a table
+    it may already have changed.
     """
-    from specflow.sources.scratch import path_exists
-
-    paths = []
-    for y in years:
-        path = f"{root}/y{y}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            table.read().where(F.col("year") == F.lit(y)).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return spark.read.schema(table.read().schema).parquet(*paths)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    base = Path(root)
+    fs = base.getFileSystem(conf)
+
+    captured: dict[int, str] = {}
+    if fs.exists(base):
+        for status in fs.listStatus(base):
+            name = status.getPath().getName()
+            if name.endswith(".years") and status.isDirectory():
+                folder = f"{root}/{name[:-len('.years')]}"
+                if fs.exists(Path(f"{folder}/_SUCCESS")):
+                    for marker in fs.listStatus(status.getPath()):
+                        captured.setdefault(int(marker.getPath().getName()[1:]), folder)
+    missing = [y for y in years if y not in captured]
+    if missing:
+        folder = f"{root}/b{batch_id}"
+        (table.read().where(F.col("year").isin(missing))
+         .write.mode("overwrite").partitionBy("year").parquet(folder))
+        for y in missing:
+            fs.mkdirs(Path(f"{folder}.years/y{y}"))
+            captured[y] = folder
+
+    schema = table.read().schema
+    frames = []
+    for folder in sorted({captured[y] for y in years}):
+        paths = [f"{folder}/year={y}" for y in years
+                 if captured[y] == folder and fs.exists(Path(f"{folder}/year={y}"))]
+        if paths:
+            frames.append(spark.read.schema(schema).option("basePath", folder).parquet(*paths))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select(*schema.names)
 
 
 def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
@@ -246,7 +277,7 @@ def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
             replaced = winners._read(spark, earlier[-1]).join(changed, ["make_key", "year"], "left_semi")
             touched = touched.union(slice_records(replaced).select("year"))
         years = sorted(r["year"] for r in touched.distinct().collect() if r["year"] is not None)
-        original = _original_partitions(spark, table, f"{state_root}/original", years)
+        original = _original_partitions(spark, table, f"{state_root}/original", years, batch_id)
         slices = current.select(F.col("make_key").alias("_mk"), "year")
         kept = (original.withColumn("_mk", make_key("make"))
                 .join(slices, ["_mk", "year"], "left_anti").drop("_mk"))
