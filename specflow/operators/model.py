@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from specflow.functions.keys import type_key
 from specflow.functions.parse import parse_quantity
 from specflow.operators.normalize import MEASURES
+from specflow.sources.scratch import materialize
 
 
 def fit_rows(staged: DataFrame, lo: float = 45.0, hi: float = 600.0) -> DataFrame:
@@ -83,7 +84,8 @@ def type_classifier(staged: DataFrame) -> DataFrame:
     Trained on all records that have a type; returns ``rec_id``, the original ``type``,
     ``predicted_type`` and the model's ``confidence`` (posterior of the predicted type).
     """
-    feats = type_features(staged.withColumn("type_key", type_key("type")))
+    feats = materialize(type_features(staged.withColumn("type_key", type_key("type")))
+                        .select("rec_id", "type", "type_key", "features"), "type-features")
     labeled = feats.where(F.col("type_key").isNotNull())
     unlabeled = feats.where(F.col("type_key").isNull())
     model = train_type_classifier(labeled)
@@ -94,7 +96,8 @@ def type_classifier(staged: DataFrame) -> DataFrame:
 
 def type_classifier_accuracy(staged: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Held-out accuracy of the type classifier next to always guessing the commonest type."""
-    feats = type_features(staged.withColumn("type_key", type_key("type"))).where(F.col("type_key").isNotNull())
+    feats = materialize(type_features(staged.withColumn("type_key", type_key("type")))
+                        .where(F.col("type_key").isNotNull()).select("type_key", "features"), "type-features")
     train, test = feats.randomSplit([1.0 - test_fraction, test_fraction], seed)
     model = train_type_classifier(train)
     scored = model.transform(test)
