@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from specflow.functions.json_body import array_length, is_usable
 from specflow.functions.parse import parse_int_text, parse_quantity
@@ -20,7 +21,8 @@ from specflow.operators.normalize import derive_unit_columns as derive_units
 from specflow.operators.normalize import normalize_records as normalize
 from specflow.operators.responses import distinct_responses
 from specflow.schema import RAW_FIELDS, RAW_RECORD_SCHEMA, STAGED_SCHEMA, TARGET_COLUMNS
-from specflow.sources.jsonio import read_json_array_lines, read_jsonl, write_json_documents, write_jsonl
+from specflow.sources.jsonio import (read_json_array_lines, read_jsonl, snapshot_committed, write_json_documents,
+                                     write_jsonl, write_snapshot)
 from specflow.sources.scratch import fresh_dir
 from specflow.sources.warehouse import conform
 from specflow.sources.warehouse import even_sorted_layout as spread_evenly
@@ -190,3 +192,17 @@ def infer_record_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 INFER_RECORD_SCHEMA_SQL = "WITH" + DISTINCT_LOG_SQL + "," + USABLE_ELEMENTS_SQL + " SELECT " + ", ".join(
     f"json_extract_string(elem, '$.{f}') AS {f}" for f in sorted(RAW_FIELDS)) + " FROM e"
+
+
+def raw_snapshot_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The untransformed snapshot committed as JSON (with a completion marker) and read
+    back with its declared schema: the stored copy equals the input."""
+    uri = fresh_dir(spark, "raw-snapshot")
+    write_snapshot(records(spark, base_dir), uri)
+    if not snapshot_committed(spark, uri):
+        raise RuntimeError(f"snapshot at {uri} has no completion marker")
+    schema = T.StructType([T.StructField("rec_id", T.LongType(), True), *RAW_RECORD_SCHEMA.fields])
+    return read_jsonl(spark, uri, schema)
+
+
+RAW_SNAPSHOT_SINK_SQL = "SELECT * FROM spec_records"
