@@ -39,6 +39,7 @@ def is_json_null(body: str | Column = "body") -> Column:
 
 
 def is_json_array(body: str | Column = "body") -> Column:
+    """The trimmed body is a JSON array (of any length)."""
     return array_length(body).isNotNull()
 
 

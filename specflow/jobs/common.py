@@ -29,14 +29,17 @@ def target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def response_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of API requests: one row per logged response, copies included."""
     return read_table(spark, base_dir, "api_responses")
 
 
 def makes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The list of makes the request grid is built from."""
     return read_table(spark, base_dir, "spec_makes")
 
 
 def range_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table of range rules (column, lower and upper limit) to check."""
     return read_table(spark, base_dir, "range_rules")
 
 

@@ -220,6 +220,7 @@ def scalar_udf(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def weight_stats_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per type: records, weighted records and min/max/mean/stddev of total weight."""
     return profile.weight_stats_by_type(staged(spark, base_dir))
 
 
@@ -232,6 +233,7 @@ FROM staged GROUP BY 1
 
 
 def top_makes_by_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten makes with the most records, ties by name, with their share."""
     return profile.top_makes_by_records(records(spark, base_dir), 10)
 
 
@@ -245,6 +247,7 @@ FROM c ORDER BY n_records DESC, make_key LIMIT 10
 
 
 def heaviest_per_make_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per make and model year, every record at the heaviest valid total weight."""
     return profile.heaviest_per_make_year(staged(spark, base_dir))
 
 
@@ -257,6 +260,7 @@ WHERE total_weight_kg = (SELECT MAX(total_weight_kg) FROM v v2 WHERE v2.make_key
 
 
 def model_year_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per make and model, the runs of consecutive model years it is listed in."""
     return profile.model_year_runs(staged(spark, base_dir))
 
 
@@ -271,6 +275,7 @@ FROM g GROUP BY make_key, model_key, grp
 
 
 def year_over_year_weight_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model, how its mean total weight changes from one listed year to the next."""
     return profile.year_over_year_weight_change(staged(spark, base_dir))
 
 
@@ -286,6 +291,7 @@ FROM p WHERE prev_year IS NOT NULL
 
 
 def weight_outliers_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records more than five median absolute deviations from their type's median weight."""
     return profile.weight_outliers_by_type(staged(spark, base_dir))
 
 
@@ -301,6 +307,7 @@ FROM d JOIN md USING (type_key) WHERE mad_kg > 0 AND dev / mad_kg > 5
 
 
 def type_mix_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each type among the records of each model year."""
     return profile.type_mix_by_year(staged(spark, base_dir))
 
 
@@ -312,6 +319,7 @@ SELECT year, type_key, n_records, n_records / SUM(n_records) OVER (PARTITION BY
 
 
 def power_to_weight_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 records with the highest horsepower per kilogram."""
     return profile.power_to_weight_ranking(staged(spark, base_dir), 100)
 
 
@@ -326,10 +334,12 @@ FROM q ORDER BY hp_per_kg DESC, rec_id LIMIT 100
 
 
 def attribute_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw field: null, blank and filled values and the filled share."""
     return quality.attribute_fill_rates(records(spark, base_dir).drop("rec_id"))
 
 
 def records_pivot_make_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per make with a record count per model year 2015 to 2022."""
     return profile.records_pivot_make_by_year(staged(spark, base_dir))
 
 
@@ -342,6 +352,7 @@ FROM staged WHERE make IS NOT NULL GROUP BY 1
 
 
 def weight_format_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text formats of both weight columns, to see which spellings the parser meets."""
     return quality.weight_format_profile(records(spark, base_dir))
 
 
@@ -359,30 +370,36 @@ SELECT column_name, format, COUNT(*) AS n_values, MIN(value) AS example FROM f G
 # ---------------------------------------------------------------- duplicates
 
 def duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of records identical in all 41 fields, with their ids."""
     return compare.duplicate_records(records(spark, base_dir))
 
 
 def dedupe_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot without exact duplicates, keeping the lowest id of each group."""
     return compare.dedupe_snapshot(records(spark, base_dir))
 
 
 # ---------------------------------------------------------------- approximate
 
 def approx_weight_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile of total weight per type."""
     return profile.approx_weight_quantiles_by_type(staged(spark, base_dir))
 
 
 def approx_distinct_models_per_make(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate number of distinct models per make."""
     return profile.approx_distinct_models_per_make(records(spark, base_dir))
 
 
 def approx_heavy_makes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Makes holding at least 5% of the records, found with a bounded-memory sketch."""
     return profile.approx_heavy_makes(records(spark, base_dir))
 
 
 # ---------------------------------------------------------------- models
 
 def total_weight_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of total weight against dry weight, for imputing totals."""
     return model.total_weight_fit(staged(spark, base_dir))
 
 
@@ -398,6 +415,7 @@ FROM f
 
 
 def impute_total_weight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated total weight, from the fitted line, for records that lack one."""
     s = staged(spark, base_dir)
     return model.impute_total_weight(s, model.total_weight_fit(s))
 
@@ -413,10 +431,12 @@ FROM staged, l WHERE total_weight_kg IS NULL AND dry_weight_kg > 0
 
 
 def type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted type for records whose type is missing or blank."""
     return model.type_classifier(staged(spark, base_dir))
 
 
 def type_classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of the type classifier against guessing the commonest type."""
     return model.type_classifier_accuracy(staged(spark, base_dir))
 
 

@@ -56,6 +56,7 @@ SELECT g.make, g.year, l.response_id, l.status, l.body FROM grid g LEFT JOIN lat
 
 
 def failed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error table: responses without status 200 or whose 200 body is unusable, with a reason."""
     return ops.failed_requests(response_log(spark, base_dir))
 
 
@@ -67,6 +68,7 @@ FROM klog WHERE NOT (COALESCE(status = 200, false) AND (COALESCE(is_array, false
 
 
 def latest_response_per_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per requested make and year: responses logged, the latest one, and whether it is usable."""
     return ops.latest_response_per_request(response_log(spark, base_dir))
 
 
@@ -80,6 +82,7 @@ FROM latest JOIN n USING (make_key, year)
 
 
 def response_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and status: responses, records returned and fetch time span."""
     return ops.response_status_summary(response_log(spark, base_dir))
 
 
@@ -92,6 +95,7 @@ FROM klog GROUP BY 1, 2
 
 
 def parse_json_body(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kind (array, null, object, invalid) and record count of each status-200 body."""
     return ops.classify_bodies(response_log(spark, base_dir))
 
 
@@ -106,18 +110,22 @@ FROM klog WHERE status = 200
 
 
 def flatten_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record of every usable response, duplicates kept."""
     return ops.flatten_responses(response_log(spark, base_dir))
 
 
 def body_key_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key found in records of usable bodies, with presence, non-null and numeric counts."""
     return ops.body_key_inventory(response_log(spark, base_dir))
 
 
 def response_make_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose make is missing or differs from the requested make."""
     return ops.response_make_mismatch(response_log(spark, base_dir))
 
 
 def duplicate_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Response ids logged more than once, with their copy count."""
     return ops.duplicate_log_rows(response_log(spark, base_dir))
 
 
@@ -129,6 +137,7 @@ FROM api_responses GROUP BY 1 HAVING COUNT(*) > 1
 
 
 def late_logged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: responses logged more than an hour after they arrived, and the largest lag."""
     return ops.late_logged_rows(response_log(spark, base_dir))
 
 
@@ -141,6 +150,7 @@ FROM klog GROUP BY 1
 
 
 def record_count_drift_between_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request, change in the number of returned records between consecutive runs."""
     return ops.record_count_drift(response_log(spark, base_dir))
 
 
@@ -173,6 +183,7 @@ FROM grid g LEFT JOIN s USING (make_key, year) WHERE NOT COALESCE(s.done, false)
 
 
 def fetch_with_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every grid row asked in up to three rounds, answers replayed from the log by attempt."""
     grid = ops.request_grid(makes(spark, base_dir)).select("make", "year")
     return ops.fetch_with_retries(grid, response_log(spark, base_dir))
 
@@ -228,6 +239,7 @@ def snapshot_or_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def make_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of a make in records and responses, mapped to the listed make."""
     return compare.make_name_variants(makes(spark, base_dir), records(spark, base_dir),
                                       response_log(spark, base_dir))
 

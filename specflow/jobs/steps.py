@@ -65,6 +65,7 @@ NORMALIZE_RECORDS_SQL = "WITH" + STAGED_SQL + " SELECT * FROM staged"
 
 
 def below_min(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records under the 45 kg minimum with their weight."""
     return quality.below_min(staged(spark, base_dir)).select("rec_id", "total_weight_kg")
 
 
@@ -72,6 +73,7 @@ BELOW_MIN_SQL = "WITH" + STAGED_SQL + " SELECT rec_id, total_weight_kg FROM stag
 
 
 def above_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records over the 600 kg maximum with their weight."""
     return quality.above_max(staged(spark, base_dir)).select("rec_id", "total_weight_kg")
 
 
@@ -89,6 +91,7 @@ FROM staged WHERE total_weight_kg < 45 OR total_weight_kg > 600"""
 
 
 def violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row with the number of records under the minimum and over the maximum."""
     return quality.violation_counts(staged(spark, base_dir))
 
 

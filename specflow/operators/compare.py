@@ -30,6 +30,7 @@ def multiset_diff(left: DataFrame, right: DataFrame, columns: Sequence[str] = TA
 
 
 def model_year_key(df: DataFrame) -> list[Column]:
+    """Key columns (make key, model key, year) of a row."""
     return [make_key("make").alias("make_key"), model_key("model").alias("model_key"), F.col("year")]
 
 

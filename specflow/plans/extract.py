@@ -60,6 +60,7 @@ def extract_snapshot(spark: SparkSession, responses: DataFrame, snapshot_uri: st
 
 
 def read_snapshot(spark: SparkSession, snapshot_uri: str) -> DataFrame:
+    """A committed snapshot read with the snapshot schema."""
     return read_jsonl(spark, snapshot_uri, SNAPSHOT_SCHEMA)
 
 

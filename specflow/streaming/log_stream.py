@@ -47,6 +47,7 @@ def distinct_within(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
 
 
 def status_class(status: str | Column = "status") -> Column:
+    """'ok', 'client_error', 'server_error', 'no_response' or 'other' for a status."""
     s = F.col(status) if isinstance(status, str) else status
     return (F.when(s.isNull(), F.lit("no_response"))
             .when(s == 200, F.lit("ok"))
