@@ -127,13 +127,20 @@ def usable_records(stream: DataFrame) -> DataFrame:
         "request_make", "request_year", *[F.col(f"rec.{f}").alias(f) for f in RAW_FIELDS])
 
 
-def flatten_stream(stream: DataFrame, out_uri: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def flatten_stream(stream: DataFrame, out_uri: str, checkpoint: str, available_now: bool = True,
+                   redelivery_within: str | None = None) -> StreamingQuery:
     """Write the records of usable responses exactly once, however late a copy arrives.
 
-    Every ``response_id`` ever seen is remembered, so a redelivered row is ignored even
-    days later; the file sink's commit log keeps restarts from repeating output.
+    By default every ``response_id`` ever seen is remembered, so a redelivered row is
+    ignored even days later; that state grows with the log. When copies are known to
+    arrive within ``redelivery_within`` of event time (e.g. ``"48 hours"``), ids are
+    forgotten once the watermark passes that bound and the state stays bounded. The
+    file sink's commit log keeps restarts from repeating output.
     """
-    first = stream.dropDuplicates(["response_id"])
+    if redelivery_within:
+        first = stream.withWatermark("fetched_at", redelivery_within).dropDuplicatesWithinWatermark(["response_id"])
+    else:
+        first = stream.dropDuplicates(["response_id"])
     recs = usable_records(first).drop("fetched_at")
     writer = recs.writeStream.format("parquet").option("path", out_uri).outputMode("append")
     return _run(writer, checkpoint, available_now)

@@ -101,3 +101,16 @@ def test_refresh_slices_restart_matches_batch(spark, sf001, scratch):
             .join(slices, ["make_key", "year"], "left_anti").drop("make_key"))
     expected = kept.unionByName(slice_records(winners)).select(*TARGET_COLUMNS)
     assert normalized_rows(table.read().collect()) == normalized_rows(expected.collect())
+
+
+def test_flatten_with_bounded_redelivery_matches_batch(spark, sf001, scratch):
+    parts = split_log(spark, sf001, os.path.join(scratch, "parts"), 2)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for i, p in enumerate(parts):
+        feed(src, p, i)
+        ls.flatten_stream(ls.read_log_stream(spark, src), out, cp, redelivery_within="48 hours").awaitTermination()
+    got = spark.read.parquet(out)
+    expected = ops.flatten_responses(response_log(spark, sf001))
+    assert normalized_rows(got.select(*expected.columns).collect()) == normalized_rows(expected.collect())
