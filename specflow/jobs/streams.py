@@ -56,7 +56,7 @@ STREAM_FLATTEN_RESPONSES_SQL = batch_jobs.FLATTEN_RESPONSES_SQL
 STREAM_LATEST_RESPONSE_STATE_SQL = batch_jobs.LATEST_RESPONSE_PER_REQUEST_SQL
 
 STREAM_STATUS_BY_HOUR_SQL = "WITH" + batch_jobs.DISTINCT_LOG_SQL + """
-SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+SELECT time_bucket(INTERVAL 1 HOUR, fetched_at, 'UTC') AS window_start,
        CASE WHEN status IS NULL THEN 'no_response' WHEN status = 200 THEN 'ok'
             WHEN status BETWEEN 400 AND 499 THEN 'client_error' WHEN status BETWEEN 500 AND 599 THEN 'server_error'
             ELSE 'other' END AS status_class,
