@@ -430,6 +430,11 @@ FROM staged, l WHERE total_weight_kg IS NULL AND dry_weight_kg > 0
 """
 
 
+def total_weight_fit_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of the dry-to-total weight line, to judge whether imputed totals are usable."""
+    return model.total_weight_fit_error(staged(spark, base_dir))
+
+
 def type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted type for records whose type is missing or blank."""
     return model.type_classifier(staged(spark, base_dir))

@@ -41,6 +41,37 @@ def total_weight_fit(staged: DataFrame, lo: float = 45.0, hi: float = 600.0) ->
     return fit.select("n_rows", "slope", "intercept", F.when(defined, F.col("r2")).alias("r2"))
 
 
+def split_fit_rows(staged: DataFrame, test_fraction: float = 0.2, seed: int = 7,
+                   lo: float = 45.0, hi: float = 600.0) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out shares of the rows usable for the weight line."""
+    rows = materialize(fit_rows(staged, lo, hi).select("dry_weight_kg", "total_weight_kg"), "weight-fit-rows")
+    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    return train, test
+
+
+def total_weight_fit_error(staged: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """Held-out error of the weight line, next to always guessing the training mean.
+
+    The line is fitted on the training share only; ``mae`` and ``rmse`` are measured on
+    the held-out share, ``baseline_mae`` is the error of predicting the mean training
+    total. The fitted slope, intercept and mean are one row, read back to the driver.
+    """
+    train, test = split_fit_rows(staged, test_fraction, seed)
+    y, x = F.col("total_weight_kg"), F.col("dry_weight_kg")
+    fit = train.agg(F.count("*").alias("n"), F.regr_slope(y, x).alias("slope"),
+                    F.regr_intercept(y, x).alias("intercept"), F.avg(y).alias("mean")).first()
+    if fit["slope"] is None:
+        predicted = F.lit(None).cast("double")
+    else:
+        predicted = F.lit(fit["intercept"]) + F.lit(fit["slope"]) * x
+    error = y - predicted
+    return test.agg(
+        F.lit(fit["n"]).cast("bigint").alias("n_train"), F.count("*").alias("n_test"),
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(y - F.lit(fit["mean"]))).alias("baseline_mae"),
+    )
+
+
 def impute_total_weight(staged: DataFrame, fit: DataFrame) -> DataFrame:
     """Estimated total weight for records that lack one but have a positive dry weight."""
     missing = staged.where(F.col("total_weight_kg").isNull() & (F.col("dry_weight_kg") > 0))

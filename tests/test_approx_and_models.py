@@ -96,3 +96,19 @@ def test_scalar_udf_sees_nulls(spark, sf0001):
     assert all(r[0] == -1 for r in nulls)
     row = out.where("model IS NOT NULL").first()
     assert row["model_chars"] == len(row["model"])
+
+
+def test_weight_fit_error_matches_numpy_on_the_same_split(spark, sf001):
+    from specflow.jobs.common import staged
+    from specflow.operators.model import split_fit_rows, total_weight_fit_error
+    s = staged(spark, sf001)
+    got = total_weight_fit_error(s).first()
+    train, test = split_fit_rows(s)
+    tr = np.array([(r[0], r[1]) for r in train.collect()])
+    te = np.array([(r[0], r[1]) for r in test.collect()])
+    slope, intercept = np.polyfit(tr[:, 0], tr[:, 1], 1)
+    err = te[:, 1] - (intercept + slope * te[:, 0])
+    assert got["n_train"] == len(tr) and got["n_test"] == len(te)
+    assert math.isclose(got["mae"], np.abs(err).mean(), rel_tol=1e-6)
+    assert math.isclose(got["rmse"], math.sqrt((err ** 2).mean()), rel_tol=1e-6)
+    assert math.isclose(got["baseline_mae"], np.abs(te[:, 1] - tr[:, 1].mean()).mean(), rel_tol=1e-6)
