@@ -28,6 +28,15 @@ def stream_flatten_responses(spark: SparkSession, base_dir: str) -> DataFrame:
         "response_id", "run_id", "pos", "request_make", "request_year", *ls.RAW_FIELDS)
 
 
+def stream_failed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed requests of the log, each written once from the stream, with the reason."""
+    root = fresh_dir(spark, "stream-failed")
+    ls.failed_requests_stream(_log(spark, base_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out").select(
+        "response_id", "run_id", "make", "year", "attempt", "status", "body", "reason")
+
+
+
 def stream_status_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Responses per hourly fetch window and status class."""
     root = fresh_dir(spark, "stream-status")
@@ -74,3 +83,5 @@ SELECT day, make_key, COUNT(*) AS n_records, COUNT(*) FILTER (WHERE w < 45) AS n
        COUNT(*) FILTER (WHERE w > 600) AS n_above_max
 FROM w GROUP BY 1, 2
 """
+
+STREAM_FAILED_REQUESTS_SQL = batch_jobs.FAILED_REQUESTS_SQL

@@ -146,6 +146,27 @@ def flatten_stream(stream: DataFrame, out_uri: str, checkpoint: str, available_n
     return _run(writer, checkpoint, available_now)
 
 
+def failed_requests_stream(stream: DataFrame, out_uri: str, checkpoint: str, available_now: bool = True,
+                           redelivery_within: str | None = None) -> StreamingQuery:
+    """Write each failed request once, while the fetch run is still going.
+
+    A response fails when it has no status, a status other than 200, or a 200 whose body
+    is neither a JSON array nor ``null``; ``reason`` says which. Copies are ignored as in
+    ``flatten_stream``; the file sink's commit log keeps restarts from repeating rows.
+    """
+    if redelivery_within:
+        first = stream.withWatermark("fetched_at", redelivery_within).dropDuplicatesWithinWatermark(["response_id"])
+    else:
+        first = stream.dropDuplicates(["response_id"])
+    reason = (F.when(F.col("status").isNull(), F.lit("no_response"))
+              .when(F.col("status") != 200, F.lit("http_status"))
+              .otherwise(F.lit("bad_body")))
+    failed = first.where(~is_usable("status", "body", null_ok=True)).select(
+        "response_id", "run_id", "make", "year", "attempt", "status", "body", reason.alias("reason"))
+    writer = failed.writeStream.format("parquet").option("path", out_uri).outputMode("append")
+    return _run(writer, checkpoint, available_now)
+
+
 def status_by_hour_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint: str,
                           lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
     """Responses per hourly fetch window and status class; windows close after ``lateness``."""

@@ -114,3 +114,17 @@ def test_flatten_with_bounded_redelivery_matches_batch(spark, sf001, scratch):
     got = spark.read.parquet(out)
     expected = ops.flatten_responses(response_log(spark, sf001))
     assert normalized_rows(got.select(*expected.columns).collect()) == normalized_rows(expected.collect())
+
+
+def test_failed_requests_stream_restart_matches_batch(spark, sf001, scratch):
+    parts = split_log(spark, sf001, os.path.join(scratch, "parts"), 3)
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for i, p in enumerate(parts):
+        feed(src, p, i)
+        ls.failed_requests_stream(ls.read_log_stream(spark, src), out, cp).awaitTermination()
+    got = spark.read.parquet(out)
+    expected = ops.failed_requests(response_log(spark, sf001))
+    assert got.select("response_id").distinct().count() == got.count()
+    assert normalized_rows(got.select(*expected.columns).collect()) == normalized_rows(expected.collect())
