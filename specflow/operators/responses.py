@@ -68,7 +68,7 @@ def _recency() -> Column:
     return F.struct("fetched_at", "response_id")
 
 
-def latest_by_request(log: DataFrame, keys: Iterable[str | Column] = (), fields: Iterable[str] = (
+def latest_by_request(log: DataFrame, keys: Iterable[str] = (), fields: Iterable[str | Column] = (
         "response_id", "run_id", "status", "body", "fetched_at")) -> DataFrame:
     """Per request key, the latest response's ``fields`` and the number of rows in ``log``.
 
@@ -80,7 +80,7 @@ def latest_by_request(log: DataFrame, keys: Iterable[str | Column] = (), fields:
     latest = F.max_by(F.struct(*fields), _recency())
     return keyed.groupBy(*group).agg(
         F.count("*").alias("n_responses"), latest.alias("latest")
-    ).select(*[g if isinstance(g, str) else g for g in group], "n_responses", "latest.*")
+    ).select(*group, "n_responses", "latest.*")
 
 
 def replay_fetch(grid: DataFrame, log: DataFrame) -> DataFrame:
