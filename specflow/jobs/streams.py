@@ -15,8 +15,13 @@ from specflow.sources.scratch import fresh_dir
 from specflow.streaming import log_stream as ls
 
 
+# Files per micro-batch: a backlog (say, a backfill of the whole log) is processed in
+# bounded batches rather than one batch holding everything.
+FILES_PER_TRIGGER = 1000
+
+
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ls.read_log_stream(spark, base_dir, "api_responses.parquet")
+    return ls.read_log_stream(spark, base_dir, "api_responses.parquet", max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def stream_flatten_responses(spark: SparkSession, base_dir: str) -> DataFrame:
