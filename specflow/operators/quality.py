@@ -2,8 +2,8 @@
 
 A range rule ``(column, lo, hi)`` accepts ``lo <= x <= hi``; the limits themselves and
 nulls pass. Every report is computed with partial (map-side) aggregation and keeps
-only a bounded sample of offending values, so a check costs one scan whatever the
-number of offenders.
+only a bounded sample of offending values, so a check costs a fixed number of scans
+(counts in one, samples in another) and fixed memory, whatever the number of offenders.
 """
 
 from __future__ import annotations
