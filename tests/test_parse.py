@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from specflow.functions.parse import parse_int_text, parse_quantity
 
+# Weight and year texts below are made up for the tests; malformed ones on purpose.
 WEIGHTS = [
     ("186.0 kg (410.1 pounds)", 186.0), ("120.3 kg", 120.3), ("0 kg", 0.0), ("-5 kg", -5.0),
     ("150", 150.0), (" 99.5  kg", 99.5), ("1e2 kg", 100.0), ("10 kg / 12 kg", 10.0),

@@ -34,6 +34,7 @@ def python_year(text):
     return v if -2**31 <= v < 2**31 else None
 
 
+# Generated texts are made up: fragments of real spellings mixed with malformed ones.
 pieces = st.sampled_from(["", " ", "  ", "1", "12", "186", ".", "0", "5", "e", "E3", "-", "+", "kg", " kg",
                           " KG", "kg ", " (", "410.1", " pounds)", ",", "n/a", "nan", "inf", "x", "\t"])
 texts = st.one_of(st.none(), st.lists(pieces, max_size=7).map("".join))

@@ -9,6 +9,7 @@ from specflow.operators import quality
 from specflow.operators.quality import RangeCheckError, RangeRule
 from specflow.plans.stage import check_stage
 
+# Records in these tests are made up; weights chosen to sit on and around the limits.
 SCHEMA = "rec_id long, make string, model string, year int, type string, total_weight string, total_weight_kg double"
 
 
