@@ -460,3 +460,10 @@ FROM spec_records GROUP BY {_RAW_COLS} HAVING COUNT(*) > 1
 """
 
 DEDUPE_SNAPSHOT_SQL = f"SELECT MIN(rec_id) AS rec_id, {_RAW_COLS} FROM spec_records GROUP BY ALL"
+
+
+SCALAR_UDF_SQL = """
+SELECT rec_id, make, model, engine, COALESCE(length(make), -1) AS make_chars,
+       COALESCE(length(model), -1) AS model_chars, COALESCE(length(engine), -1) AS engine_chars
+FROM spec_records
+"""
