@@ -191,3 +191,15 @@ def test_resume_fetches_only_pending_rows(spark, scratch):
     grid = spark.createDataFrame([("Acme", 2019), ("Bolt", 2019), ("Cora", 2019)], "make string, year int")
     fresh = resume_fetch(grid, log, fake_api, f"{scratch}/resumed", parallelism=2)
     assert sorted(r["make"] for r in fresh.collect()) == ["Bolt", "Cora"]
+
+
+def test_api_key_stays_out_of_columns_and_text(spark):
+    from specflow.sources.rest import HttpFetch
+    # a made-up key; the URL scheme is refused before any connection is attempted
+    key = "made-up-key-123"
+    fetch = HttpFetch("unsupported://specs/none", api_key=key, timeout=0.01)
+    assert key not in repr(fetch) and key not in str(fetch)
+    grid = spark.createDataFrame([("Acme", 2019)], "make string, year int")
+    rows = rest_scan(grid, fetch, parallelism=1).collect()
+    assert rows[0]["status"] is None and rows[0]["error"]
+    assert all(key not in str(v) for r in rows for v in r)
