@@ -88,3 +88,45 @@ def test_violation_counts_scan_once(spark, sf001):
 def test_normalize_keeps_every_row(spark, sf001):
     from specflow.jobs.common import records, staged
     assert staged(spark, sf001).count() == records(spark, sf001).count()
+
+
+# Small made-up rows with repeats and nulls, for brute-force comparisons.
+small_rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None])), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(small_rows, small_rows)
+def test_multiset_diff_matches_counter(spark, left, right):
+    from collections import Counter
+
+    from specflow.operators.compare import multiset_diff
+    schema = "k string, v int"
+    got = {(r["k"], r["v"], r["side"]): r["n"] for r in multiset_diff(
+        spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), ["k", "v"]).collect()}
+    a, b = Counter(left), Counter(right)
+    expected = {}
+    for row in set(a) | set(b):
+        if a[row] > b[row]:
+            expected[(*row, "added")] = a[row] - b[row]
+        elif b[row] > a[row]:
+            expected[(*row, "removed")] = b[row] - a[row]
+    assert got == expected
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["m1", "m2"]), st.integers(min_value=2010, max_value=2022)), max_size=25))
+def test_model_year_runs_match_python(spark, rows):
+    from specflow.operators.profile import model_year_runs
+    df = spark.createDataFrame([("Acme", m, y) for m, y in rows], "make string, model string, year int")
+    got = sorted((r["model_key"], r["first_year"], r["last_year"], r["n_records"]) for r in model_year_runs(df).collect())
+    expected = []
+    for model in sorted({m for m, _ in rows}):
+        years = sorted({y for m, y in rows if m == model})
+        start = prev = years[0]
+        for y in years[1:] + [None]:
+            if y is None or y != prev + 1:
+                n = sum(1 for m, yy in rows if m == model and start <= yy <= prev)
+                expected.append((model, start, prev, n))
+                start = y
+            prev = y
+    assert got == sorted(expected)
