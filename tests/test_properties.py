@@ -130,3 +130,44 @@ def test_model_year_runs_match_python(spark, rows):
                 start = y
             prev = y
     assert got == sorted(expected)
+
+
+# Made-up log rows: (make spelling, attempt, status, body, minute fetched).
+log_rows = st.lists(st.tuples(st.sampled_from(["Acme", " acme", "Bolt"]), st.integers(min_value=1, max_value=4),
+                              st.sampled_from([200, 500, None]), st.sampled_from(["[]", "null", '{"e": 1}', None]),
+                              st.integers(min_value=0, max_value=5)), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(log_rows)
+def test_fetch_with_retries_matches_python(spark, rows):
+    import datetime as dt
+
+    from specflow.operators.responses import fetch_with_retries
+    from specflow.schema import RESPONSE_LOG_SCHEMA
+    t0 = dt.datetime(2026, 3, 1)
+    full = [(i, "run", m, 2019, a, s, b, t0 + dt.timedelta(minutes=t), t0 + dt.timedelta(minutes=t))
+            for i, (m, a, s, b, t) in enumerate(rows)]
+    log = spark.createDataFrame(full, RESPONSE_LOG_SCHEMA)
+    grid = spark.createDataFrame([("Acme", 2019), ("Bolt", 2019), ("Cora", 2019)], "make string, year int")
+    got = {r["make"]: (r["rounds"], r["succeeded"], r["final_response_id"], r["final_status"])
+           for r in fetch_with_retries(grid, log).collect()}
+
+    def usable(status, body):
+        return status == 200 and body is not None and body.strip() in ("[]", "null")
+
+    expected = {}
+    for make in ("Acme", "Bolt", "Cora"):
+        answers = {}
+        for k in (1, 2, 3):
+            hits = [r for r in full if r[2].strip().lower() == make.lower() and r[4] == k]
+            answers[k] = max(hits, key=lambda r: (r[7], r[0])) if hits else None
+        rounds = 3
+        for k in (1, 2):
+            if answers[k] is not None and usable(answers[k][5], answers[k][6]):
+                rounds = k
+                break
+        final = answers[rounds]
+        expected[make] = (rounds, bool(final is not None and usable(final[5], final[6])),
+                          None if final is None else final[0], None if final is None else final[5])
+    assert got == expected
