@@ -171,3 +171,23 @@ def test_fetch_with_retries_matches_python(spark, rows):
         expected[make] = (rounds, bool(final is not None and usable(final[5], final[6])),
                           None if final is None else final[0], None if final is None else final[5])
     assert got == expected
+
+
+# Made-up records: make spelling, year, total weight (ties and out-of-range values included).
+weight_rows = st.lists(st.tuples(st.sampled_from(["Acme", " ACME", "Bolt", None]), st.sampled_from([2019, 2020, None]),
+                                 st.sampled_from([44.0, 45.0, 100.0, 100.0, 600.0, 601.0, None])), max_size=15)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(weight_rows)
+def test_heaviest_keeps_all_ties(spark, rows):
+    from specflow.operators.profile import heaviest_per_make_year
+    data = [(i, m, "M", y, w) for i, (m, y, w) in enumerate(rows)]
+    df = spark.createDataFrame(data, "rec_id long, make string, model string, year int, total_weight_kg double")
+    got = sorted(r["rec_id"] for r in heaviest_per_make_year(df).collect())
+    valid = [(i, m.strip().lower(), y, w) for i, m, _, y, w in data
+             if m is not None and y is not None and w is not None and 45 <= w <= 600]
+    tops = {}
+    for _, k, y, w in valid:
+        tops[(k, y)] = max(tops.get((k, y), w), w)
+    assert got == sorted(i for i, k, y, w in valid if w == tops[(k, y)])
