@@ -191,3 +191,34 @@ def test_heaviest_keeps_all_ties(spark, rows):
     for _, k, y, w in valid:
         tops[(k, y)] = max(tops.get((k, y), w), w)
     assert got == sorted(i for i, k, y, w in valid if w == tops[(k, y)])
+
+
+# Made-up log rows: (run, status, number of records in an array body or None, minute fetched).
+drift_rows = st.lists(st.tuples(st.sampled_from(["r1", "r2", "r3"]), st.sampled_from([200, 500]),
+                                st.sampled_from([0, 1, 2, None]), st.integers(min_value=0, max_value=30)),
+                      max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(drift_rows)
+def test_record_count_drift_matches_python(spark, rows):
+    import datetime as dt
+    import json
+
+    from specflow.operators.responses import record_count_drift
+    from specflow.schema import RESPONSE_LOG_SCHEMA
+    t0 = dt.datetime(2026, 3, 1)
+    full = [(i, run, "Acme", 2019, 1, s, None if n is None else json.dumps([{}] * n),
+             t0 + dt.timedelta(minutes=t), t0 + dt.timedelta(minutes=t)) for i, (run, s, n, t) in enumerate(rows)]
+    got = sorted((r["run_id"], r["prev_run_id"], r["n_records"], r["prev_n_records"], r["change"])
+                 for r in record_count_drift(spark.createDataFrame(full, RESPONSE_LOG_SCHEMA)).collect())
+    latest = {}
+    for r in full:
+        if r[5] == 200 and r[6] is not None:
+            key = (r[7], r[0])
+            if r[1] not in latest or key > latest[r[1]][0]:
+                latest[r[1]] = (key, len(json.loads(r[6])))
+    ordered = sorted(latest.items(), key=lambda kv: kv[1][0])
+    expected = sorted((run, prev_run, n, pn, n - pn)
+                      for (prev_run, (_, pn)), (run, (_, n)) in zip(ordered, ordered[1:]))
+    assert got == expected
