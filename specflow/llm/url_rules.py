@@ -112,4 +112,4 @@ def _urls_with(urls: DataFrame, tokens: list[str]) -> dict[str, int]:
         return {}
     wanted = urls.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
     held = urls.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit("([a-z0-9]+)"), F.lit(1)))).alias("token"))
-    return {row.token: row.n for row in held.join(wanted, "token").groupBy("token").agg(F.count("*").alias("n")).collect()}
+    return {row.token: row.n for row in held.join(F.broadcast(wanted), "token").groupBy("token").agg(F.count("*").alias("n")).collect()}
