@@ -6,8 +6,8 @@
    drawn by a shared random order (*optimal densification*), so short texts get full signatures.
 2. Documents with equal sets form one class and go on as one representative.
 3. Bands of the signature are bucket keys. Inside a bucket, members are compared only with its
-   hubs, so a bucket of n members gives at most 4n candidate pairs instead of n²/2. Members are dealt
-   into four shares, and the hub of a share is the member that meets most others over all its
+   hubs, so a bucket of n members gives at most 8n candidate pairs instead of n²/2. Members are dealt
+   into eight shares, and the hub of a share is the member that meets most others over all its
    buckets: the text that the copies were made from, or copies close to it.
 4. Candidate pairs are confirmed on the full shingle sets, and confirmed links form components.
 """
@@ -26,7 +26,7 @@ from specflow.llm.components import connected_components
 from specflow.llm.words import WordBlock, mix, window_hashes, word_blocks
 from specflow.sources.scratch import materialize
 
-BANDS, ROWS, HUBS = 24, 5, 4
+BANDS, ROWS, HUBS = 24, 5, 8
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = BANDS,
