@@ -38,21 +38,23 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, id_col: str = "do
     if width < PERIOD:
         raise ValueError(f"width must be at least {PERIOD}")
     docs = docs.drop(*(c for c in ("n_words", "n_removed") if c not in (id_col, text_col)))
-    texts = (docs.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).cast("long").alias("_doc"), F.col(text_col).cast("string").alias("_text")))
+    schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    keyed = docs.withColumn("_doc", F.col(id_col).cast("long"))
+    # both joins below take these rows with all their columns, so that Spark shuffles the texts once for the two
+    known = keyed.where(F.col("_doc").isNotNull())
 
-    anchors = texts.mapInArrow(partial(_anchors, width=width), "hash long, doc long, apart long")
+    anchors = known.select("_doc", text_col).mapInArrow(partial(_anchors, width=width, text_col=text_col), "hash long, doc long, apart long")
     shared = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("hash", "apart")))
               .where("apart IS NOT NULL OR n > 1")
               .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("hash").alias("_hashes")))
-    windows = texts.join(shared, "_doc").mapInArrow(partial(_windows, width=width), "hash long, doc long, apart long")
+    windows = known.join(shared, "_doc").mapInArrow(partial(_windows, width=width, text_col=text_col), "hash long, doc long, apart long")
     repeated = (windows.withColumn("least", F.min("doc").over(Window.partitionBy("hash", "apart")))
                 .where("apart IS NOT NULL OR doc > least")
                 .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("hash").alias("_hashes")))
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    joined = docs.join(repeated, F.col(id_col).cast("long") == F.col("_doc"), "left").drop("_doc")
-    return joined.mapInArrow(partial(_cut, width=width, text_col=text_col), schema)
+    unknown = keyed.where(F.col("_doc").isNull()).withColumn("_hashes", F.lit(None).cast("array<bigint>"))
+    joined = known.join(repeated, "_doc", "left").unionByName(unknown)
+    return joined.mapInArrow(partial(_cut, width=width, text_col=text_col, names=docs.columns), schema)
 
 
 # --- per batch ---
@@ -70,7 +72,8 @@ def _row_windows(block: WordBlock, size: int, width: int) -> tuple[np.ndarray, n
 def _anchor_windows(block: WordBlock, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, row, begin = _row_windows(block, width - PERIOD + 1, width)
     chosen = np.isin(np.arange(PERIOD), COVER)[(begin - block.first[row]) % PERIOD]
-    return hashes[chosen], row[chosen], begin[chosen]
+    # 48 bits take less room in shuffles; a clash only has some more windows compared
+    return hashes[chosen] >> np.uint64(16), row[chosen], begin[chosen]
 
 
 def _distinct(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,10 +93,10 @@ def _rows(hashes: np.ndarray, docs: np.ndarray, apart: np.ndarray) -> pa.RecordB
                                       ["hash", "doc", "apart"])
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], width: int, text_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["_doc"].to_numpy()
-        for block in word_blocks(batch["_text"]):
+        for block in word_blocks(batch[text_col].cast(pa.string())):
             hashes, row, _ = _anchor_windows(block, width)
             hashes, docs, first = _distinct(hashes, ids[block.rows][row])
             last = np.append(first[1:], True)
@@ -103,10 +106,10 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
                         np.repeat([False, True], [first.sum(), shared.sum()]))
 
 
-def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], width: int, text_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["_doc"].to_numpy()
-        for block in word_blocks(batch["_text"]):
+        for block in word_blocks(batch[text_col].cast(pa.string())):
             hit = _marked(block, batch["_hashes"], *_anchor_windows(block, width))
             hashes, row, begin = _row_windows(block, width, width)
             before = np.concatenate([[0], np.cumsum(hit)])
@@ -128,10 +131,10 @@ def _marked(block: WordBlock, lists: pa.ListArray, hashes: np.ndarray, row: np.n
     return hit
 
 
-def _cut(batches: Iterator[pa.RecordBatch], width: int, text_col: str) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], width: int, text_col: str, names: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text_at = batch.schema.get_field_index(text_col)
-        columns = batch.columns[:-1]
+        text_at = names.index(text_col)
+        columns = [batch[name] for name in names]
         texts = columns[text_at]
         for block in word_blocks(texts):
             part = [c.slice(block.rows.start, block.rows.stop - block.rows.start) for c in columns]
@@ -145,7 +148,7 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int, text_col: str) -> Iterat
             if gone.any():
                 part[text_at] = _without(block, gone, removed, part[text_at])
             yield pa.RecordBatch.from_arrays([*part, pa.array(np.diff(block.first)), pa.array(removed)],
-                                             [*batch.schema.names[:-1], "n_words", "n_removed"])
+                                             [*names, "n_words", "n_removed"])
 
 
 def _without(block: WordBlock, gone: np.ndarray, removed: np.ndarray, texts: pa.Array) -> pa.Array:
