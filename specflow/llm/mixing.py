@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specflow.llm.words import WORD
@@ -35,12 +35,44 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     ``taken`` (size times copies), one row per input row. Documents without words are taken as
     often as their source is as a whole.
     """
+    return (_mixed(docs, weights, share, most_copies, seed, id_col, text_col, source_col)
+            .withColumn("copies", F.col("whole") + F.col("more").cast("long"))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def take_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most_copies: int = 2, seed: int = 0,
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` as ``mix_sources`` takes them: each row as often as its document is copied.
+
+    The choice is repeated from the largest hash taken of each source and length. These are few
+    beside the documents, so the texts needn't be shuffled unless there are over a million.
+    """
+    cuts = materialize(_mixed(docs, weights, share, most_copies, seed, id_col, text_col, source_col)
+                       .groupBy("name", "unnamed", "size").agg(F.max("whole").alias("whole"), F.max(F.when(F.col("more"), F.col("order"))).alias("last"))
+                       .select(F.struct("name", "unnamed", "size").alias("_key"), F.struct("whole", "last").alias("_cut")), "cuts")
+    if cuts.count() <= 1_000_000:
+        cuts = F.broadcast(cuts)
+    own = _sized(docs, seed, id_col, text_col, source_col)
+    copies = F.col("_cut.whole") + F.coalesce(F.col("_order") <= F.col("_cut.last"), F.lit(False)).cast("long")
+    return (docs.withColumns({"_key": F.struct(own["name"].alias("name"), own["unnamed"].alias("unnamed"), own["size"].alias("size")),
+                              "_order": own["order"]})
+            .join(cuts, "_key").withColumn("_copies", copies).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns))
+
+
+def _sized(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> dict[str, Column]:
+    """Words and seeded hash of a document; null is a source too, so joins get a value for it."""
+    source = docs[source_col].cast("string")
+    return {"size": F.coalesce(F.regexp_count(docs[text_col].cast("string"), F.lit(WORD)), F.lit(0)).cast("long"),
+            "order": F.xxhash64(F.lit(seed), docs[id_col].cast("long")), "name": F.coalesce(source, F.lit("")), "unnamed": source.isNull()}
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most_copies: int, seed: int, id_col: str, text_col: str,
+           source_col: str) -> DataFrame:
+    """One row per document: ``whole`` copies as all of its source and length, and whether it gets one more."""
     sizes = materialize(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
-        # null is a source too; joins need a value for it
-        .withColumn("name", F.coalesce("source", F.lit(""))).withColumn("unnamed", F.col("source").isNull()), "sizes")
+        *(column.alias(name) for name, column in _sized(docs, seed, id_col, text_col, source_col).items())), "sizes")
     source = ["name", "unnamed"]
     targets = _targets(sizes.groupBy(*source).agg(F.sum("size").alias("source_size")), weights, share, most_copies)
 
@@ -57,17 +89,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     planned = materialize(cells.join(plan, [*source, "size"]).select(
         *source, "size", "part", "source_size", "target", "whole", (F.col("extra") - F.col("before")).alias("extra")), "shares")
     ranked = keyed.withColumn("rank", F.row_number().over(Window.partitionBy(*source, "size", "part").orderBy("order", "doc_id")))
-    copies = F.col("whole") + (F.col("rank") <= F.col("extra")).cast("long")
     return (ranked.join(planned, [*source, "size", "part"])
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")))
-
-
-def take_mix(docs: DataFrame, weights: Sequence[float], id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as ``mix_sources`` takes them: each row as often as its document is copied."""
-    mixed = mix_sources(docs, weights, id_col=id_col, **options)
-    copies = (mixed.groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    return (docs.join(materialize(copies, "copies"), docs[id_col].cast("long").eqNullSafe(F.col("_doc")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_doc", "_copies", "_copy"))
+            .select("doc_id", "source", *source, "size", "order", "source_size", "target", "whole", (F.col("rank") <= F.col("extra")).alias("more")))
 
 
 def _targets(sources: DataFrame, weights: Sequence[float], share: float, most_copies: int) -> DataFrame:
