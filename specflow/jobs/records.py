@@ -7,6 +7,8 @@ compares the two.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +19,10 @@ from specflow.jobs.common import STAGED_SQL, range_rules, records, staged
 from specflow.operators import compare, model, profile, quality
 from specflow.operators.normalize import derive_measure_columns as derive_measures
 from specflow.plans.load import quarantine_load as quarantine_load_plan
-from specflow.plans.load import quarantine_verdicts
 from specflow.plans.stage import check_stage as check_stage_plan
 from specflow.plans.stage import read_stage, transform_stage as transform_stage_plan
 from specflow.schema import RAW_FIELDS
-from specflow.sources.scratch import fresh_dir
+from specflow.sources.scratch import fresh_dir, materialize
 from specflow.sources.warehouse import CatalogTable
 
 
@@ -60,10 +61,13 @@ FROM staged GROUP BY 1, 2
 def check_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Range report of the total-weight gate: one row per rule with count and sample.
 
-    The report is returned without raising; ``specflow.plans.stage.check_stage`` with
-    ``raise_on_failure=True`` is the enforcing form used by the load job.
+    The gate runs as in the load job: alerts go to a fresh folder before a broken rule raises its
+    typed error, which ends here, so that the report can say what failed.
     """
-    return check_stage_plan(staged(spark, base_dir), raise_on_failure=False)
+    report = materialize(check_stage_plan(staged(spark, base_dir), raise_on_failure=False).coalesce(1), "stage-report")
+    with suppress(quality.RangeCheckError):
+        quality.enforce(report, f"{fresh_dir(spark, 'check-stage')}/alerts", "specflow", "manual", "check_stage")
+    return report
 
 
 CHECK_STAGE_SQL = "WITH" + STAGED_SQL + """,
@@ -80,13 +84,14 @@ LEFT JOIN (SELECT rule, list(v ORDER BY v) AS sample FROM ranked WHERE rn <= 10
 
 
 def rule_table_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rule of the rule table checked against the normalized snapshot in one scan."""
-    rules_df = range_rules(spark, base_dir)
-    n_rules = rules_df.count()
-    if n_rules > 10_000:
-        raise ValueError(f"rule table has {n_rules} rules; at most 10000 are checked in one pass")
-    rules = [r.asDict() for r in rules_df.orderBy("rule_id").collect()]
-    return quality.rule_table_report(staged(spark, base_dir), rules)
+    """Every rule of the rule table checked against the normalized snapshot in one scan.
+
+    Alerts for failed rules go to a fresh folder before the typed error is raised, which ends here.
+    """
+    report = materialize(quality.rule_table_report(staged(spark, base_dir), range_rules(spark, base_dir)), "rule-report")
+    with suppress(quality.RangeCheckError):
+        quality.enforce_rule_table(report, f"{fresh_dir(spark, 'rule-table')}/alerts", "specflow", "manual")
+    return report
 
 
 RULE_TABLE_GATE_SQL = "WITH" + STAGED_SQL + """,
@@ -148,12 +153,11 @@ def quarantine_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict per record: loaded, or quarantined with its reasons.
 
     Runs the load for real: passing rows replace a fresh table's rows and the others
-    are written, unchanged, to a quarantine folder next to it.
+    are written, as they arrived, to a quarantine folder next to it, with the counts per reason.
     """
-    s = staged(spark, base_dir)
     root = fresh_dir(spark, "quarantine-load")
     table = CatalogTable(spark, f"specflow_quarantine_{root.rsplit('-', 1)[-1]}", f"{root}/table")
-    quarantine_load_plan(s, table, f"{root}/quarantine")
+    quarantine_load_plan(records(spark, base_dir), table, f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine/_verdicts").select("rec_id", "status", "reasons")
 
 
@@ -168,11 +172,6 @@ SELECT rec_id, CASE WHEN len(reasons) > 0 THEN 'quarantined' ELSE 'loaded' END A
 """
 
 
-def quarantine_verdicts_only(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantine verdicts without performing the load."""
-    return quarantine_verdicts(staged(spark, base_dir))
-
-
 # ---------------------------------------------------------------- transform
 
 def transform_stage(spark: SparkSession, base_dir: str) -> DataFrame:

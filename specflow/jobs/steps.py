@@ -217,7 +217,7 @@ bad AS (SELECT CASE WHEN total_weight_kg < 45 THEN 'below_min' ELSE 'above_max'
         FROM staged WHERE total_weight_kg < 45 OR total_weight_kg > 600),
 ranked AS (SELECT rule, v, row_number() OVER (PARTITION BY rule ORDER BY v) AS rn FROM bad),
 c AS (SELECT rule, COUNT(*) AS n FROM bad GROUP BY rule),
-smp AS (SELECT rule, string_agg(format('{:,.1f}', v), ', ' ORDER BY v) AS vals FROM ranked WHERE rn <= 10 GROUP BY rule)
+smp AS (SELECT rule, string_agg(v::VARCHAR, ', ' ORDER BY v) AS vals FROM ranked WHERE rn <= 10 GROUP BY rule)
 SELECT 'specflow' AS pipeline, 'manual__2026-03-01T00:00:00' AS run_id, 'check_stage' AS task, r.rule,
        r."limit" AS threshold, c.n AS n_rows,
        printf('[%s] run %s, task %s: %s %s broken (limit %s)', 'specflow', 'manual__2026-03-01T00:00:00',

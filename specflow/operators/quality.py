@@ -126,7 +126,7 @@ def alert_records(report: DataFrame, pipeline: str, run_id: str, task: str,
                   column: str = "total_weight_kg") -> DataFrame:
     """One alert per broken rule: pipeline, run, task, rule, limit, count and sample."""
     failed = report.where(~F.col("passed"))
-    values = F.array_join(F.transform("sample", lambda x: F.format_number(x, 1)), ", ")
+    values = F.array_join(F.transform("sample", lambda x: x.cast("string")), ", ")
     return failed.select(
         F.lit(pipeline).alias("pipeline"),
         F.lit(run_id).alias("run_id"),
@@ -152,7 +152,8 @@ def enforce(report: DataFrame, alerts_uri: str | None, pipeline: str, run_id: st
     failed = [r for r in rows if not r["passed"]]
     if failed:
         if alerts_uri is not None:
-            alerts = alert_records(report, pipeline, run_id, task, column)
+            known = report.sparkSession.createDataFrame(rows, report.schema)
+            alerts = alert_records(known, pipeline, run_id, task, column)
             alerts.coalesce(1).write.mode("overwrite").json(alerts_uri)
         raise RangeCheckError(failed)
     return rows
@@ -190,33 +191,41 @@ def quarantine(df: DataFrame, rule: RangeRule = TOTAL_WEIGHT_RULE,
     )
 
 
-def rule_table_report(staged: DataFrame, rules: Sequence[dict]) -> DataFrame:
-    """Check every rule of a rule table in one scan of the staged data.
+def rule_table_report(staged: DataFrame, rules: DataFrame | Sequence[dict]) -> DataFrame:
+    """Check every rule of a rule table (rule_id, column_name, lo, hi) in one scan of the staged data.
 
-    ``rules`` are plain dicts (rule_id, column_name, lo, hi) read from the small rule
-    table. A rule with ``lo > hi`` is reported invalid and its counts are null.
+    Rows are first counted per column and value. Limits and values are then put in one order, in
+    which a running count gives the rows below and above each limit, so the work grows with
+    the rules plus the distinct values. A rule with ``lo > hi`` is reported invalid and its counts
+    are null; a null limit is no limit. Rules on a column that isn't there are an error.
     """
-    aggs, structs = [], []
-    for i, r in enumerate(rules):
-        lo, hi = float(r["lo"]), float(r["hi"])
-        valid = lo <= hi
-        col = F.col(r["column_name"])
-        if valid:
-            aggs += [F.count_if(col < F.lit(lo)).alias(f"b{i}"), F.count_if(col > F.lit(hi)).alias(f"a{i}")]
-            nb, na = F.col(f"b{i}"), F.col(f"a{i}")
-        else:
-            nb = na = F.lit(None).cast("bigint")
-        structs.append(F.struct(
-            F.lit(r["rule_id"]).cast("bigint").alias("rule_id"),
-            F.lit(r["column_name"]).alias("column_name"),
-            F.lit(lo).alias("lo"), F.lit(hi).alias("hi"), F.lit(valid).alias("valid"),
-            nb.alias("n_below"), na.alias("n_above"),
-        ))
-    base = staged.agg(*aggs) if aggs else staged.limit(1).agg(F.count("*").alias("_n"))
-    out = base.select(F.inline(F.array(*structs))) if structs else base.limit(0)
-    return out.withColumn(
-        "passed", F.col("valid") & F.coalesce((F.col("n_below") == 0) & (F.col("n_above") == 0), F.lit(False))
-    )
+    if not isinstance(rules, DataFrame):
+        rules = staged.sparkSession.createDataFrame(
+            [(r["rule_id"], r["column_name"], r["lo"], r["hi"]) for r in rules], "rule_id long, column_name string, lo double, hi double")
+    rule = ["rule_id", "column_name", "lo", "hi"]
+    rules = rules.select(F.col("rule_id").cast("long"), "column_name", F.col("lo").cast("double"), F.col("hi").cast("double"))
+    numeric = [c for c, kind in staged.dtypes if kind.startswith(("int", "bigint", "double", "float", "decimal", "smallint", "tinyint"))]
+    names = [r["column_name"] for r in rules.select("column_name").distinct().collect()]
+    if not names:
+        return rules.select(*rule, F.lit(True).alias("valid"), F.lit(0).cast("long").alias("n_below"),
+                            F.lit(0).cast("long").alias("n_above"), F.lit(True).alias("passed"))
+    if unknown := set(names) - set(numeric):
+        raise ValueError(f"rules on columns that aren't there or aren't numeric: {sorted(map(str, unknown))}")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in sorted(names)])
+    values = (staged.select(F.inline(cells)).where("v IS NOT NULL").groupBy("column_name", "v").agg(F.count("*").alias("n")))
+
+    limits = rules.select(*rule, F.explode(F.array(
+        F.struct(F.coalesce("lo", F.lit(float("-inf"))).alias("v"), F.lit(0).alias("at")),
+        F.struct(F.coalesce("hi", F.lit(float("inf"))).alias("v"), F.lit(2).alias("at")))).alias("p")).select(*rule, "p.*")
+    points = limits.withColumn("n", F.lit(0).cast("long")).unionByName(values.withColumn("at", F.lit(1)), allowMissingColumns=True)
+    column = Window.partitionBy("column_name")
+    counted = points.select(*rule, "at", F.sum("n").over(column.orderBy("v", "at").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+                            F.sum("n").over(column).alias("all")).where("at <> 1")
+    valid = F.coalesce(F.col("lo") <= F.col("hi"), F.lit(True))
+    return (counted.groupBy(*rule).agg(F.max(F.when(F.col("at") == 0, F.col("upto"))).alias("b"),
+                                       F.max(F.when(F.col("at") == 2, F.col("all") - F.col("upto"))).alias("a"))
+            .select(*rule, valid.alias("valid"), F.when(valid, F.col("b")).alias("n_below"), F.when(valid, F.col("a")).alias("n_above"),
+                    (valid & (F.col("a") == 0) & (F.col("b") == 0)).alias("passed")))
 
 
 def rule_alerts(report: DataFrame, pipeline: str, run_id: str, task: str = "rule_table_gate") -> DataFrame:
@@ -244,7 +253,8 @@ def enforce_rule_table(report: DataFrame, alerts_uri: str | None, pipeline: str,
     rows = [r.asDict() for r in report.collect()]
     failed = [r for r in rows if not r["passed"]]
     if failed and alerts_uri is not None:
-        rule_alerts(report, pipeline, run_id, task).coalesce(1).write.mode("overwrite").json(alerts_uri)
+        known = report.sparkSession.createDataFrame(rows, report.schema)
+        rule_alerts(known, pipeline, run_id, task).coalesce(1).write.mode("overwrite").json(alerts_uri)
     broken = [dict(r, rule=f"rule {r['rule_id']}", n_rows=(r["n_below"] or 0) + (r["n_above"] or 0))
               for r in failed if r["valid"]]
     if broken:

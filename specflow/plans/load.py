@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.operators.merge import loadable
+from specflow.operators.normalize import normalize_records
 from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule, not_null_violations, quarantine
 from specflow.plans.stage import check_stage, read_stage, transform_stage
 from specflow.schema import REQUIRED_FIELDS, TARGET_COLUMNS
@@ -40,28 +41,25 @@ def load_target(staged: DataFrame, table, reject_uri: str | None = None,
     return LoadResult(rejected=rejected, loaded_rows=loaded)
 
 
-def quarantine_load(staged: DataFrame, table, quarantine_uri: str,
+def quarantine_load(raw: DataFrame, table, quarantine_uri: str,
                     rule: RangeRule = TOTAL_WEIGHT_RULE, shares: int | None = None) -> DataFrame:
-    """Load rows that pass every check; write the others unchanged, with reasons, aside.
+    """Normalize and load the rows that pass every check; set the others aside as they arrived.
 
-    The verdict is computed once and stored next to the quarantine, so the loaded and
-    quarantined rows come from the same pass. Returns the counts per reason.
+    Under ``quarantine_uri``, ``rows`` holds the raw quarantined rows with their reasons and
+    ``reason_counts`` how many rows each reason took. The verdict is computed once and stored in
+    ``_verdicts``, so all of these come from the same pass. Returns the counts.
     """
-    judged = quarantine(staged, rule)
-    spark = staged.sparkSession
-    verdict_uri = f"{quarantine_uri.rstrip('/')}/_verdicts"
-    judged.write.mode("overwrite").parquet(verdict_uri)
-    judged = spark.read.parquet(verdict_uri)
-    judged.where(F.col("status") == "quarantined").write.mode("overwrite").parquet(f"{quarantine_uri}/rows")
+    spark, root = raw.sparkSession, quarantine_uri.rstrip("/")
+    judged = quarantine(normalize_records(raw.withColumn("_raw", F.struct(*raw.columns))), rule)
+    judged.write.mode("overwrite").parquet(f"{root}/_verdicts")
+    judged = spark.read.parquet(f"{root}/_verdicts")
+    (judged.where(F.col("status") == "quarantined").select("_raw.*", "reasons")
+     .write.mode("overwrite").parquet(f"{root}/rows"))
     table.create_if_absent()
     table.replace_rows(judged.where(F.col("status") == "loaded").select(*TARGET_COLUMNS), shares)
-    return (judged.select(F.explode("reasons").alias("reason")).groupBy("reason")
-            .agg(F.count("*").alias("n_rows")))
-
-
-def quarantine_verdicts(staged: DataFrame, rule: RangeRule = TOTAL_WEIGHT_RULE) -> DataFrame:
-    """``rec_id``, ``status`` and ``reasons`` for every staged row."""
-    return quarantine(staged, rule).select("rec_id", "status", "reasons")
+    (judged.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count("*").alias("n_rows"))
+     .write.mode("overwrite").parquet(f"{root}/reason_counts"))
+    return spark.read.parquet(f"{root}/reason_counts")
 
 
 def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alerts_uri: str,

@@ -1,9 +1,8 @@
 """Structured Streaming over the response log.
 
 The log is an append-only stream of Parquet files in log order. Redelivered rows share
-a ``response_id``; rows may be logged up to ``lateness`` after their response arrived,
-so event-time state (windows, dedupe keys) is kept for that long past the watermark
-and then dropped.
+a ``response_id``. Only the hourly status counts close their windows, ``lateness`` after the
+newest response; every other stream takes rows however late they are logged.
 
 Aggregations run in ``update`` mode and land in a ``KeyedUpdateSink``: each micro-batch
 merges the groups it changed into a new version of the result table (rewritten, not
@@ -46,6 +45,11 @@ def distinct_within(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
     return stream.withWatermark("fetched_at", lateness).dropDuplicates(["response_id", "fetched_at"])
 
 
+def distinct_ever(stream: DataFrame) -> DataFrame:
+    """Drop redelivered rows however late they come; every ``response_id`` is remembered."""
+    return stream.dropDuplicates(["response_id"])
+
+
 def status_class(status: str | Column = "status") -> Column:
     """'ok', 'client_error', 'server_error', 'no_response' or 'other' for a status."""
     s = F.col(status) if isinstance(status, str) else status
@@ -179,10 +183,9 @@ def status_by_hour_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint:
 
 
 def violation_counts_by_day_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint: str,
-                                   rule: RangeRule = TOTAL_WEIGHT_RULE, lateness: str = DEFAULT_LATENESS,
-                                   available_now: bool = True) -> StreamingQuery:
-    """Daily records and out-of-range total weights per requested make."""
-    recs = usable_records(distinct_within(stream, lateness)).withColumn(
+                                   rule: RangeRule = TOTAL_WEIGHT_RULE, available_now: bool = True) -> StreamingQuery:
+    """Daily records and out-of-range total weights per requested make; late rows count, however late."""
+    recs = usable_records(distinct_ever(stream)).withColumn(
         "total_weight_kg", parse_quantity("total_weight"))
     counts = (recs.groupBy(F.window("fetched_at", "1 day"), make_key("request_make").alias("make_key"))
               .agg(F.count("*").alias("n_records"),
@@ -194,23 +197,19 @@ def violation_counts_by_day_stream(stream: DataFrame, sink: KeyedUpdateSink, che
     return _run(writer, checkpoint, available_now)
 
 
-def _latest_state(stream: DataFrame, lateness: str, usable_only: bool,
-                  fields: Sequence[str | Column]) -> DataFrame:
-    rows = distinct_within(stream, lateness)
-    if usable_only:
-        rows = rows.where(is_usable("status", "body", null_ok=False))
+def _latest_state(rows: DataFrame, fields: Sequence[str | Column]) -> DataFrame:
     latest = F.max_by(F.struct(*fields), F.struct("fetched_at", "response_id"))
     return rows.groupBy(make_key("make").alias("make_key"), "year").agg(
         F.count("*").alias("n_responses"), latest.alias("latest"))
 
 
 def latest_response_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint: str,
-                           lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Per (make key, year): responses seen and the latest one; a late row never wins
     over a newer one because the state keeps the greatest ``(fetched_at, response_id)``."""
     fields = ["response_id", "run_id", "status", "fetched_at",
               is_usable("status", "body", null_ok=True).alias("usable")]
-    state = _latest_state(stream, lateness, False, fields).select(
+    state = _latest_state(distinct_ever(stream), fields).select(
         "make_key", "year", "n_responses", "latest.response_id", "latest.run_id", "latest.status",
         "latest.fetched_at", "latest.usable")
     writer = state.writeStream.outputMode("update").foreachBatch(sink)
@@ -277,7 +276,7 @@ def _original_partitions(spark: SparkSession, table, root: str, years: list[int]
 
 
 def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
-                                 lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True) -> StreamingQuery:
     """Keep a year-partitioned warehouse table current from the response stream.
 
     The newest usable response of each (make key, year) slice wins; the table always
@@ -290,7 +289,9 @@ def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
     """
     state_root = f"{checkpoint.rstrip('/')}_state"
     winners = KeyedUpdateSink(f"{state_root}/winners", ["make_key", "year"])
-    state = _latest_state(stream, lateness, True, ["response_id", "fetched_at", "body"]).select(
+    # copies of a response needn't be dropped: the latest stays the latest
+    usable = stream.where(is_usable("status", "body", null_ok=False))
+    state = _latest_state(usable, ["response_id", "fetched_at", "body"]).select(
         "make_key", "year", "latest.response_id", "latest.fetched_at", "latest.body")
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -129,3 +129,35 @@ def test_rule_table_enforce_alerts_every_failed_rule(spark, scratch):
     only_invalid = quality.rule_table_report(df, rules[1:])
     rows = enforce_rule_table(only_invalid, os.path.join(scratch, "b"), "specflow", "run-2")
     assert rows[0]["valid"] is False
+
+
+def test_rule_table_takes_open_limits_no_rules_and_many_rules(spark):
+    df = weights_df(spark, [10.0, 100.0, 100.0, 700.0, None])
+    rule = lambda i, lo, hi: dict(rule_id=i, column_name="total_weight_kg", lo=lo, hi=hi)
+    assert quality.rule_table_report(df, []).count() == 0
+    got = {r["rule_id"]: (r["n_below"], r["n_above"], r["passed"]) for r in quality.rule_table_report(
+        df, [rule(1, None, 100.0), rule(2, 100.0, None), rule(3, None, None)]).collect()}
+    assert got == {1: (0, 1, False), 2: (1, 0, False), 3: (0, 0, True)}
+    many = quality.rule_table_report(df, [rule(i, float(i % 800), 800.0) for i in range(20_000)])
+    assert many.where("rule_id = 101").first()["n_below"] == 3
+    assert many.count() == 20_000
+
+
+def test_alerts_name_the_exact_weights(spark):
+    report = quality.range_report(weights_df(spark, [44.96, 1200.0, 1300.5]))
+    bodies = [r["body"] for r in quality.alert_records(report, "p", "r", "t").collect()]
+    assert [b.rpartition(": ")[2] for b in bodies] == ["44.96", "1200.0, 1300.5"]
+
+
+def test_quarantined_rows_stay_as_they_arrived(spark, sf0001, scratch):
+    from specflow.jobs.common import records
+    from specflow.plans.load import quarantine_load
+    from specflow.sources.warehouse import CatalogTable
+
+    raw = records(spark, sf0001)
+    table = CatalogTable(spark, "quarantine_as_arrived", os.path.join(scratch, "table"))
+    counts = {r["reason"]: r["n_rows"] for r in quarantine_load(raw, table, os.path.join(scratch, "q")).collect()}
+    aside = spark.read.parquet(os.path.join(scratch, "q", "rows"))
+    assert aside.drop("reasons").exceptAll(raw).isEmpty()
+    assert aside.count() + table.read().count() == raw.count()
+    assert sum(counts.values()) == sum(len(r["reasons"]) for r in aside.select("reasons").collect())

@@ -128,3 +128,29 @@ def test_failed_requests_stream_restart_matches_batch(spark, sf001, scratch):
     expected = ops.failed_requests(response_log(spark, sf001))
     assert got.select("response_id").distinct().count() == got.count()
     assert normalized_rows(got.select(*expected.columns).collect()) == normalized_rows(expected.collect())
+
+
+def test_rows_logged_days_late_still_count(spark, scratch):
+    """Three files in three batches; the last holds a response fetched 100 hours before the others."""
+    import datetime as dt
+
+    from specflow.schema import RESPONSE_LOG_SCHEMA
+
+    src = os.path.join(scratch, "late")
+    os.makedirs(src)
+    noon = dt.datetime(2026, 5, 10, 12)
+    body = '[{"make": "%s", "model": "m", "year": "2020", "type": "t", "total_weight": "30 kg"}]'
+    for i, (make, fetched) in enumerate([("a", noon), ("c", noon), ("b", noon - dt.timedelta(hours=100))]):
+        values = dict(response_id=i, run_id="r", make=make, year=2020, attempt=1, status=200, body=body % make,
+                      fetched_at=fetched, logged_at=noon)
+        path = os.path.join(scratch, f"f{i}")
+        spark.createDataFrame([tuple(values[f.name] for f in RESPONSE_LOG_SCHEMA)], RESPONSE_LOG_SCHEMA).coalesce(1).write.parquet(path)
+        feed(src, path, i)
+    log = lambda: ls.read_log_stream(spark, src, max_files_per_trigger=1)
+    latest = ls.KeyedUpdateSink(os.path.join(scratch, "latest"), ["make_key", "year"])
+    ls.latest_response_stream(log(), latest, os.path.join(scratch, "c1")).awaitTermination()
+    assert {r["make_key"] for r in latest.current(spark).collect()} == {"a", "b", "c"}
+    days = ls.KeyedUpdateSink(os.path.join(scratch, "days"), ["day", "make_key"])
+    ls.violation_counts_by_day_stream(log(), days, os.path.join(scratch, "c2")).awaitTermination()
+    assert {(r["make_key"], str(r["day"]), r["n_below_min"]) for r in days.current(spark).collect()} == {
+        ("a", "2026-05-10", 1), ("c", "2026-05-10", 1), ("b", "2026-05-06", 1)}
