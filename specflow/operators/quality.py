@@ -319,9 +319,9 @@ def dry_exceeds_total(staged: DataFrame) -> DataFrame:
 
 # Text formats of a weight value, tested in this order ('null' and 'empty' first).
 WEIGHT_FORMATS: tuple[tuple[str, str], ...] = (
-    ("kg_pounds", r"^\d+(\.\d+)? kg \(\d+(\.\d+)? pounds\)$"),
-    ("kg", r"^\d+(\.\d+)? kg$"),
-    ("number", r"^\d+(\.\d+)?$"),
+    ("kg_pounds", r"^\d+(\.\d+)? kg \(\d+(\.\d+)? pounds\)\z"),
+    ("kg", r"^\d+(\.\d+)? kg\z"),
+    ("number", r"^\d+(\.\d+)?\z"),
 )
 
 
