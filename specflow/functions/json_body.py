@@ -3,7 +3,11 @@
 A body is usable when it is a JSON array of records (or, for some callers, the JSON
 literal ``null`` meaning "no data"). Classification uses Spark's streaming JSON readers
 (``json_array_length`` / ``json_object_keys``), which never build the records; the
-records themselves are decoded once, with an explicit schema, by ``body_records``.
+records themselves are decoded, with an explicit schema, by ``body_records``.
+
+Those readers stop at the end of the first value, so text after it would go unnoticed. A
+body is therefore read inside an array and inside an object as well: only one whole JSON
+value fits into both.
 """
 
 from __future__ import annotations
@@ -28,9 +32,17 @@ def trimmed(body: str | Column = "body") -> Column:
     return F.btrim(_col(body), F.lit(JSON_WHITESPACE))
 
 
+def _is_one_value(text: Column) -> Column:
+    """The text is exactly one valid JSON value, with nothing after it."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def array_length(body: str | Column = "body") -> Column:
     """Element count when the trimmed body is a JSON array, else null."""
-    return F.json_array_length(trimmed(body))
+    t = trimmed(body)
+    return F.when(t.startswith("[") & _is_one_value(t), F.json_array_length(t))
 
 
 def is_json_null(body: str | Column = "body") -> Column:
@@ -40,16 +52,17 @@ def is_json_null(body: str | Column = "body") -> Column:
 
 def is_json_array(body: str | Column = "body") -> Column:
     """The trimmed body is a JSON array (of any length)."""
-    return array_length(body).isNotNull()
+    t = trimmed(body)
+    return F.coalesce(t.startswith("["), F.lit(False)) & _is_one_value(t)
 
 
 def body_kind(body: str | Column = "body") -> Column:
     """'array', 'null', 'object' or 'invalid' for the trimmed body."""
     t = trimmed(body)
     return (
-        F.when(F.json_array_length(t).isNotNull(), F.lit("array"))
-        .when(t == "null", F.lit("null"))
-        .when(F.json_object_keys(t).isNotNull(), F.lit("object"))
+        F.when(t == "null", F.lit("null"))
+        .when(t.startswith("[") & _is_one_value(t), F.lit("array"))
+        .when(t.startswith("{") & _is_one_value(t), F.lit("object"))
         .otherwise(F.lit("invalid"))
     )
 
@@ -63,11 +76,17 @@ def is_usable(status: str | Column = "status", body: str | Column = "body",
     return F.coalesce(_col(status) == 200, F.lit(False)) & ok
 
 
+def body_elements(body: str | Column = "body") -> Column:
+    """The array elements as JSON texts (JSON null gives null)."""
+    return F.from_json(trimmed(body), T.ArrayType(T.StringType()))
+
+
 def body_records(body: str | Column = "body",
                  record_schema: T.StructType = RAW_RECORD_SCHEMA) -> Column:
     """The array elements decoded as records.
 
-    Fields are read as text exactly as they appear: a JSON number keeps its digits,
-    JSON null and absent keys give null, unknown keys are ignored.
+    Elements are decoded one by one, so an element that is no object gives a record of
+    nulls and costs no other record. Fields are read as text: JSON null and absent keys
+    give null, unknown keys are ignored.
     """
-    return F.from_json(trimmed(body), T.ArrayType(record_schema))
+    return F.transform(body_elements(body), lambda element: F.from_json(element, record_schema))

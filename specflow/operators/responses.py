@@ -17,9 +17,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specflow.functions.json_body import array_length, body_kind, body_records, is_usable, trimmed
+from specflow.functions.json_body import array_length, body_elements, body_kind, body_records, is_usable
 from specflow.functions.keys import make_key
 from specflow.schema import RAW_FIELDS
+from specflow.sources.scratch import materialize
 
 # Default model years to request: 2015 to 2022 (2023 excluded).
 DEFAULT_YEARS: tuple[int, ...] = tuple(range(2015, 2023))
@@ -69,11 +70,12 @@ def _recency() -> Column:
 
 
 def latest_by_request(log: DataFrame, keys: Iterable[str] = (), fields: Iterable[str | Column] = (
-        "response_id", "run_id", "status", "body", "fetched_at")) -> DataFrame:
+        "response_id", "run_id", "status", "fetched_at")) -> DataFrame:
     """Per request key, the latest response's ``fields`` and the number of rows in ``log``.
 
     Grouping is on ``make_key`` and ``year`` unless ``keys`` are given. Pass a log
-    without copies (``response_facts``) when the count must be of distinct responses.
+    without copies (``response_facts``) when the count must be of distinct responses, and
+    narrow ``fields``: rows are sorted by request, so bodies are better joined afterwards.
     """
     keyed = log.withColumn("make_key", make_key("make"))
     group = list(keys) or ["make_key", "year"]
@@ -88,13 +90,16 @@ def replay_fetch(grid: DataFrame, log: DataFrame) -> DataFrame:
 
     Stands in for ``rest_scan`` when the answers are already in a response log: the
     request make matches after trimming and lower-casing. Grid rows without an answer
-    keep null ``response_id``, ``status`` and ``body``.
+    keep null ``response_id``, ``status`` and ``body``. The answers are chosen from narrow
+    columns and stored; only their bodies are then taken from the log.
     """
-    latest = latest_by_request(log, fields=("response_id", "status", "body"))
-    keyed_grid = grid.withColumn("make_key", make_key("make"))
-    return keyed_grid.join(latest, ["make_key", "year"], "left").select(
-        *grid.columns, "response_id", "status", "body"
-    )
+    latest = latest_by_request(log, fields=("response_id", "status"))
+    answers = materialize(
+        grid.withColumn("make_key", make_key("make")).join(latest, ["make_key", "year"], "left")
+        .select(*grid.columns, "response_id", "status"), "chosen-answers")
+    chosen = answers.where("response_id IS NOT NULL").select("response_id").distinct()
+    bodies = log.select("response_id", "body").join(chosen, "response_id", "left_semi").distinct()
+    return answers.join(bodies, "response_id", "left").select(*grid.columns, "response_id", "status", "body")
 
 
 def failed_requests(log: DataFrame) -> DataFrame:
@@ -157,39 +162,49 @@ def flatten_responses(log: DataFrame) -> DataFrame:
 
 
 def body_key_inventory(log: DataFrame) -> DataFrame:
-    """Every key found in records of usable bodies, with presence, non-null and numeric counts."""
-    arrays = log.where(is_usable("status", "body", null_ok=False))
-    usable = distinct_responses(arrays, ["response_id", "body"])
-    elements = usable.select(
-        F.explode(F.try_variant_get(F.try_parse_json(trimmed("body")), "$", "array<variant>")).alias("e")
-    )
-    objects = elements.select(F.try_variant_get("e", "$", "map<string,variant>").alias("obj")).where(
-        F.col("obj").isNotNull())
-    entries = objects.select(F.explode("obj").alias("key_name", "value"))
+    """Every key found in records of usable bodies, with presence, non-null and numeric counts.
+
+    Each log row is reduced to its counts per key before copies of a response are dropped,
+    so no body is shuffled. A key that one object repeats counts once, with its last value.
+    """
+    arrays = log.where(is_usable("status", "body", null_ok=False)).withColumn("row", F.monotonically_increasing_id())
+    elements = arrays.select("response_id", "row", F.explode(body_elements("body")).alias("element"))
+    values = F.from_json("element", "map<string,variant>")
+    objects = elements.where(F.col("element").startswith("{")).select("response_id", "row", values.alias("obj"))
+    keys = F.map_keys("obj")
+    last = F.filter(F.map_entries("obj"),
+                    lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    entries = objects.select("response_id", "row", F.explode(last).alias("e")).select(
+        "response_id", "row", F.col("e.key").alias("key_name"), F.col("e.value").alias("value"))
     kind = F.schema_of_variant("value")
     numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-    return entries.groupBy("key_name").agg(
+    per_row = entries.groupBy("response_id", "row", "key_name").agg(
         F.count("*").alias("n_records"),
         F.count_if(~F.is_variant_null("value")).alias("n_non_null"),
-        F.count_if(numeric).alias("n_numeric"),
-    )
+        F.count_if(numeric).alias("n_numeric"))
+    return per_row.drop("row").distinct().groupBy("key_name").agg(
+        *[F.sum(c).alias(c) for c in ("n_records", "n_non_null", "n_numeric")])
 
 
 def response_make_mismatch(log: DataFrame) -> DataFrame:
-    """Records whose make is missing or differs from the requested make (case/spaces aside)."""
-    flat = flatten_responses(log)
+    """Records whose make is missing or differs from the requested make (case/spaces aside).
+
+    Copies of a response are dropped after its body has been reduced to the records found.
+    """
+    arrays = log.where(is_usable("status", "body", null_ok=False)).withColumnRenamed("make", "request_make")
+    flat = flatten_records(arrays, keep=("response_id", "request_make"), fields=("make",))
     differs = F.col("make").isNull() | (make_key("make") != make_key("request_make"))
     return flat.where(differs).select("response_id", "pos", "request_make",
-                                      F.col("make").alias("record_make"))
+                                      F.col("make").alias("record_make")).distinct()
 
 
 def duplicate_log_rows(log: DataFrame) -> DataFrame:
     """Response ids held by more than one log row, with their copy count.
 
-    ``identical`` compares whole rows exactly: rows are first grouped on every column
-    (nulls equal), then the variants of each id are counted.
+    ``identical`` compares whole rows (nulls equal), bodies by their SHA-256: rows are first
+    grouped on every column, then the variants of each id are counted.
     """
-    variants = log.groupBy(*log.columns).agg(F.count("*").alias("_n"))
+    variants = log.withColumn("body", F.sha2("body", 256)).groupBy(*log.columns).agg(F.count("*").alias("_n"))
     return (variants.groupBy("response_id")
             .agg(F.sum("_n").alias("n_copies"), F.count("*").alias("_variants"))
             .where(F.col("n_copies") > 1)

@@ -7,6 +7,7 @@ Schemas are inferred at most once, at the raw edge; every later read passes an e
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from specflow.sources.scratch import path_exists
@@ -30,8 +31,12 @@ def read_jsonl(spark: SparkSession, uri: str, schema: T.StructType | None = None
 
 def read_json_array(spark: SparkSession, paths: str | list[str],
                     schema: T.StructType | None = None) -> DataFrame:
-    """Documents whose root is a JSON array, one row per element; files read in parallel."""
-    reader = spark.read.option("multiLine", "true")
+    """Documents whose root is a JSON array over any number of lines, one row per element.
+
+    Each file is one document; files are read in parallel. A file that is no valid JSON raises
+    an error instead of giving empty rows.
+    """
+    reader = spark.read.option("multiLine", "true").option("mode", "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths)
@@ -61,8 +66,11 @@ def write_snapshot(records: DataFrame, uri: str) -> str:
 
 
 def write_json_documents(df, column: str, uri: str) -> str:
-    """Write one JSON document (e.g. a response body) per line of a text dataset."""
-    df.select(column).write.mode("overwrite").text(uri)
+    """Write one JSON document (e.g. a response body) per line of a text dataset.
+
+    Line breaks in a valid document lie between its tokens, so they are written as spaces.
+    """
+    df.select(F.translate(column, "\r\n", "  ").alias(column)).write.mode("overwrite").text(uri)
     return uri
 
 

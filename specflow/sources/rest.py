@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 Fetch = Callable[[Mapping[str, Any]], tuple[int | None, str | None]]
 
+# Answers a task holds before it passes them on.
+ANSWERS_HELD = 64
+
 RESPONSE_FIELDS = [
     T.StructField("status", T.IntegerType(), True),
     T.StructField("body", T.StringType(), True),
@@ -65,25 +68,21 @@ def rest_scan(grid: DataFrame, fetch: Fetch, parallelism: int = 8) -> DataFrame:
     schema = T.StructType(list(grid.schema.fields) + RESPONSE_FIELDS)
     names = grid.columns
 
+    def ask(params: Mapping[str, Any]) -> tuple[int | None, str | None, str | None]:
+        try:
+            return *fetch(params), None
+        except Exception as err:  # a request error is data, not a job failure
+            return None, None, f"{type(err).__name__}: {err}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            statuses, bodies, errors = [], [], []
-            for row in batch[names].itertuples(index=False, name=None):
-                params = {k: (None if pd.isna(v) else v) for k, v in zip(names, row)}
-                try:
-                    status, body = fetch(params)
-                    statuses.append(status)
-                    bodies.append(body)
-                    errors.append(None)
-                except Exception as err:  # a request error is data, not a job failure
-                    statuses.append(None)
-                    bodies.append(None)
-                    errors.append(f"{type(err).__name__}: {err}")
-            out = batch.copy()
-            out["status"] = pd.array(statuses, dtype="Int32")
-            out["body"] = pd.array(bodies, dtype="string")
-            out["error"] = pd.array(errors, dtype="string")
-            yield out
+            for start in range(0, len(batch), ANSWERS_HELD):
+                part = batch.iloc[start:start + ANSWERS_HELD].copy()
+                answers = [ask({k: (None if pd.isna(v) else v) for k, v in zip(names, row)})
+                           for row in part[names].itertuples(index=False, name=None)]
+                for name, dtype, values in zip(("status", "body", "error"), ("Int32", "string", "string"), zip(*answers)):
+                    part[name] = pd.array(list(values), dtype=dtype)
+                yield part
 
     return grid.repartition(parallelism).mapInPandas(run, schema)
 

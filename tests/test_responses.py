@@ -203,3 +203,56 @@ def test_api_key_stays_out_of_columns_and_text(spark):
     rows = rest_scan(grid, fetch, parallelism=1).collect()
     assert rows[0]["status"] is None and rows[0]["error"]
     assert all(key not in str(v) for r in rows for v in r)
+
+
+def test_text_after_the_json_value_makes_a_body_invalid(spark):
+    bodies = [("[] junk", "invalid"), ('{"a":1} junk', "invalid"), ("[]],[[]", "invalid"), ("[1]}", "invalid"),
+              ("[],[]", "invalid"), ("", "invalid"), ("[\n {\"a\": 1}\n]\n", "array"), ('{"a":1},"b":{}', "invalid")]
+    log = log_rows(spark, [("Acme", 2019, 200, body, i, 1) for i, (body, _) in enumerate(bodies)])
+    got = {r["response_id"]: (r["kind"], r["n_records"]) for r in ops.classify_bodies(log).collect()}
+    assert got == {100 + i: (kind, 1 if kind == "array" else 0) for i, (_, kind) in enumerate(bodies)}
+    assert ops.failed_requests(log).count() == 7
+
+
+def test_an_element_that_is_no_object_costs_no_other_record(spark):
+    log = log_rows(spark, [("Acme", 2019, 200, '[{"make": "Acme"}, 5, null, {"make": "Bolt"}]', 0, 1)])
+    got = [(r["pos"], r["make"]) for r in ops.flatten_responses(log).orderBy("pos").collect()]
+    assert got == [(1, "Acme"), (2, None), (3, None), (4, "Bolt")]
+    wrong = sorted((r["pos"], r["record_make"]) for r in ops.response_make_mismatch(log.unionByName(log)).collect())
+    assert wrong == [(2, None), (3, None), (4, "Bolt")]
+
+
+def test_key_inventory_with_repeated_keys_and_copies(spark):
+    log = log_rows(spark, [("A", 2019, 200, '[{"make": 1, "make": "A"}, {"make": null, "y": 1.5}, 7]', 0, 1),
+                           ("A", 2020, 200, '[{"make": "A"}]', 1, 1)])
+    got = {r["key_name"]: (r["n_records"], r["n_non_null"], r["n_numeric"])
+           for r in ops.body_key_inventory(log.unionByName(log)).collect()}
+    assert got == {"make": (3, 2, 0), "y": (1, 1, 1)}
+
+
+def test_bodies_over_several_lines_are_read_whole(spark, scratch):
+    from specflow.sources.jsonio import read_json_array, read_json_array_lines, write_json_documents
+    body = json.dumps([REC, dict(REC, model="R2\nb")], indent=2)
+    docs = spark.createDataFrame([(body,), (body.replace("\n", "\r\n"),)], "body string")
+    write_json_documents(docs, "body", f"{scratch}/lines")
+    got = read_json_array_lines(spark, f"{scratch}/lines")
+    assert sorted(r["model"] for r in got.collect()) == ["R1", "R1", "R2\nb", "R2\nb"]
+
+    os.makedirs(f"{scratch}/docs")
+    with open(f"{scratch}/docs/a.json", "w") as f:
+        f.write(body)
+    assert read_json_array(spark, f"{scratch}/docs", "model string, power string").collect() == [("R1", None), ("R2\nb", None)]
+    with open(f"{scratch}/docs/b.json", "w") as f:
+        f.write(body[:-40])
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        read_json_array(spark, f"{scratch}/docs", "model string, power string").collect()
+
+
+def test_replay_sorts_and_shuffles_no_unchosen_bodies(spark, sf001):
+    from specflow.jobs.common import response_log
+    log = response_log(spark, sf001)
+    grid = log.select("make", "year").distinct()
+    answers = ops.replay_fetch(grid, log)
+    answers.collect()
+    text = answers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortAggregate" not in text and "LeftSemi" in text
