@@ -33,6 +33,16 @@ def response_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_responses")
 
 
+def response_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of paged API answers: one row per page fetched."""
+    return read_table(spark, base_dir, "api_pages")
+
+
+def catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue listings: ``listing_id`` and the 41 text fields."""
+    return read_table(spark, base_dir, "spec_catalog")
+
+
 def makes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The list of makes the request grid is built from."""
     return read_table(spark, base_dir, "spec_makes")

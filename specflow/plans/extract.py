@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.functions.json_body import is_json_array, is_usable
+from specflow.operators.pages import answer_pages, answer_records, incomplete_answers, latest_answers, unanswered_requests
 from specflow.operators.responses import flatten_records, resume_extract
-from specflow.schema import RAW_FIELDS, SNAPSHOT_SCHEMA
+from specflow.schema import PAGED_SNAPSHOT_SCHEMA, RAW_FIELDS, SNAPSHOT_SCHEMA
 from specflow.sources.jsonio import read_jsonl, snapshot_committed, write_snapshot
 from specflow.sources.rest import Fetch, rest_scan, store_responses
 
@@ -59,6 +60,20 @@ def extract_snapshot(spark: SparkSession, responses: DataFrame, snapshot_uri: st
     return read_snapshot(spark, snapshot_uri)
 
 
+def extract_paged_snapshot(spark: SparkSession, pages: DataFrame, snapshot_uri: str, errors_uri: str) -> DataFrame:
+    """Commit the latest complete answer to each make and year as the raw snapshot.
+
+    Under ``errors_uri``, ``incomplete_answers`` names the first missing offset of every answer that
+    lacks a page, and ``unanswered_requests`` the makes and years without any complete answer.
+    Returns the snapshot read back with its declared schema.
+    """
+    placed = answer_pages(pages)
+    incomplete_answers(placed).write.mode("overwrite").parquet(f"{errors_uri.rstrip('/')}/incomplete_answers")
+    unanswered_requests(placed).write.mode("overwrite").parquet(f"{errors_uri.rstrip('/')}/unanswered_requests")
+    write_snapshot(answer_records(pages, latest_answers(placed)).drop("answer_id"), snapshot_uri)
+    return read_jsonl(spark, snapshot_uri, PAGED_SNAPSHOT_SCHEMA)
+
+
 def read_snapshot(spark: SparkSession, snapshot_uri: str) -> DataFrame:
     """A committed snapshot read with the snapshot schema."""
     return read_jsonl(spark, snapshot_uri, SNAPSHOT_SCHEMA)

@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specflow.operators.merge import loadable
+from specflow.functions.keys import make_key
+from specflow.operators.merge import loadable, upsert_by_model_year
 from specflow.operators.normalize import normalize_records
 from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule, not_null_violations, quarantine
 from specflow.plans.stage import check_stage, read_stage, transform_stage
 from specflow.schema import REQUIRED_FIELDS, TARGET_COLUMNS
+from specflow.sources.scratch import materialize
+from specflow.sources.warehouse import CatalogTable
 
 
 @dataclass
@@ -81,30 +84,31 @@ def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alert
     return load_target(staged, table, reject_uri=reject_uri, shares=shares)
 
 
-def _affected_years(rows: DataFrame) -> DataFrame:
-    return rows.select("year").distinct()
+def sliced_table(spark: SparkSession, name: str, location: str) -> CatalogTable:
+    """A warehouse table with one partition for each model year and make, however the make is spelled.
 
+    The prefix keeps an empty make apart from a missing partition value.
+    """
+    make_slice = F.concat(F.lit("make_"), make_key("make"))
+    return CatalogTable(spark, name, location, partition_by=("year", "make_slice"), derived={"make_slice": make_slice})
 
-def replace_slices_in(table, staged: DataFrame, shares: int | None = None) -> None:
-    """Merge a snapshot into a year-partitioned table by (make key, year) slices.
 
-    Only the year partitions the snapshot touches are rewritten (dynamic partition
-    overwrite); inside them, rows of slices the snapshot does not hold are written back
-    unchanged. Other partitions keep their files.
-    """
-    from specflow.operators.merge import replace_slices
+def replace_slices_in(table: CatalogTable, staged: DataFrame, shares: int | None = None) -> None:
+    """Merge a snapshot into a ``sliced_table`` by (make key, year) slices.
 
-    new_rows = loadable(staged)
-    merged = replace_slices(table.read(), staged)
-    touched = merged.join(_affected_years(new_rows), "year", "left_semi")
-    table.replace_partitions(touched, shares)
+    A slice is a partition, so the partitions that the snapshot holds are overwritten and all
+    others keep their files. The table's rows aren't read.
+    """
+    if "make_slice" not in table.partition_by:
+        raise ValueError(f"{table.name} is not partitioned by slice")
+    table.replace_partitions(loadable(staged), shares)
 
 
-def upsert_into(table, staged: DataFrame, shares: int | None = None) -> None:
-    """Upsert a snapshot into a year-partitioned table keyed by (make, model, year)."""
-    from specflow.operators.merge import upsert_by_model_year
+def upsert_into(table: CatalogTable, staged: DataFrame, shares: int | None = None) -> None:
+    """Upsert a snapshot into a year-partitioned table keyed by (make, model, year).
 
-    new_rows = loadable(staged)
-    merged = upsert_by_model_year(table.read(), staged)
-    touched = merged.join(_affected_years(new_rows), "year", "left_semi")
-    table.replace_partitions(touched, shares)
+    The snapshot is normalized and stored once; only the years it holds are read and rewritten.
+    """
+    new_rows = materialize(loadable(staged), "upserted-rows")
+    years = [r["year"] for r in new_rows.select("year").distinct().collect()]
+    table.replace_partitions(upsert_by_model_year(table.read().where(F.col("year").isin(years)), new_rows), shares)

@@ -41,6 +41,12 @@ SNAPSHOT_SCHEMA = T.StructType(
     + list(RAW_RECORD_SCHEMA.fields)
 )
 
+# Records assembled from paged answers, with the request and run that they came from.
+PAGED_SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("make_key", T.StringType(), True), T.StructField("request_year", T.IntegerType(), True),
+    T.StructField("run_id", T.StringType(), True), T.StructField("pos", T.IntegerType(), True),
+    *RAW_RECORD_SCHEMA.fields])
+
 
 def _target_field(name: str, nullable_everywhere: bool) -> T.StructField:
     if name == "year":

@@ -15,7 +15,7 @@ within each share.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +88,20 @@ def _required_of(contract: T.StructType) -> list[str]:
 
 
 class CatalogTable:
-    """A Parquet table registered in the session catalog, stored at ``location``."""
+    """A Parquet table registered in the session catalog, stored at ``location``.
 
-    def __init__(self, spark: SparkSession, name: str, location: str,
-                 contract: T.StructType = TARGET_SCHEMA, partition_by: Sequence[str] = ()):
+    ``partition_by`` names columns of the contract or of ``derived``: text columns computed from
+    a row, which only place it in a partition and are left out when the table is read.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str, contract: T.StructType = TARGET_SCHEMA,
+                 partition_by: Sequence[str] = (), derived: Mapping[str, Column] | None = None):
         self.spark = spark
         self.name = name
         self.location = location
         self.contract = contract
         self.partition_by = tuple(partition_by)
+        self.derived = dict(derived or {})
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -108,7 +113,7 @@ class CatalogTable:
         cols = ", ".join(
             f"`{f.name}` {f.dataType.simpleString().upper()}{'' if f.nullable else ' NOT NULL'}"
             for f in self.contract.fields
-        )
+        ) + "".join(f", `{c}` STRING" for c in self.derived)
         required = ",".join(_required_of(self.contract))
         partition = f" PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
@@ -129,7 +134,7 @@ class CatalogTable:
     def definition(self) -> T.StructType:
         """The declared schema, with the NOT NULL flags the catalog does not keep."""
         required = set(self.required_columns())
-        fields = self.spark.table(self.name).schema.fields
+        fields = [f for f in self.spark.table(self.name).schema.fields if f.name not in self.derived]
         return T.StructType([T.StructField(f.name, f.dataType, f.name not in required) for f in fields])
 
     def read(self) -> DataFrame:
@@ -138,6 +143,7 @@ class CatalogTable:
 
     def _prepare(self, rows: DataFrame, shares: int | None) -> DataFrame:
         prepared = assert_required(conform(rows, self.contract), self.required_columns())
+        prepared = prepared.withColumns(self.derived) if self.derived else prepared
         # insertInto matches by position, and Spark stores partition columns last.
         ordered = prepared.select(*self.spark.table(self.name).columns)
         return even_sorted_layout(ordered, shares, by=self.partition_by)

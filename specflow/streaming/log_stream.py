@@ -5,8 +5,8 @@ a ``response_id``. Only the hourly status counts close their windows, ``lateness
 newest response; every other stream takes rows however late they are logged.
 
 Aggregations run in ``update`` mode and land in a ``KeyedUpdateSink``: each micro-batch
-merges the groups it changed into a new version of the result table (rewritten, not
-appended, if the batch is replayed after a failure), and readers see the newest version. Record
+stores the groups it changed (again in the same place, if the batch is replayed after a
+failure), and readers see the newest row of each group. Record
 streams use the file sink, whose commit log makes every row land exactly once across
 restarts.
 """
@@ -14,6 +14,7 @@ restarts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,57 +62,65 @@ def status_class(status: str | Column = "status") -> Column:
 
 
 class KeyedUpdateSink:
-    """A ``foreachBatch`` sink holding the newest row per key as a versioned table.
+    """A ``foreachBatch`` sink that stores the rows each micro-batch changed.
 
-    Micro-batch ``b`` writes version ``b``: the previous committed version without the
-    keys the batch updates, plus the batch's rows (keys match null-safely). Replaying a
-    batch after a failure rewrites the same version from the same inputs, and reading
-    the table reads only the newest committed version, however long the stream runs.
-    Earlier versions are left in place for the owner of the folder to expire.
+    Micro-batch ``b`` writes only its own rows, to ``changes/batch=b``, so what is written follows
+    the changes and not the size of the table. Readers take the newest row per key (keys match
+    null-safely). Every ``compact_every`` batches the whole table is written to ``full/batch=b``,
+    and later reads start from there. Replaying a batch writes the same rows to the same place.
+    Files that are no longer read are left for the owner of the folder to expire.
     """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _stored(self, spark: SparkSession, kind: str) -> list[int]:
+        """Numbers of the batches completely written under ``kind``."""
         jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}")
         fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        folders = [status.getPath() for status in fs.listStatus(root)]
+        return sorted(int(f.getName().split("=", 1)[1]) for f in folders
+                      if f.getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
 
-    def _read(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/version={version}")
+    def _read(self, spark: SparkSession, kind: str, batches: Sequence[int]) -> DataFrame:
+        folder = f"{self.path}/{kind}"
+        return spark.read.option("basePath", folder).parquet(*[f"{folder}/batch={b}" for b in batches])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in self._versions(spark) if v < batch_id]
-        merged = batch
-        if earlier:
-            previous = self._read(spark, earlier[-1])
-            updated = batch.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys]).distinct()
-            match = None
-            for k in self.keys:
-                cond = previous[k].eqNullSafe(updated[f"_u_{k}"])
-                match = cond if match is None else match & cond
-            kept = previous.join(updated, match, "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0 and batch_id not in self._stored(spark, "full"):
+            self.as_of(spark, batch_id).write.mode("overwrite").parquet(f"{self.path}/full/batch={batch_id}")
+
+    def changes(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch changed."""
+        return self._read(spark, "changes", [batch_id]).drop("batch")
+
+    def as_of(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The newest row of every key after ``batch_id``, or None before the first batch."""
+        full = [b for b in self._stored(spark, "full") if b <= batch_id][-1:]
+        since = [b for b in self._stored(spark, "changes") if b <= batch_id and not (full and b <= full[0])]
+        parts = [self._read(spark, kind, found) for kind, found in (("full", full), ("changes", since)) if found]
+        if not parts:
+            return None
+        rows = reduce(DataFrame.unionByName, parts)
+        if len(full) + len(since) == 1:
+            return rows.drop("batch")
+        newest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in self.keys]).agg(F.max("batch").alias("_batch"))
+        same = reduce(Column.__and__, [rows[k].eqNullSafe(newest[f"_{k}"]) for k in self.keys])
+        return rows.join(newest, same & (rows["batch"] == newest["_batch"]), "left_semi").drop("batch")
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The newest row of every key written so far."""
-        versions = self._versions(spark)
-        if not versions:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        return self._read(spark, versions[-1])
+        stored = self._stored(spark, "changes")
+        if not stored:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        return self.as_of(spark, stored[-1])
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -284,7 +293,7 @@ def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
     records of every current winner. Each micro-batch rewrites only the year partitions
     its changed slices touch (their years and the years of old and new winning
     records), from two inputs that a replay reads unchanged: the original rows of those
-    years and the versioned store of winners. Late responses never displace newer ones
+    years and the stored winners. Late responses never displace newer ones
     because the streaming state keeps the greatest ``(fetched_at, response_id)``.
     """
     state_root = f"{checkpoint.rstrip('/')}_state"
@@ -295,18 +304,18 @@ def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
         "make_key", "year", "latest.response_id", "latest.fetched_at", "latest.body")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        earlier = [v for v in winners._versions(spark) if v < batch_id]
         winners(batch, batch_id)
-        current = winners._read(spark, batch_id)
-        changed = batch.select("make_key", "year")
-        touched = changed.select("year").union(slice_records(batch).select("year"))
-        if earlier:
-            replaced = winners._read(spark, earlier[-1]).join(changed, ["make_key", "year"], "left_semi")
+        updated = winners.changes(spark, batch_id)
+        changed = updated.select("make_key", "year")
+        touched = changed.select("year").union(slice_records(updated).select("year"))
+        current, previous = winners.as_of(spark, batch_id), winners.as_of(spark, batch_id - 1)
+        if previous is not None:
+            replaced = previous.join(changed, ["make_key", "year"], "left_semi")
             touched = touched.union(slice_records(replaced).select("year"))
         years = sorted(r["year"] for r in touched.distinct().collect() if r["year"] is not None)
+        if not years:
+            return
         original = _original_partitions(spark, table, f"{state_root}/original", years, batch_id)
         slices = current.select(F.col("make_key").alias("_mk"), "year")
         kept = (original.withColumn("_mk", make_key("make"))

@@ -2,11 +2,11 @@
 
 import pytest
 
-from specflow.jobs import records, responses, steps, streams, warehouse
+from specflow.jobs import catalogue, pages, records, responses, steps, streams, warehouse
 from tests.conftest import assert_same_rows, duck
 
 CASES = []
-for module in (records, responses, warehouse, streams, steps):
+for module in (catalogue, pages, records, responses, warehouse, streams, steps):
     for name in dir(module):
         if name.endswith("_SQL") and name.lower()[:-4] in dir(module):
             fn = getattr(module, name.lower()[:-4])

@@ -54,3 +54,13 @@ def test_log_dedupe_shuffles_no_bodies(spark, sf001):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     aggregate_inputs = [line for line in text.splitlines() if "Aggregate" in line and "body" in line]
     assert not aggregate_inputs
+
+
+def test_outliers_do_not_shuffle_records_by_their_few_types(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")  # records are far larger, medians are not
+    try:
+        plan = _executed(records.weight_outliers_by_type(spark, sf001)).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -154,3 +154,20 @@ def test_rows_logged_days_late_still_count(spark, scratch):
     ls.violation_counts_by_day_stream(log(), days, os.path.join(scratch, "c2")).awaitTermination()
     assert {(r["make_key"], str(r["day"]), r["n_below_min"]) for r in days.current(spark).collect()} == {
         ("a", "2026-05-10", 1), ("c", "2026-05-10", 1), ("b", "2026-05-06", 1)}
+
+
+def test_update_sink_stores_only_changes_and_reads_the_newest(spark, scratch):
+    sink = ls.KeyedUpdateSink(f"{scratch}/table", ["k"], compact_every=3)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k string, v int")
+
+    written = [batch(("a", 1), ("b", 1), (None, 1)), batch(("a", 2)), batch((None, 3), ("c", 3)), batch(("b", 4))]
+    for number, rows in enumerate(written):
+        sink(rows, number)
+    sink(written[3], 3)  # replayed after a failure
+    assert sorted(map(tuple, sink.current(spark).collect()), key=str) == [("a", 2), ("b", 4), ("c", 3), (None, 3)]
+    assert sorted(map(tuple, sink.as_of(spark, 1).collect()), key=str) == [("a", 2), ("b", 1), (None, 1)]
+    assert sink.changes(spark, 3).count() == 1
+    assert os.listdir(f"{scratch}/table/full") == ["batch=2"]
+    assert sink.as_of(spark, -1) is None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from specflow.jobs.common import staged, target
 from specflow.operators.merge import replace_slices
-from specflow.plans.load import load_target, replace_slices_in
+from specflow.plans.load import load_target, replace_slices_in, sliced_table
 from specflow.schema import TARGET_COLUMNS, TARGET_SCHEMA
 from specflow.sources.warehouse import CatalogTable, conform
 
@@ -66,19 +66,35 @@ def test_conform_fills_missing_and_drops_unknown(spark):
     assert "extra" in conform(df, keep_extra=True).columns
 
 
-def test_slice_merge_rewrites_only_touched_years(spark, scratch, sf0001):
-    t = table(spark, scratch, "wh_slices", partition_by=("year",))
+def test_slice_merge_rewrites_only_touched_slices(spark, scratch):
+    t = sliced_table(spark, "wh_slices", os.path.join(scratch, "wh_slices"))
     t.create_if_absent()
-    t.replace_rows(target(spark, sf0001))
-    before = {r["year"]: r["count"] for r in t.read().groupBy("year").count().collect()}
-    snapshot = staged(spark, sf0001).where("year = 2019")
-    replace_slices_in(t, snapshot)
-    after = {r["year"]: r["count"] for r in t.read().groupBy("year").count().collect()}
-    assert {y: c for y, c in after.items() if y != 2019} == {y: c for y, c in before.items() if y != 2019}
-    expected = replace_slices(target(spark, sf0001), snapshot)
-    assert sorted(map(tuple, t.read().collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-    replace_slices_in(t, snapshot)
-    assert t.read().count() == expected.count()
+
+    def rows(*values):
+        return conform(spark.createDataFrame(values, "make string, model string, year int, type string"))
+
+    def files():
+        return {os.path.relpath(os.path.join(d, f), t.location) for d, _, found in os.walk(t.location) for f in found
+                if f.endswith(".parquet")}
+
+    t.replace_rows(rows(("Acme", "A1", 2019, "Sport"), (" acme", "A2", 2019, "Sport"), ("Acme", "A1", 2020, "Sport"),
+                        ("Bolt", "B1", 2019, "Trial"), ("", "C1", 2019, "Trial")))
+    before = files()
+    snapshot = rows(("ACME", "A3", 2019, "Sport"), ("ACME", "A3", 2019, "Sport"), ("Cora", "D1", 2021, "Trial"))
+    for _ in range(2):  # merging again changes nothing
+        replace_slices_in(t, snapshot)
+        got = sorted((r["make"], r["model"], r["year"]) for r in t.read().collect())
+        assert got == [("", "C1", 2019), ("ACME", "A3", 2019), ("ACME", "A3", 2019), ("Acme", "A1", 2020),
+                       ("Bolt", "B1", 2019), ("Cora", "D1", 2021)]
+    replaced = {f for f in before if f.startswith("year=2019/make_slice=make_acme/")}
+    assert replaced and before - files() == replaced
+
+
+def test_slice_merge_does_not_shuffle_rows_by_slice(spark, scratch, sf0001):
+    merged = replace_slices(target(spark, sf0001), staged(spark, sf0001))
+    merged.collect()
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_gated_load_failure_raises_after_alerts_and_keeps_rows(spark, scratch, sf0001):
