@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+from specflow.llm import near_text
 from specflow.llm.host_rules import judge_by_host
 from specflow.llm.language import fit_languages, identify_languages
 from specflow.llm.mixing import fit_budget, mix_sources, take_mix
@@ -159,6 +160,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few_pairs", [0, 1000])
+def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch, few_pairs):
+    """Pairs of close copies among many looser copies of one text, none of which is near to a hub."""
+    monkeypatch.setattr(near_text, "FEW_PAIRS", few_pairs)
+    monkeypatch.setattr(near_text, "BLOCK", 16)
+    text, texts = words(7, 400), []
+    for i in range(80):
+        edited = list(text)
+        for place in random.Random(i).sample(range(400), 14):
+            edited[place] = f"edit{i}x{place}"
+        texts += [" ".join(edited), " ".join([*edited[:-1], f"last{i}"])]
+    rows = near_duplicates(docs_of(spark, enumerate(texts)), threshold=0.85, bands=6, rows=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(160)}
+
+
 def test_repeated_passages_match_brute_force(spark):
     rng, shared = random.Random(3), words(9, 60)
     texts = {}
