@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specflow.llm.bpe import decode_ids, encode_texts
+from specflow.llm.clusters import cluster_vectors
 from specflow.llm.host_rules import judge_by_host
 from specflow.llm.language import fit_languages, identify_languages
+from specflow.llm.middle import fill_in_middle, restored_text
 from specflow.llm.mixing import mix_sources
 from specflow.llm.near_text import near_duplicates
 from specflow.llm.near_vectors import near_duplicate_vectors
@@ -104,3 +107,24 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words taken of each document for a mix of one and a half times the corpus, weighted by source."""
     return mix_sources(read_table(spark, base_dir, "documents"), SOURCE_WEIGHTS, share=1.5).select(
         "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = decode_ids(encode_texts(read_table(spark, base_dir, "documents").select("doc_id", "text"), file), file)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings of 64 dimensions in eight clusters, after ten rounds."""
+    return cluster_vectors(read_table(spark, base_dir, "embeddings"), dims=64, k=8, rounds=10)
+
+
+def middle_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A fill-in-the-middle sample of every document, as digests of the sample and of the text restored from it."""
+    samples = fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"), seed=7)
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                          F.sha2(restored_text(), 256).alias("restored_sha256"))
