@@ -16,9 +16,9 @@ import json
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ from tokenizers import pre_tokenizers
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A place where every text is cut: a word that follows a letter and a space.
 CUT = regex.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
-LONG_TEXT, LONG_WORD, WORDS_HELD, PAIRS_HELD = 1_000_000, 100, 300_000, 500_000
+LONG_TEXT, LONG_WORD, WORDS_HELD, PAIRS_HELD = 1_000_000, 100, 250_000, 250_000
 IDS_PER_BATCH = 2_000_000
 
 
@@ -62,6 +62,15 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids_col: str = "ids", t
     return decoded.select(*[F.col("row")[c].alias(c) for c in others], F.col("text").alias(text_col))
 
 
+def _byte_letters() -> dict[int, int]:
+    """The byte behind each letter of a vocabulary file: printable Latin-1 stands for itself, the rest follows from U+0100 on."""
+    itself = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: b for b in itself} | {256 + k: b for k, b in enumerate(b for b in range(256) if b not in itself)}
+
+
+BYTE_OF = _byte_letters()
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary. Bytes are handled as the Latin-1 characters with their numbers."""
 
@@ -91,20 +100,15 @@ class Vocabulary:
                 raise ValueError(f"two merges give the token {a + b!r}")
             self.rank[whole], self.left[whole], self.right[whole] = rank, ids[a], ids[b]
             self.merged[ids[a], ids[b]] = rank
-        self.bytes_of: list[bytes] = [b""] * size
         self.automaton = ahocorasick.Automaton()
-        self.whole: dict[str, int] = {}
-        byte_of = _byte_letters()
+        self.whole: dict[str, bytes] = {}
         for text, token in ids.items():
-            self.bytes_of[token] = bytes(map(byte_of.__getitem__, text))
             # a token whose halves merge with others first never comes out of an encoding
             if self.rank[token] < 0 or self.side_by_side(self.left[token], self.right[token], 3 * self.rank[token] + 1):
-                word = self.bytes_of[token].decode("latin-1")
-                self.whole[word] = token
+                word = text.translate(BYTE_OF)
+                self.whole[word] = _packed([token])
                 self.automaton.add_word(word, (token, len(word)))
         self.automaton.make_automaton()
-        for text, token in self.special.items():
-            self.bytes_of[token] = text.encode()
         self.neighbours = _Bounded(lambda pair: self.side_by_side(*pair), PAIRS_HELD)
         self.known = _Bounded(self._encode_word, WORDS_HELD)
         self.same_class = set(map(chr, range(128)))
@@ -127,16 +131,16 @@ class Vocabulary:
             else:
                 return True
 
-    def encode_bytes(self, word: str) -> list[int]:
-        """The ids of one word, given as the Latin-1 characters of its bytes."""
+    def encode_bytes(self, word: str) -> bytes:
+        """The packed ids of one word, given as the Latin-1 characters of its bytes."""
         if word in self.whole:
-            return [self.whole[word]]
-        last = [-1] * (len(word) + 1)  # the last token of every prefix
-        starts = last.copy()
+            return self.whole[word]
+        last: list[int | None] = [None] * (len(word) + 1)  # the last token of every prefix
+        starts = [0] * (len(word) + 1)
         neighbours = self.neighbours
         for end, (token, length) in self.automaton.iter(word):
             end += 1
-            if last[end] < 0:
+            if last[end] is None:
                 start = end - length
                 if start == 0 or neighbours[last[start], token]:
                     last[end], starts[end] = token, start
@@ -144,33 +148,37 @@ class Vocabulary:
         while end:
             ids.append(last[end])
             end = starts[end]
-        return ids[::-1]
+        return _packed(ids[::-1])
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        ids, at = array("i"), 0
+        parts, at = [], 0
         for found in self._specials.finditer(text) if self._specials else ():
-            self._encode_part(text[at:found.start()], ids)
-            ids.append(self.special[found.group()])
+            parts += self._encode_part(text[at:found.start()])
+            parts.append(_packed([self.special[found.group()]]))
             at = found.end()
-        self._encode_part(text[at:] if at else text, ids)
-        return ids
+        parts += self._encode_part(text[at:] if at else text)
+        return np.frombuffer(b"".join(parts), np.int32)
 
-    def _encode_part(self, text: str, ids: array) -> None:
+    def _encode_part(self, text: str) -> Iterator[bytes]:
         at = 0
         while at < len(text):
             cut = CUT.search(text, at + LONG_TEXT) if len(text) - at > LONG_TEXT else None
             part = text[at:cut.start()] if cut else text[at:]
             at += len(part)
             if part.isascii() or self._cut_alike(part):
-                ids.extend(chain.from_iterable(map(self.known.__getitem__, WORDS.findall(part))))
+                yield b"".join(map(self.known.__getitem__, WORDS.findall(part)))
             else:
-                for _, (start, end) in self._split(part):
-                    ids.extend(self._encode_word(part[start:end]))
+                yield b"".join([self._encode_word(part[start:end]) for _, (start, end) in self._split(part)])
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         return self.encode_bytes(word if word.isascii() else word.encode().decode("latin-1"))
 
+    def forget(self) -> None:
+        """Free the memory of words and pairs met so far."""
+        self.known.clear()
+        self.neighbours.clear()
+
     def _cut_alike(self, text: str) -> bool:
         """Whether ``WORDS`` cuts a text as the tokenizers library does.
 
@@ -184,13 +192,10 @@ class Vocabulary:
             self.same_class.add(letter)
         return True
 
-    def decode(self, ids: list[int | None]) -> str:
-        known = self.bytes_of
-        try:
-            found = b"".join([known[i] for i in ids])
-        except (IndexError, TypeError):
-            found = b"".join([known[i] for i in ids if i is not None and i < len(known)])
-        return found.decode("utf-8", "replace")
+
+def _packed(ids: list[int]) -> bytes:
+    """Ids as 32-bit numbers one after the other: a third of the memory of a list, and quick to join."""
+    return array("i", ids).tobytes()
 
 
 class _Bounded(dict):
@@ -209,36 +214,52 @@ class _Bounded(dict):
         return found
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte behind each letter of a vocabulary file: printable Latin-1 stands for itself, the rest follows from U+0100 on."""
-    itself = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in itself]
-    return {chr(b): b for b in itself} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 @lru_cache(2)
 def vocabulary(file: str) -> Vocabulary:
     """The vocabulary in ``file``, read once in every Python process."""
     return Vocabulary(file)
 
 
+@lru_cache(2)
+def token_bytes(file: str) -> list[bytes]:
+    """The bytes of every token in ``file``."""
+    with open(file, encoding="utf-8") as source:
+        read = json.load(source)
+    found = {token: text.translate(BYTE_OF).encode("latin-1") for text, token in read["model"]["vocab"].items()}
+    found |= {t["id"]: t["content"].encode() for t in read.get("added_tokens") or []}
+    return [found.get(token, b"") for token in range(max(found) + 1)]
+
+
+def decode(ids: list[int], known: list[bytes]) -> str:
+    """The text of some ids, given the bytes of every token. Ids beyond them are skipped."""
+    try:
+        found = b"".join([known[i] for i in ids])
+    except IndexError:
+        found = b"".join([known[i] for i in ids if i < len(known)])
+    return found.decode("utf-8", "replace")
+
+
 def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary_file: str) -> Iterator[pa.RecordBatch]:
     known = vocabulary(vocabulary_file)
     for batch in batches:
         rows, texts = batch.columns
-        at, ids, ends = 0, array("i"), array("i", [0])
+        at, ids, ends = 0, [], [0]
         for k, text in enumerate(texts, 1):
-            ids.extend(known.encode(text.as_py() or ""))
-            ends.append(len(ids))
-            if len(ids) >= IDS_PER_BATCH or k == len(texts):
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            ids.append(known.encode(text.as_py() or ""))
+            ends.append(ends[-1] + len(ids[-1]))
+            if ends[-1] >= IDS_PER_BATCH or k == len(texts):
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([rows[at:k], lists], ["row", "ids"])
-                at, ids, ends = k, array("i"), array("i", [0])
+                at, ids, ends = k, [], [0]
+    known.forget()  # the next task of this process may be of another kind
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary_file: str, ids_col: str) -> Iterator[pa.RecordBatch]:
-    known = vocabulary(vocabulary_file)
+    known = token_bytes(vocabulary_file)
     for batch in batches:
         rows = batch.column(0)
-        texts = pa.array((known.decode(ids.values.to_pylist()) if ids.is_valid else "" for ids in rows.field(ids_col)), pa.string())
+        lists = rows.field(ids_col).fill_null([])
+        ids, ends = lists.values.fill_null(-1).to_numpy(), lists.offsets.to_numpy()
+        ids = np.where(ids < 0, len(known), ids)
+        texts = pa.array((decode(ids[at:to].tolist(), known) for at, to in zip(ends[:-1], ends[1:])), pa.string())
         yield pa.RecordBatch.from_arrays([rows, texts], ["row", "text"])

@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from specflow.llm.bpe import decode_ids, encode_texts, vocabulary
+from specflow.llm.bpe import decode, decode_ids, encode_texts, token_bytes, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -47,12 +47,12 @@ def test_long_texts_are_cut_at_safe_places(file, library):
 def test_a_long_word_takes_linear_time(file):
     known = vocabulary(file)
     ids = known.encode("ab" * 500_000)
-    assert known.decode(ids.tolist()) == "ab" * 500_000
+    assert decode(ids.tolist(), token_bytes(file)) == "ab" * 500_000
 
 
 def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark, file, library):
     half = library.encode("é", add_special_tokens=False).ids + library.encode("日", add_special_tokens=False).ids[:1]
-    lists = [(1, half), (2, [None, 64, 10**6]), (3, None), (4, [])]
+    lists = [(1, half), (2, [None, 64, 10**6, -5]), (3, None), (4, [])]
     got = dict(decode_ids(spark.createDataFrame(lists, "k int, ids array<int>"), file).select("k", "text").collect())
     assert got == {1: library.decode(half), 2: library.decode([64]), 3: "", 4: ""}
 
