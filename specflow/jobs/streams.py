@@ -21,25 +21,24 @@ FILES_PER_TRIGGER = 1000
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ls.read_log_stream(spark, base_dir, "api_responses.parquet", max_files_per_trigger=FILES_PER_TRIGGER)
+    return ls.stream_log_table(spark, base_dir, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def stream_flatten_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of usable responses, each written once despite redelivered log rows."""
     root = fresh_dir(spark, "stream-flatten")
-    q = ls.flatten_stream(_log(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/out").select(
+    log = _log(spark, base_dir)
+    ls.flatten_stream(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(ls.usable_records(log).schema).parquet(f"{root}/out").select(
         "response_id", "run_id", "pos", "request_make", "request_year", *ls.RAW_FIELDS)
 
 
 def stream_failed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failed requests of the log, each written once from the stream, with the reason."""
     root = fresh_dir(spark, "stream-failed")
-    ls.failed_requests_stream(_log(spark, base_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/out").select(
-        "response_id", "run_id", "make", "year", "attempt", "status", "body", "reason")
-
+    log = _log(spark, base_dir)
+    ls.failed_requests_stream(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(ls.failures(log).schema).parquet(f"{root}/out")
 
 
 def stream_status_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,14 +37,24 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/specflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, uri: str):
+    """The Hadoop file system of a URI and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system of the URI."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists."""
+    fs, path = _located(spark, uri)
     return bool(fs.exists(path))
 
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    """Whether a folder exists at the URI."""
+    fs, path = _located(spark, uri)
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
 

@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from specflow.functions.json_body import body_records, is_usable
@@ -26,6 +27,7 @@ from specflow.functions.parse import parse_int_text, parse_quantity
 from specflow.operators.merge import loadable
 from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule
 from specflow.schema import RAW_FIELDS, RESPONSE_LOG_SCHEMA
+from specflow.sources.scratch import is_folder
 
 DEFAULT_LATENESS = "48 hours"
 
@@ -41,6 +43,15 @@ def read_log_stream(spark: SparkSession, directory: str, file_glob: str | None =
     return reader.parquet(directory)
 
 
+def stream_log_table(spark: SparkSession, base_dir: str, table: str = "api_responses",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log table ``<base_dir>/<table>.parquet`` as a stream, be it one file or a folder of part files."""
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return read_log_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return read_log_stream(spark, base_dir, f"{table}.parquet", max_files_per_trigger)
+
+
 def distinct_within(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Drop redelivered rows; ids are remembered until the watermark passes their event time."""
     return stream.withWatermark("fetched_at", lateness).dropDuplicates(["response_id", "fetched_at"])
@@ -75,6 +86,12 @@ class KeyedUpdateSink:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.schema: T.StructType | None = None
+
+    def keep(self, changes: DataFrame, checkpoint: str, available_now: bool) -> StreamingQuery:
+        """Start storing the rows that a streaming aggregate changes."""
+        self.schema = changes.schema
+        return _run(changes.writeStream.outputMode("update").foreachBatch(self), checkpoint, available_now)
 
     def _stored(self, spark: SparkSession, kind: str) -> list[int]:
         """Numbers of the batches completely written under ``kind``."""
@@ -116,8 +133,10 @@ class KeyedUpdateSink:
         return rows.join(newest, same & (rows["batch"] == newest["_batch"]), "left_semi").drop("batch")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The newest row of every key written so far."""
+        """The newest row of every key written so far; no rows if the stream had none."""
         stored = self._stored(spark, "changes")
+        if not stored and self.schema is not None:
+            return spark.createDataFrame([], self.schema)
         if not stored:
             raise FileNotFoundError(f"no committed batch under {self.path}")
         return self.as_of(spark, stored[-1])
@@ -159,6 +178,15 @@ def flatten_stream(stream: DataFrame, out_uri: str, checkpoint: str, available_n
     return _run(writer, checkpoint, available_now)
 
 
+def failures(responses: DataFrame) -> DataFrame:
+    """Responses without a usable answer, with the reason."""
+    reason = (F.when(F.col("status").isNull(), F.lit("no_response"))
+              .when(F.col("status") != 200, F.lit("http_status"))
+              .otherwise(F.lit("bad_body")))
+    return responses.where(~is_usable("status", "body", null_ok=True)).select(
+        "response_id", "run_id", "make", "year", "attempt", "status", "body", reason.alias("reason"))
+
+
 def failed_requests_stream(stream: DataFrame, out_uri: str, checkpoint: str, available_now: bool = True,
                            redelivery_within: str | None = None) -> StreamingQuery:
     """Write each failed request once, while the fetch run is still going.
@@ -171,12 +199,7 @@ def failed_requests_stream(stream: DataFrame, out_uri: str, checkpoint: str, ava
         first = stream.withWatermark("fetched_at", redelivery_within).dropDuplicatesWithinWatermark(["response_id"])
     else:
         first = stream.dropDuplicates(["response_id"])
-    reason = (F.when(F.col("status").isNull(), F.lit("no_response"))
-              .when(F.col("status") != 200, F.lit("http_status"))
-              .otherwise(F.lit("bad_body")))
-    failed = first.where(~is_usable("status", "body", null_ok=True)).select(
-        "response_id", "run_id", "make", "year", "attempt", "status", "body", reason.alias("reason"))
-    writer = failed.writeStream.format("parquet").option("path", out_uri).outputMode("append")
+    writer = failures(first).writeStream.format("parquet").option("path", out_uri).outputMode("append")
     return _run(writer, checkpoint, available_now)
 
 
@@ -187,8 +210,7 @@ def status_by_hour_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint:
               .groupBy(F.window("fetched_at", "1 hour"), status_class().alias("status_class"))
               .agg(F.count("*").alias("n_responses"))
               .select(F.col("window.start").alias("window_start"), "status_class", "n_responses"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
+    return sink.keep(counts, checkpoint, available_now)
 
 
 def violation_counts_by_day_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint: str,
@@ -202,8 +224,7 @@ def violation_counts_by_day_stream(stream: DataFrame, sink: KeyedUpdateSink, che
                    F.count_if(rule.above()).alias("n_above_max")))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86400).cast("int"))
     out = counts.select(day.alias("day"), "make_key", "n_records", "n_below_min", "n_above_max")
-    writer = out.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
+    return sink.keep(out, checkpoint, available_now)
 
 
 def _latest_state(rows: DataFrame, fields: Sequence[str | Column]) -> DataFrame:
@@ -221,8 +242,7 @@ def latest_response_stream(stream: DataFrame, sink: KeyedUpdateSink, checkpoint:
     state = _latest_state(distinct_ever(stream), fields).select(
         "make_key", "year", "n_responses", "latest.response_id", "latest.run_id", "latest.status",
         "latest.fetched_at", "latest.usable")
-    writer = state.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
+    return sink.keep(state, checkpoint, available_now)
 
 
 def slice_records(winners: DataFrame) -> DataFrame:
@@ -300,19 +320,20 @@ def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
     winners = KeyedUpdateSink(f"{state_root}/winners", ["make_key", "year"])
     # copies of a response needn't be dropped: the latest stays the latest
     usable = stream.where(is_usable("status", "body", null_ok=False))
+    record_years = F.array_compact(F.array_distinct(F.transform(body_records("latest.body"), lambda r: parse_int_text(r["year"]))))
     state = _latest_state(usable, ["response_id", "fetched_at", "body"]).select(
-        "make_key", "year", "latest.response_id", "latest.fetched_at", "latest.body")
+        "make_key", "year", "latest.response_id", "latest.fetched_at", "latest.body", record_years.alias("record_years"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         winners(batch, batch_id)
         updated = winners.changes(spark, batch_id)
         changed = updated.select("make_key", "year")
-        touched = changed.select("year").union(slice_records(updated).select("year"))
+        touched = changed.select("year").union(updated.select(F.explode("record_years")))
         current, previous = winners.as_of(spark, batch_id), winners.as_of(spark, batch_id - 1)
         if previous is not None:
             replaced = previous.join(changed, ["make_key", "year"], "left_semi")
-            touched = touched.union(slice_records(replaced).select("year"))
+            touched = touched.union(replaced.select(F.explode("record_years")))
         years = sorted(r["year"] for r in touched.distinct().collect() if r["year"] is not None)
         if not years:
             return
@@ -320,7 +341,8 @@ def refresh_target_slices_stream(stream: DataFrame, table, checkpoint: str,
         slices = current.select(F.col("make_key").alias("_mk"), "year")
         kept = (original.withColumn("_mk", make_key("make"))
                 .join(slices, ["_mk", "year"], "left_anti").drop("_mk"))
-        derived = slice_records(current).where(F.col("year").isin(years))
+        held = F.arrays_overlap("record_years", F.array(*map(F.lit, years)))  # only these bodies are parsed
+        derived = slice_records(current.where(held)).where(F.col("year").isin(years))
         table.replace_partitions(kept.unionByName(derived), partitions=[(y,) for y in years])
 
     writer = state.writeStream.outputMode("update").foreachBatch(apply)

@@ -1,13 +1,16 @@
 """Streaming jobs: restarts from a checkpoint neither lose nor repeat output."""
 
 import os
+import uuid
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from specflow.jobs.common import response_log
+from specflow.jobs import streams
+from specflow.jobs.common import response_log, target
 from specflow.operators import responses as ops
 from specflow.schema import TARGET_COLUMNS
+from specflow.sources.warehouse import CatalogTable
 from specflow.streaming import log_stream as ls
 from tests.conftest import normalized_rows
 
@@ -171,3 +174,33 @@ def test_update_sink_stores_only_changes_and_reads_the_newest(spark, scratch):
     assert sink.changes(spark, 3).count() == 1
     assert os.listdir(f"{scratch}/table/full") == ["batch=2"]
     assert sink.as_of(spark, -1) is None
+
+
+def test_log_table_as_file_folder_or_without_rows(spark, sf0001, scratch):
+    """All jobs read the same rows, however the log table is stored."""
+    log = response_log(spark, sf0001)
+    split, empty, bare = (os.path.join(scratch, name) for name in ("split", "empty", "bare"))
+    log.repartition(3).write.parquet(f"{split}/api_responses.parquet")
+    log.limit(0).write.parquet(f"{empty}/api_responses.parquet")
+    os.makedirs(f"{bare}/api_responses.parquet")
+    for job in (streams.stream_flatten_responses, streams.stream_failed_requests, streams.stream_status_by_hour,
+                streams.stream_violation_counts_by_day, streams.stream_latest_response_state):
+        expected = job(spark, sf0001)
+        got = job(spark, split)
+        assert got.schema == expected.schema
+        assert normalized_rows(got.collect()) == normalized_rows(expected.collect()) != []
+        for none in (empty, bare):
+            assert job(spark, none).columns == expected.columns
+            assert job(spark, none).count() == 0
+
+
+def test_refresh_reads_a_folder_of_part_files(spark, sf0001, scratch):
+    response_log(spark, sf0001).repartition(3).write.parquet(f"{scratch}/api_responses.parquet")
+    tables = []
+    for source in (sf0001, scratch):
+        table = CatalogTable(spark, f"refreshed_{uuid.uuid4().hex[:8]}", f"{scratch}/{len(tables)}", partition_by=("year",))
+        table.create_if_absent()
+        table.replace_rows(target(spark, sf0001))
+        ls.refresh_target_slices_stream(ls.stream_log_table(spark, source), table, f"{scratch}/checkpoint{len(tables)}").awaitTermination()
+        tables.append(normalized_rows(table.read().collect()))
+    assert tables[0] == tables[1] != normalized_rows(target(spark, sf0001).collect())
