@@ -76,17 +76,54 @@ def is_usable(status: str | Column = "status", body: str | Column = "body",
     return F.coalesce(_col(status) == 200, F.lit(False)) & ok
 
 
-def body_elements(body: str | Column = "body") -> Column:
-    """The array elements as JSON texts (JSON null gives null)."""
-    return F.from_json(trimmed(body), T.ArrayType(T.StringType()))
+# A text element that might read like an object, such as "{...}" in quotes.
+_OBJECT_IN_QUOTES = r'[\[,]\s*"\s*\{'
+# A number that Spark's JSON readers would write anew, such as 2019.50 or 1.0e3.
+_REWRITTEN_NUMBER = r"[:,\[]\s*(-?[0-9]+[.eE]|-0)"
+# Everything up to the next number outside quotes, then the number. Every match starts where the last one ended.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Stands before a number kept as text. It is no character that a text may hold.
+NUMBER_MARK = "\ufdd0"
 
 
-def body_records(body: str | Column = "body",
-                 record_schema: T.StructType = RAW_RECORD_SCHEMA) -> Column:
-    """The array elements decoded as records.
+def mark_numbers(text: str | Column) -> Column:
+    """A JSON text with every number as a string that starts with ``NUMBER_MARK``."""
+    return F.regexp_replace(_col(text), F.lit(_NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
 
-    Elements are decoded one by one, so an element that is no object gives a record of
-    nulls and costs no other record. Fields are read as text: JSON null and absent keys
-    give null, unknown keys are ignored.
+
+def unmark_numbers(value: str | Column) -> Column:
+    """A value read from a marked text, its numbers as they were written."""
+    value = _col(value)
+    nested = F.regexp_replace(value, F.lit(f'"{NUMBER_MARK}([^"]*)"'), F.lit("$1"))
+    return F.when(value.startswith(NUMBER_MARK), F.substr(value, F.lit(2))).when(F.contains(value, F.lit(NUMBER_MARK)), nested).otherwise(value)
+
+
+def object_elements(body: str | Column = "body") -> Column:
+    """The objects of a JSON array as JSON texts; null stands for every other element.
+
+    A text that reads like an object is none. Only where it stands beside an object that repeats a
+    key can't the two be told apart.
     """
-    return F.transform(body_elements(body), lambda element: F.from_json(element, record_schema))
+    t = trimmed(body)
+    elements = F.from_json(t, T.ArrayType(T.StringType()))
+    values = F.from_json(t, T.ArrayType(T.VariantType()))
+    looks_like_one = F.transform(elements, lambda e: F.when(e.startswith("{"), e))
+    is_one = F.transform(elements, lambda e, i: F.when(F.schema_of_variant(F.get(values, i)).startswith("OBJECT"), e))
+    return F.when(t.rlike(_OBJECT_IN_QUOTES) & values.isNotNull(), is_one).otherwise(looks_like_one)
+
+
+def body_records(body: str | Column = "body", record_schema: T.StructType = RAW_RECORD_SCHEMA) -> Column:
+    """The array elements decoded as records of text fields.
+
+    Values are the text in the body: numbers keep their digits (``2019.50``), JSON null and absent keys
+    give null, nested values their JSON text. Unknown keys are ignored. An element that is no object,
+    also a text that reads like one, gives a record of nulls and costs no other record.
+    """
+    def decoded(text: Column) -> Column:
+        one_by_one = F.transform(object_elements(text), lambda element: F.from_json(element, record_schema))
+        return F.coalesce(F.from_json(text, T.ArrayType(record_schema)), one_by_one)
+
+    t = trimmed(body)
+    exact = F.transform(decoded(mark_numbers(t)), lambda record: F.when(record.isNotNull(), F.struct(
+        *[unmark_numbers(record[f]).alias(f) for f in record_schema.names])))
+    return F.when(t.rlike(_REWRITTEN_NUMBER), exact).otherwise(decoded(t))

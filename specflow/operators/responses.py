@@ -16,8 +16,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from specflow.functions.json_body import array_length, body_elements, body_kind, body_records, is_usable
+from specflow.functions.json_body import array_length, body_kind, body_records, is_usable, object_elements
 from specflow.functions.keys import make_key
 from specflow.schema import RAW_FIELDS
 from specflow.sources.scratch import materialize
@@ -146,8 +147,9 @@ def flatten_records(responses: DataFrame, keep: Iterable[str] = ("response_id",)
     ``responses`` must already be restricted to usable array bodies. Duplicated records
     are kept.
     """
-    keep = list(keep)
-    exploded = responses.select(*keep, F.posexplode(body_records("body")).alias("pos0", "rec"))
+    keep, fields = list(keep), list(fields)
+    record_schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    exploded = responses.select(*keep, F.posexplode(body_records("body", record_schema)).alias("pos0", "rec"))
     return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"),
                            *[F.col(f"rec.{f}").alias(f) for f in fields])
 
@@ -168,9 +170,9 @@ def body_key_inventory(log: DataFrame) -> DataFrame:
     so no body is shuffled. A key that one object repeats counts once, with its last value.
     """
     arrays = log.where(is_usable("status", "body", null_ok=False)).withColumn("row", F.monotonically_increasing_id())
-    elements = arrays.select("response_id", "row", F.explode(body_elements("body")).alias("element"))
+    elements = arrays.select("response_id", "row", F.explode(object_elements("body")).alias("element"))
     values = F.from_json("element", "map<string,variant>")
-    objects = elements.where(F.col("element").startswith("{")).select("response_id", "row", values.alias("obj"))
+    objects = elements.where("element IS NOT NULL").select("response_id", "row", values.alias("obj"))
     keys = F.map_keys("obj")
     last = F.filter(F.map_entries("obj"),
                     lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
