@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.functions.keys import make_key
-from specflow.operators.merge import loadable, upsert_by_model_year
+from specflow.operators.merge import loadable, replace_slices, upsert_by_model_year
 from specflow.operators.normalize import normalize_records
 from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule, not_null_violations, quarantine
 from specflow.plans.stage import check_stage, read_stage, transform_stage
@@ -84,24 +84,23 @@ def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alert
     return load_target(staged, table, reject_uri=reject_uri, shares=shares)
 
 
-def sliced_table(spark: SparkSession, name: str, location: str) -> CatalogTable:
-    """A warehouse table with one partition for each model year and make, however the make is spelled.
-
-    The prefix keeps an empty make apart from a missing partition value.
-    """
-    make_slice = F.concat(F.lit("make_"), make_key("make"))
-    return CatalogTable(spark, name, location, partition_by=("year", "make_slice"), derived={"make_slice": make_slice})
+def sliced_table(spark: SparkSession, name: str, location: str, buckets: int = 8) -> CatalogTable:
+    """A warehouse table whose partitions each hold a share of the makes of one model year, however they are spelled."""
+    bucket = F.pmod(F.xxhash64(make_key("make")), F.lit(buckets)).cast("string")
+    return CatalogTable(spark, name, location, partition_by=("year", "make_bucket"), derived={"make_bucket": bucket})
 
 
 def replace_slices_in(table: CatalogTable, staged: DataFrame, shares: int | None = None) -> None:
     """Merge a snapshot into a ``sliced_table`` by (make key, year) slices.
 
-    A slice is a partition, so the partitions that the snapshot holds are overwritten and all
-    others keep their files. The table's rows aren't read.
+    Only partitions that hold a slice of the snapshot are read and written again, with the rows of their
+    other slices unchanged. All other partitions keep their files.
     """
-    if "make_slice" not in table.partition_by:
+    if "make_bucket" not in table.partition_by:
         raise ValueError(f"{table.name} is not partitioned by slice")
-    table.replace_partitions(loadable(staged), shares)
+    new_rows = materialize(loadable(staged), "merged-rows")
+    touched = new_rows.withColumns(table.derived).select(*table.partition_by).distinct().collect()
+    table.replace_partitions(replace_slices(table.rows_in(touched), new_rows), shares)
 
 
 def upsert_into(table: CatalogTable, staged: DataFrame, shares: int | None = None) -> None:

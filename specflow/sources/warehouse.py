@@ -8,16 +8,20 @@ Two kinds of target share one interface:
 Spark's file tables forget ``NOT NULL`` and a plain JDBC overwrite drops and recreates
 the table, so both classes keep the declared contract themselves: rows are conformed to
 it and every required column is asserted non-null inside the write's own projection
-(no extra pass), and a replacement truncates or overwrites rows, never the definition.
+(no extra pass), and a replacement changes rows, never the definition. A ``CatalogTable`` is replaced
+as a whole: the new rows are written to a folder of their own, and the table points there once they
+are complete. A load that fails midway leaves the earlier rows as they were.
 Rows are spread evenly over ``shares`` files or inserting tasks and sorted by ``year``
 within each share.
 """
 
 from __future__ import annotations
 
+import urllib.parse
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,7 +92,10 @@ def _required_of(contract: T.StructType) -> list[str]:
 
 
 class CatalogTable:
-    """A Parquet table registered in the session catalog, stored at ``location``.
+    """A Parquet table registered in the session catalog, first stored at ``location``.
+
+    Every full replacement gets a new folder beside it, ``<location>-<id>``. Earlier folders are
+    left for the owner to expire once no reader needs them; ``data_folder`` names the current one.
 
     ``partition_by`` names columns of the contract or of ``derived``: text columns computed from
     a row, which only place it in a partition and are left out when the table is read.
@@ -137,6 +144,11 @@ class CatalogTable:
         fields = [f for f in self.spark.table(self.name).schema.fields if f.name not in self.derived]
         return T.StructType([T.StructField(f.name, f.dataType, f.name not in required) for f in fields])
 
+    def data_folder(self) -> str:
+        """Where the table's current rows are stored."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
     def read(self) -> DataFrame:
         """The table's rows in declared column order (partition columns included)."""
         return self.spark.table(self.name).select(*[f.name for f in self.contract.fields])
@@ -148,15 +160,41 @@ class CatalogTable:
         ordered = prepared.select(*self.spark.table(self.name).columns)
         return even_sorted_layout(ordered, shares, by=self.partition_by)
 
-    def replace_rows(self, rows: DataFrame, shares: int | None = None, reads_table: bool = False) -> None:
+    def rows_in(self, partitions: Sequence[Row]) -> DataFrame:
+        """The rows of some partitions, given as rows of the partition columns' values."""
+        by_first: dict = {}
+        for first, *others in partitions:
+            by_first.setdefault(first, []).append(others)
+        found = F.lit(False)
+        for first, others in by_first.items():
+            same = F.col(self.partition_by[0]).eqNullSafe(first)
+            for at, column in enumerate(self.partition_by[1:]):
+                same &= F.col(column).isin(sorted({o[at] for o in others}))
+            found |= same
+        return self.spark.table(self.name).where(found).select(*[f.name for f in self.contract.fields])
+
+    def replace_rows(self, rows: DataFrame, shares: int | None = None) -> None:
         """Replace every row, keeping the definition.
 
-        When ``rows`` are derived from this table (``reads_table``), they are first
-        written to a fresh folder under the checkpoint root so the overwrite never reads
-        what it deletes; Spark refuses such an overwrite otherwise.
+        ``rows`` may be derived from the table itself. Readers see the earlier rows until the new ones are
+        complete, and keep seeing them if the write fails.
         """
-        source = self._stage(rows) if reads_table else rows
-        self._prepare(source, shares).write.insertInto(self.name, overwrite=True)
+        folder = f"{self.location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+        writer = self._prepare(rows, shares).write
+        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(folder)
+        if self.partition_by:  # the catalog keeps a folder for each partition
+            specs = [r["partition"].split("/") for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+            if specs:
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS " + ", ".join(
+                    f"PARTITION ({', '.join(map(self._partition_value, spec))})" for spec in specs))
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
+        if self.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+
+    def _partition_value(self, shown: str) -> str:
+        """``column=value`` as the catalog shows it, as SQL."""
+        column, value = shown.split("=", 1)
+        return f"`{column}` = {self._sql_literal(urllib.parse.unquote(value))}"
 
     def replace_partitions(self, rows: DataFrame, shares: int | None = None,
                            partitions: list[tuple] | None = None) -> None:

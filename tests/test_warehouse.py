@@ -50,7 +50,7 @@ def test_layout_even_and_sorted(spark, scratch, sf0001):
     t = table(spark, scratch, "wh_layout")
     t.create_if_absent()
     t.replace_rows(target(spark, sf0001), shares=4)
-    parts = spark.read.parquet(f"{scratch}/wh_layout").withColumn("_f", F.input_file_name())
+    parts = spark.read.parquet(t.data_folder()).withColumn("_f", F.input_file_name())
     sizes = [r["count"] for r in parts.groupBy("_f").count().collect()]
     assert len(sizes) == 4 and max(sizes) - min(sizes) <= 1
     for f in {r["_f"] for r in parts.select("_f").distinct().collect()}:
@@ -66,28 +66,52 @@ def test_conform_fills_missing_and_drops_unknown(spark):
     assert "extra" in conform(df, keep_extra=True).columns
 
 
-def test_slice_merge_rewrites_only_touched_slices(spark, scratch):
+def rows(spark, *values):
+    return conform(spark.createDataFrame(values, "make string, model string, year int, type string"))
+
+
+def models(table):
+    return sorted((r["make"], r["model"], r["year"]) for r in table.read().collect())
+
+
+def test_slice_merge_rewrites_only_touched_partitions(spark, scratch):
     t = sliced_table(spark, "wh_slices", os.path.join(scratch, "wh_slices"))
     t.create_if_absent()
 
-    def rows(*values):
-        return conform(spark.createDataFrame(values, "make string, model string, year int, type string"))
-
     def files():
-        return {os.path.relpath(os.path.join(d, f), t.location) for d, _, found in os.walk(t.location) for f in found
-                if f.endswith(".parquet")}
+        folder = t.data_folder().removeprefix("file:")
+        return {os.path.relpath(os.path.join(d, f), folder) for d, _, found in os.walk(folder) for f in found if f.endswith(".parquet")}
 
-    t.replace_rows(rows(("Acme", "A1", 2019, "Sport"), (" acme", "A2", 2019, "Sport"), ("Acme", "A1", 2020, "Sport"),
-                        ("Bolt", "B1", 2019, "Trial"), ("", "C1", 2019, "Trial")))
+    t.replace_rows(rows(spark, ("Acme", "A1", 2019, "Sport"), (" acme", "A2", 2019, "Sport"), ("Acme", "A1", 2020, "Sport"),
+                        *((f"Make {k}", "B1", 2019, "Trial") for k in range(20)), ("", "C1", 2019, "Trial")))
     before = files()
-    snapshot = rows(("ACME", "A3", 2019, "Sport"), ("ACME", "A3", 2019, "Sport"), ("Cora", "D1", 2021, "Trial"))
+    snapshot = rows(spark, ("ACME", "A3", 2019, "Sport"), ("ACME", "A3", 2019, "Sport"), ("Cora", "D1", 2021, "Trial"))
     for _ in range(2):  # merging again changes nothing
         replace_slices_in(t, snapshot)
-        got = sorted((r["make"], r["model"], r["year"]) for r in t.read().collect())
-        assert got == [("", "C1", 2019), ("ACME", "A3", 2019), ("ACME", "A3", 2019), ("Acme", "A1", 2020),
-                       ("Bolt", "B1", 2019), ("Cora", "D1", 2021)]
-    replaced = {f for f in before if f.startswith("year=2019/make_slice=make_acme/")}
-    assert replaced and before - files() == replaced
+        assert models(t) == sorted([("", "C1", 2019), ("ACME", "A3", 2019), ("ACME", "A3", 2019), ("Acme", "A1", 2020),
+                                    ("Cora", "D1", 2021), *((f"Make {k}", "B1", 2019) for k in range(20))])
+    assert len({os.path.dirname(f) for f in before - files()}) == 1  # Acme's share of 2019
+
+
+@pytest.mark.parametrize("partition_by", [(), ("year",), ("year", "type")])
+def test_failed_replacement_leaves_the_earlier_rows(spark, scratch, partition_by):
+    t = table(spark, scratch, f"wh_atomic_{len(partition_by)}", partition_by)
+    t.create_if_absent()
+    first = rows(spark, ("Acme", "A1", 2019, "Sport"), ("Acme", "A2", 2020, "Off road / 'x=1'"))
+    t.replace_rows(first)
+    held = t.read()
+    bad = rows(spark, *(("Bolt", f"B{k}", 2019, "Trial") for k in range(50))).unionByName(rows(spark, ("Bolt", None, 2022, "Trial")))
+    with pytest.raises(Exception, match="NOT NULL column model"):
+        t.replace_rows(bad, shares=8)
+    assert models(t) == [("Acme", "A1", 2019), ("Acme", "A2", 2020)]
+    assert t.definition().names == [*(c for c in TARGET_COLUMNS if c not in partition_by), *partition_by]
+    # rows may come from the table itself, and readers that began earlier can finish
+    t.replace_rows(t.read().where("year = 2020").unionByName(rows(spark, ("Cora", "D1", 2021, "Trial"))))
+    assert models(t) == [("Acme", "A2", 2020), ("Cora", "D1", 2021)]
+    if not partition_by:
+        assert held.count() == 2
+    t.replace_rows(first.limit(0))
+    assert models(t) == []
 
 
 def test_slice_merge_does_not_shuffle_rows_by_slice(spark, scratch, sf0001):
