@@ -18,15 +18,21 @@ from pyspark.sql import functions as F
 
 from specflow.functions.parse import is_present, parse_int_text, parse_quantity
 from specflow.schema import RAW_FIELDS, REQUIRED_FIELDS
+from specflow.sources.scratch import materialize
 
 
 class RangeCheckError(Exception):
-    """Raised after alerts are written when a range rule is broken."""
+    """Raised after alerts are written when a range rule is broken.
 
-    def __init__(self, failed: Sequence[dict]):
+    ``failed`` holds the broken rules, or the first of them if ``n_failed`` is larger.
+    """
+
+    def __init__(self, failed: Sequence[dict], n_failed: int | None = None):
         self.failed = list(failed)
+        self.n_failed = n_failed or len(self.failed)
         names = ", ".join(f"{r['rule']} ({r['n_rows']} rows)" for r in self.failed)
-        super().__init__(f"range check failed: {names}")
+        more = self.n_failed - len(self.failed)
+        super().__init__(f"range check failed: {names}" + f" and {more} more rules" * (more > 0))
 
 
 @dataclass(frozen=True)
@@ -196,7 +202,8 @@ def rule_table_report(staged: DataFrame, rules: DataFrame | Sequence[dict]) -> D
 
     Rows are first counted per column and value. Limits and values are then put in one order, in
     which a running count gives the rows below and above each limit, so the work grows with
-    the rules plus the distinct values. A rule with ``lo > hi`` is reported invalid and its counts
+    the rules plus the distinct values. The order is cut into ranges: tasks count within theirs and add what
+    the earlier ranges of the column hold. A rule with ``lo > hi`` is reported invalid and its counts
     are null; a null limit is no limit. Rules on a column that isn't there are an error.
     """
     if not isinstance(rules, DataFrame):
@@ -218,9 +225,14 @@ def rule_table_report(staged: DataFrame, rules: DataFrame | Sequence[dict]) -> D
         F.struct(F.coalesce("lo", F.lit(float("-inf"))).alias("v"), F.lit(0).alias("at")),
         F.struct(F.coalesce("hi", F.lit(float("inf"))).alias("v"), F.lit(2).alias("at")))).alias("p")).select(*rule, "p.*")
     points = limits.withColumn("n", F.lit(0).cast("long")).unionByName(values.withColumn("at", F.lit(1)), allowMissingColumns=True)
+    points = materialize(points.repartitionByRange("column_name", "v", "at").withColumn("range", F.spark_partition_id()), "ranges")
     column = Window.partitionBy("column_name")
-    counted = points.select(*rule, "at", F.sum("n").over(column.orderBy("v", "at").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-                            F.sum("n").over(column).alias("all")).where("at <> 1")
+    ranges = points.groupBy("column_name", "range").agg(F.sum("n").alias("n")).select(
+        "column_name", "range", F.coalesce(F.sum("n").over(column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.sum("n").over(column).alias("all"))
+    within = Window.partitionBy("column_name", "range").orderBy("v", "at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (points.withColumn("upto", F.sum("n").over(within)).where("at <> 1").join(ranges, ["column_name", "range"])
+               .select(*rule, "at", (F.col("before") + F.col("upto")).alias("upto"), "all"))
     valid = F.coalesce(F.col("lo") <= F.col("hi"), F.lit(True))
     return (counted.groupBy(*rule).agg(F.max(F.when(F.col("at") == 0, F.col("upto"))).alias("b"),
                                        F.max(F.when(F.col("at") == 2, F.col("all") - F.col("upto"))).alias("a"))
@@ -244,22 +256,22 @@ def rule_alerts(report: DataFrame, pipeline: str, run_id: str, task: str = "rule
 
 
 def enforce_rule_table(report: DataFrame, alerts_uri: str | None, pipeline: str, run_id: str,
-                       task: str = "rule_table_gate") -> list[dict]:
-    """Write alerts for every failed rule, then raise if any valid rule failed.
+                       task: str = "rule_table_gate", examples: int = 20) -> DataFrame:
+    """Write alerts for every failed rule, then raise if any valid rule failed; else return the report.
 
-    An invalid rule (lower limit above upper) is alerted but cannot fail the data.
-    The report has one row per rule, so bringing it to the driver is bounded.
+    An invalid rule (lower limit above upper) is alerted but cannot fail the data. There may be any number
+    of rules: alerts are written by the executors, and the error names the first ``examples`` broken ones.
     """
-    rows = [r.asDict() for r in report.collect()]
-    failed = [r for r in rows if not r["passed"]]
-    if failed and alerts_uri is not None:
-        known = report.sparkSession.createDataFrame(rows, report.schema)
-        rule_alerts(known, pipeline, run_id, task).coalesce(1).write.mode("overwrite").json(alerts_uri)
-    broken = [dict(r, rule=f"rule {r['rule_id']}", n_rows=(r["n_below"] or 0) + (r["n_above"] or 0))
-              for r in failed if r["valid"]]
-    if broken:
-        raise RangeCheckError(broken)
-    return rows
+    report = materialize(report, "rule-report")
+    failed = report.where(~F.col("passed"))
+    if alerts_uri is not None and not failed.isEmpty():
+        rule_alerts(failed, pipeline, run_id, task).write.mode("overwrite").json(alerts_uri)
+    broken = failed.where("valid")
+    first = [dict(r.asDict(), rule=f"rule {r['rule_id']}", n_rows=r["n_below"] + r["n_above"])
+             for r in broken.orderBy("rule_id").limit(examples).collect()]
+    if first:
+        raise RangeCheckError(first, broken.count())
+    return report
 
 
 def malformed_value_report(raw: DataFrame, k: int = 5) -> DataFrame:

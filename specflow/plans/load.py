@@ -17,7 +17,7 @@ from specflow.functions.keys import make_key
 from specflow.operators.merge import loadable, replace_slices, upsert_by_model_year
 from specflow.operators.normalize import normalize_records
 from specflow.operators.quality import TOTAL_WEIGHT_RULE, RangeRule, not_null_violations, quarantine
-from specflow.plans.stage import check_stage, read_stage, transform_stage
+from specflow.plans.stage import check_stage, read_stage, stage_and_count
 from specflow.schema import REQUIRED_FIELDS, TARGET_COLUMNS
 from specflow.sources.scratch import materialize
 from specflow.sources.warehouse import CatalogTable
@@ -71,16 +71,18 @@ def gated_load(spark: SparkSession, raw: DataFrame, table, stage_uri: str, alert
                reject_uri: str | None = None, stage_format: str = "json") -> LoadResult:
     """Normalize, stage, check, and replace the table's rows only if the check passes.
 
+    Offending rows are counted while the stage is written, so a passed check reads nothing.
     The table is created first if absent. A failed check writes alert rows to
     ``alerts_uri`` and then raises ``RangeCheckError``; the table's rows are untouched.
     On success, rows lacking a required field are reported (to ``reject_uri``) and left
     out, and the rest replace the table's rows.
     """
-    transform_stage(raw, stage_uri, fmt=stage_format)
+    counts = stage_and_count(raw, stage_uri, rule, fmt=stage_format)
     staged = read_stage(spark, stage_uri, fmt=stage_format)
     table.create_if_absent()
-    check_stage(staged, rule, alerts_uri=alerts_uri, pipeline=pipeline, run_id=run_id,
-                task="check_stage", raise_on_failure=True)
+    if not counts.passed:  # only now are the offending values looked up
+        check_stage(staged, rule, alerts_uri=alerts_uri, pipeline=pipeline, run_id=run_id,
+                    task="check_stage", raise_on_failure=True)
     return load_target(staged, table, reject_uri=reject_uri, shares=shares)
 
 

@@ -7,7 +7,9 @@ in every row still exists. ``check_stage`` gates the staged rows on a range rule
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.operators.normalize import normalize_records
@@ -31,6 +33,32 @@ def normalized(raw: DataFrame, on_error: str = "null") -> DataFrame:
 STAGE_FORMATS = ("json", "parquet")
 
 
+@dataclass(frozen=True)
+class StageCounts:
+    """Rows that a stage holds, and how many of them break each limit of a rule."""
+
+    n_rows: int
+    n_below_min: int
+    n_above_max: int
+
+    @property
+    def passed(self) -> bool:
+        return not (self.n_below_min or self.n_above_max)
+
+
+def stage_and_count(raw: DataFrame, stage_uri: str, rule: RangeRule = TOTAL_WEIGHT_RULE, on_error: str = "null",
+                    fmt: str = "json") -> StageCounts:
+    """Stage normalized records as ``transform_stage`` does, and check them against ``rule`` on the way.
+
+    The tasks that write the rows count them, so the verdict costs no further scan.
+    """
+    seen = Observation()
+    rows = normalized(raw, on_error).observe(seen, F.count("*").alias("n_rows"), F.count_if(rule.below()).alias("n_below_min"),
+                                             F.count_if(rule.above()).alias("n_above_max"))
+    _write_stage(rows, stage_uri, fmt)
+    return StageCounts(**seen.get)
+
+
 def transform_stage(raw: DataFrame, stage_uri: str, on_error: str = "null", fmt: str = "json") -> str:
     """Write normalized records at ``stage_uri``, replacing earlier output.
 
@@ -38,9 +66,12 @@ def transform_stage(raw: DataFrame, stage_uri: str, on_error: str = "null", fmt:
     a columnar stage, which later steps read with column pruning and filter pushdown —
     the better choice when the stage is large and read more than once.
     """
+    return _write_stage(normalized(raw, on_error), stage_uri, fmt)
+
+
+def _write_stage(rows: DataFrame, stage_uri: str, fmt: str) -> str:
     if fmt not in STAGE_FORMATS:
         raise ValueError(f"fmt must be one of {STAGE_FORMATS}, got {fmt!r}")
-    rows = normalized(raw, on_error)
     if fmt == "parquet":
         rows.write.mode("overwrite").parquet(stage_uri)
         return stage_uri

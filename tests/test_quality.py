@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 import pytest
 
@@ -127,8 +128,14 @@ def test_rule_table_enforce_alerts_every_failed_rule(spark, scratch):
     assert sorted(a["rule_id"] for a in written) == [1, 2]
     # an invalid rule alone is alerted but does not fail the data
     only_invalid = quality.rule_table_report(df, rules[1:])
-    rows = enforce_rule_table(only_invalid, os.path.join(scratch, "b"), "specflow", "run-2")
-    assert rows[0]["valid"] is False
+    report = enforce_rule_table(only_invalid, os.path.join(scratch, "b"), "specflow", "run-2")
+    assert report.first()["valid"] is False
+    # of many broken rules the error names a few
+    many = quality.rule_table_report(df, [dict(rules[0], rule_id=i) for i in range(50)])
+    with pytest.raises(RangeCheckError, match="rule 0 .* and 30 more rules") as error:
+        enforce_rule_table(many, os.path.join(scratch, "c"), "specflow", "run-3")
+    assert error.value.n_failed == 50 and len(error.value.failed) == 20
+    assert spark.read.json(os.path.join(scratch, "c")).count() == 50
 
 
 def test_rule_table_takes_open_limits_no_rules_and_many_rules(spark):
@@ -143,6 +150,20 @@ def test_rule_table_takes_open_limits_no_rules_and_many_rules(spark):
     assert many.count() == 20_000
 
 
+def test_rule_table_counts_equal_plain_python(spark):
+    """Values spread over many ranges, with ties at the limits."""
+    drawn = random.Random(3)
+    cells = [(drawn.choice([None, float(drawn.randrange(300)), drawn.uniform(0, 300)]), drawn.randrange(1990, 2030)) for _ in range(3000)]
+    df = spark.createDataFrame(cells, "total_weight_kg double, year int").repartition(5)
+    rules = [(k, drawn.choice(["total_weight_kg", "year"]), *sorted(drawn.choice([drawn.randrange(-5, 305), drawn.randrange(1985, 2035)]) for _ in range(2)))
+             for k in range(200)]
+    report = quality.rule_table_report(df, spark.createDataFrame([(k, c, float(a), float(b)) for k, c, a, b in rules],
+                                                                 "rule_id long, column_name string, lo double, hi double"))
+    values = {"total_weight_kg": [w for w, _ in cells if w is not None], "year": [y for _, y in cells]}
+    assert sorted((r["rule_id"], r["n_below"], r["n_above"]) for r in report.collect()) == [
+        (k, sum(v < a for v in values[c]), sum(v > b for v in values[c])) for k, c, a, b in rules]
+
+
 def test_alerts_name_the_exact_weights(spark):
     report = quality.range_report(weights_df(spark, [44.96, 1200.0, 1300.5]))
     bodies = [r["body"] for r in quality.alert_records(report, "p", "r", "t").collect()]

@@ -135,6 +135,17 @@ def test_gated_load_failure_raises_after_alerts_and_keeps_rows(spark, scratch, s
     assert sorted(map(tuple, t.read().collect()), key=str) == before
 
 
+def test_passed_gate_reads_the_stage_only_to_load_it(spark, scratch, monkeypatch):
+    from specflow.plans import load, stage
+    raw = spark.createDataFrame([("Acme", f"A{k}", "2019", "Sport", f"{45 + k}.0 kg") for k in range(9)] + [("Acme", None, "x", None, None)],
+                                "make string, model string, year string, type string, total_weight string")
+    assert stage.stage_and_count(raw, f"{scratch}/counted") == stage.StageCounts(10, 0, 0)
+    assert stage.stage_and_count(raw, f"{scratch}/counted", stage.RangeRule("total_weight_kg", 46, 50), fmt="parquet") == stage.StageCounts(10, 1, 3)
+    assert stage.stage_and_count(raw.limit(0), f"{scratch}/counted") == stage.StageCounts(0, 0, 0)
+    monkeypatch.setattr(load, "check_stage", None)
+    assert load.gated_load(spark, raw, table(spark, scratch, "wh_counted"), f"{scratch}/stage", f"{scratch}/alerts").loaded_rows == 9
+
+
 def test_gated_load_success_loads_clean_rows(spark, scratch, sf0001):
     from specflow.jobs.common import records
     from specflow.plans.load import gated_load
