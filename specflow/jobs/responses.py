@@ -295,3 +295,24 @@ SELECT response_id, pos::INTEGER AS pos, """ + _record_fields_sql("elem") + """
 """
 
 SNAPSHOT_OR_EXTRACT_SQL = EXTRACT_SNAPSHOT_SQL
+
+
+def propose_table_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A typed column for every key in the API's answers, with the keys on which answers disagree."""
+    return ops.propose_table_schema(response_log(spark, base_dir))
+
+
+PROPOSE_TABLE_SCHEMA_SQL = "WITH" + DISTINCT_LOG_SQL + "," + USABLE_ELEMENTS_SQL + """,
+objects AS (SELECT elem FROM e WHERE json_type(elem) = 'OBJECT'),
+keys AS (SELECT elem, unnest(list_distinct(json_keys(elem))) AS key_name FROM objects),
+vals AS (SELECT key_name, json_extract(elem, '$."' || key_name || '"') AS v FROM keys),
+kinds AS (SELECT key_name, CASE json_type(v) WHEN 'NULL' THEN NULL WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'decimal'
+    WHEN 'VARCHAR' THEN 'text' WHEN 'OBJECT' THEN 'nested' WHEN 'ARRAY' THEN 'nested' ELSE 'integer' END AS kind,
+  CASE WHEN json_type(v) NOT IN ('NULL', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN strlen(v->>'$') END AS bytes FROM vals),
+per_key AS (SELECT key_name, COALESCE(list_sort(list(DISTINCT kind) FILTER (WHERE kind IS NOT NULL)), []) AS kinds, COUNT(kind) AS n, MAX(bytes) AS bytes
+            FROM kinds GROUP BY key_name),
+typed AS (SELECT *, CASE WHEN kinds = ['integer'] THEN 'BIGINT' WHEN kinds IN (['decimal'], ['decimal', 'integer']) THEN 'DOUBLE'
+                         WHEN kinds = ['boolean'] THEN 'BOOLEAN' ELSE 'STRING' END AS column_type FROM per_key)
+SELECT key_name, kinds, column_type, n < (SELECT COUNT(*) FROM objects) AS nullable, CASE WHEN column_type = 'STRING' THEN bytes END AS max_bytes
+FROM typed
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from specflow.functions.json_body import array_length, body_kind, body_records, is_usable, object_elements
+from specflow.functions.json_body import NUMBER_MARK, array_length, body_kind, body_records, is_usable, mark_numbers, object_elements
 from specflow.functions.keys import make_key
 from specflow.schema import RAW_FIELDS
 from specflow.sources.scratch import materialize
@@ -163,6 +163,47 @@ def flatten_responses(log: DataFrame) -> DataFrame:
     return flat.select("response_id", "run_id", "pos", "request_make", "request_year", *RAW_FIELDS)
 
 
+def _last_values(element: str) -> Column:
+    """Keys and values of an object; of a key that it repeats, the last value."""
+    values = F.from_json(element, "map<string,variant>")
+    keys = F.map_keys(values)
+    return F.filter(F.map_entries(values), lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+
+
+def propose_table_schema(log: DataFrame) -> DataFrame:
+    """A column for every key that a record of a usable answer holds, typed by all of its values.
+
+    Returns ``key_name``; ``kinds`` of non-null values (boolean, decimal, integer, nested, text), of which more than
+    one means that answers disagree; ``column_type`` (BIGINT, DOUBLE, BOOLEAN or STRING); ``nullable``, whether a
+    record lacks the key or has null; and ``max_bytes``, the longest text or number of a STRING column in UTF-8.
+
+    Numbers are judged as written: ``2019.0`` is a decimal, and so is an integer beyond 64 bits. One row per key
+    leaves each task, however many records it reads. Copies of a response change nothing.
+    """
+    bodies = log.where(is_usable("status", "body", null_ok=False)).select(mark_numbers("body").alias("body"))
+    records = bodies.select(F.explode(object_elements("body")).alias("element")).where("element IS NOT NULL")
+    # a record also counts once under no key
+    cells = records.select(F.explode(F.concat(F.array(F.struct(F.lit(None).cast("string").alias("key"), F.parse_json(F.lit("0")).alias("value"))),
+                                              _last_values("element"))).alias("e")).select("e.*")
+    shape, text = F.schema_of_variant("value"), F.try_variant_get("value", "$", "string")
+    number = F.when(text.startswith(NUMBER_MARK), F.substr(text, F.lit(2)))
+    kind = (F.when(shape == "VOID", None).when(shape == "BOOLEAN", "boolean").when(shape != "STRING", "nested")
+            .when(number.isNull(), "text").when(F.contains(number, F.lit(".")) | number.try_cast("bigint").isNull() | F.lower(number).contains("e"), "decimal")
+            .otherwise("integer"))
+    cells = cells.select(F.col("key").alias("key_name"), kind.alias("kind"), F.when(shape == "STRING", F.octet_length(F.coalesce(number, text))).alias("bytes"))
+    kinds = ("boolean", "decimal", "integer", "nested", "text")
+    counted = materialize(cells.groupBy("key_name").agg(
+        F.count("kind").alias("n"), F.max("bytes").cast("long").alias("bytes"),
+        F.array_compact(F.array(*[F.max(F.when(F.col("kind") == k, k)) for k in kinds])).alias("kinds")), "keys")
+    total = counted.where("key_name IS NULL").first()
+    held = F.concat_ws(" ", "kinds")
+    column_type = (F.when(held == "integer", "BIGINT").when(held.isin("decimal", "decimal integer"), "DOUBLE")
+                   .when(held == "boolean", "BOOLEAN").otherwise("STRING"))
+    return counted.where("key_name IS NOT NULL").select(
+        "key_name", "kinds", column_type.alias("column_type"), (F.col("n") < (total["n"] if total else 0)).alias("nullable"),
+        F.when(column_type == "STRING", F.col("bytes")).alias("max_bytes"))
+
+
 def body_key_inventory(log: DataFrame) -> DataFrame:
     """Every key found in records of usable bodies, with presence, non-null and numeric counts.
 
@@ -170,13 +211,8 @@ def body_key_inventory(log: DataFrame) -> DataFrame:
     so no body is shuffled. A key that one object repeats counts once, with its last value.
     """
     arrays = log.where(is_usable("status", "body", null_ok=False)).withColumn("row", F.monotonically_increasing_id())
-    elements = arrays.select("response_id", "row", F.explode(object_elements("body")).alias("element"))
-    values = F.from_json("element", "map<string,variant>")
-    objects = elements.where("element IS NOT NULL").select("response_id", "row", values.alias("obj"))
-    keys = F.map_keys("obj")
-    last = F.filter(F.map_entries("obj"),
-                    lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-    entries = objects.select("response_id", "row", F.explode(last).alias("e")).select(
+    elements = arrays.select("response_id", "row", F.explode(object_elements("body")).alias("element")).where("element IS NOT NULL")
+    entries = elements.select("response_id", "row", F.explode(_last_values("element")).alias("e")).select(
         "response_id", "row", F.col("e.key").alias("key_name"), F.col("e.value").alias("value"))
     kind = F.schema_of_variant("value")
     numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")

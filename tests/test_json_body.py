@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from specflow.functions.json_body import body_records
-from specflow.operators.responses import body_key_inventory, flatten_responses
+from specflow.operators.responses import body_key_inventory, flatten_responses, propose_table_schema
 from specflow.schema import RAW_FIELDS, RAW_RECORD_SCHEMA, RESPONSE_LOG_SCHEMA
 
 FIELDS = ("make", "model", "year")
@@ -92,6 +92,20 @@ def test_flattened_and_counted_alike(spark):
     assert {r["key_name"]: r["n_numeric"] for r in body_key_inventory(log).collect()} == {"make": 0, "year": 1}
 
 
+def test_proposed_columns(spark):
+    log = log_of(spark, '[{"i": 1, "d": 2019.50, "m": 1, "b": true, "t": "\u00e9\\n", "big": 9223372036854775808, "n": null, "mix": 1.250}]',
+                 '[{"i": -9223372036854775808, "d": 1, "m": "ab", "b": false, "t": "x", "big": 1, "o": {"a": 1.0}, "mix": true}, 5, "{\\"z\\": 1}", null]',
+                 '[{"i": 1, "i": 2, "d": 1e3, "m": [1], "b": true, "t": "", "big": 2, "n": null, "mix": 12}]', "null", '{"error": "x"}')
+    log = log.union(log.limit(2))
+    got = {r["key_name"]: tuple(r)[1:] for r in propose_table_schema(log).collect()}
+    assert got == {
+        "i": (["integer"], "BIGINT", False, None), "d": (["decimal", "integer"], "DOUBLE", False, None),
+        "m": (["integer", "nested", "text"], "STRING", False, 2), "b": (["boolean"], "BOOLEAN", False, None), "t": (["text"], "STRING", False, 3),
+        "big": (["decimal", "integer"], "DOUBLE", False, None), "n": ([], "STRING", True, None), "o": (["nested"], "STRING", True, None),
+        "mix": (["boolean", "decimal", "integer"], "STRING", False, 5)}
+    assert propose_table_schema(log.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("size", [300_000])
 def test_long_bodies(spark, size):
     body = '[{"model": "' + "x1 \\\\" * size + '", "year": 2019.50}, {"make": ' + "9" * size + ".0}]"
