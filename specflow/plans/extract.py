@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specflow.functions.json_body import is_json_array, is_usable
+from specflow.functions.keys import make_key
 from specflow.operators.pages import answer_pages, answer_records, incomplete_answers, latest_answers, unanswered_requests
 from specflow.operators.responses import flatten_records, resume_extract
-from specflow.schema import PAGED_SNAPSHOT_SCHEMA, RAW_FIELDS, SNAPSHOT_SCHEMA
+from specflow.schema import EXTENDED_SNAPSHOT_SCHEMA, PAGED_SNAPSHOT_SCHEMA, RAW_FIELDS, SNAPSHOT_SCHEMA
 from specflow.sources.jsonio import read_jsonl, snapshot_committed, write_snapshot
 from specflow.sources.rest import Fetch, rest_scan, store_responses
+from specflow.sources.scratch import materialize
 
 
 class ExtractError(Exception):
@@ -125,3 +127,44 @@ def fetch_in_rounds(spark: SparkSession, grid: DataFrame, fetch: Fetch, response
                              is_usable("status", "body", null_ok=True).alias("succeeded")), "round")
     return every.groupBy(*grid.columns).agg(F.max("round").cast("int").alias("rounds"), last.alias("a")).select(
         *grid.columns, "rounds", "a.succeeded", "a.status", "a.body", "a.error")
+
+
+def extend_snapshot(spark: SparkSession, grid: DataFrame, ask: Callable[[DataFrame], DataFrame], snapshot_uri: str,
+                    earlier_uri: str | None = None) -> DataFrame:
+    """Commit a snapshot for ``grid`` (``make``, ``year``) that keeps the usable answers of an earlier one.
+
+    Only requests without a kept answer go to ``ask``, which returns them with ``response_id``, ``status`` and ``body``,
+    such as ``replay_fetch`` or ``rest_scan``. Answers that the grid no longer asks for are left out. A usable answer
+    without records is kept too, so it isn't asked for again. The snapshot is a new folder, so the earlier one stays.
+
+    Under ``snapshot_uri``, ``requests`` holds a row for every grid row: the ``response_id`` of its answer, whether that is
+    ``usable``, and whether it was ``reused``. ``unanswered`` lists those still without a usable answer, with the
+    last status. ``records`` is written last; its completion marker commits the snapshot. Returns the records with their
+    request, ``response_id``, ``pos`` and ``reused``.
+    """
+    root = snapshot_uri.rstrip("/")
+    request = ["make_key", "request_year"]
+    keyed = grid.select("make", "year", make_key("make").alias("make_key"), F.col("year").alias("request_year"))
+    if earlier_uri is None:
+        kept = keyed.limit(0).select(*request, F.lit(None).cast("long").alias("response_id"))
+    else:
+        if not snapshot_committed(spark, f"{earlier_uri.rstrip('/')}/records"):
+            raise FileNotFoundError(f"no committed snapshot under {earlier_uri}")
+        kept = (spark.read.parquet(f"{earlier_uri.rstrip('/')}/requests").where("usable")
+                .join(keyed.select(*request), request, "left_semi").select(*request, "response_id"))
+    kept = materialize(kept, "kept-answers")
+
+    lacking = keyed.join(kept, request, "left_anti").select("make", "year")
+    answers = store_responses(ask(lacking), f"{root}/responses").select(
+        make_key("make").alias("make_key"), F.col("year").alias("request_year"), "response_id", "status", "body",
+        is_usable("status", "body", null_ok=True).alias("usable"))
+    (kept.select("*", F.lit(True).alias("usable"), F.lit(True).alias("reused"))
+     .unionByName(answers.select(*request, "response_id", "usable", F.lit(False).alias("reused"))).write.mode("overwrite").parquet(f"{root}/requests"))
+    answers.where("NOT usable").select(*request, "status").write.mode("overwrite").parquet(f"{root}/unanswered")
+
+    records = flatten_records(answers.where(F.col("usable") & is_json_array("body")), keep=(*request, "response_id")).withColumn("reused", F.lit(False))
+    if earlier_uri is not None:
+        earlier = read_jsonl(spark, f"{earlier_uri.rstrip('/')}/records", EXTENDED_SNAPSHOT_SCHEMA)
+        records = records.unionByName(earlier.join(kept.select(*request), request, "left_semi").withColumn("reused", F.lit(True)))
+    write_snapshot(records, f"{root}/records")
+    return read_jsonl(spark, f"{root}/records", EXTENDED_SNAPSHOT_SCHEMA)

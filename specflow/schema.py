@@ -48,6 +48,13 @@ PAGED_SNAPSHOT_SCHEMA = T.StructType([
     *RAW_RECORD_SCHEMA.fields])
 
 
+# Records of a snapshot that can be extended, with their request and whether an earlier run had fetched them.
+EXTENDED_SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("make_key", T.StringType(), True), T.StructField("request_year", T.IntegerType(), True),
+    T.StructField("response_id", T.LongType(), True), T.StructField("pos", T.IntegerType(), True),
+    T.StructField("reused", T.BooleanType(), True), *RAW_RECORD_SCHEMA.fields])
+
+
 def _target_field(name: str, nullable_everywhere: bool) -> T.StructField:
     if name == "year":
         dtype: T.DataType = T.IntegerType()

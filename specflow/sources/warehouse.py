@@ -183,14 +183,17 @@ class CatalogTable:
         writer = self._prepare(rows, shares).write
         (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(folder)
         if self.partition_by:  # the catalog keeps a folder for each partition
-            specs = [r["partition"].split("/") for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-            if specs:
+            if specs := self._partitions():
                 self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS " + ", ".join(
                     f"PARTITION ({', '.join(map(self._partition_value, spec))})" for spec in specs))
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{folder}'")
         if self.partition_by:
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
+    def _partitions(self) -> list[list[str]]:
+        """The catalog's partitions, each as ``column=value`` for every partition column."""
+        return [r["partition"].split("/") for r in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
     def _partition_value(self, shown: str) -> str:
         """``column=value`` as the catalog shows it, as SQL."""
         column, value = shown.split("=", 1)
@@ -216,10 +219,11 @@ class CatalogTable:
         finally:
             self.spark.conf.set(key, previous)
         if partitions:
-            written = {tuple(r) for r in staged.select(*self.partition_by).distinct().collect()}
-            for values in partitions:
-                if tuple(values) not in written:
-                    self._empty_partition(tuple(values))
+            written = {tuple(r) for r in staged.withColumns(self.derived).select(*self.partition_by).distinct().collect()}
+            stored = {tuple(urllib.parse.unquote(part.split("=", 1)[1]) for part in spec) for spec in self._partitions()}
+            for values in map(tuple, partitions):
+                if values not in written and tuple(map(str, values)) in stored:
+                    self._empty_partition(values)
 
     def _empty_partition(self, values: tuple) -> None:
         data_cols = [f for f in self.contract.fields if f.name not in self.partition_by]
