@@ -72,18 +72,22 @@ def even_sorted_layout(df: DataFrame, shares: int | None = None, sort_by: Sequen
                        by: Sequence[str] = ()) -> DataFrame:
     """Spread rows evenly and order each share by ``sort_by``.
 
-    With ``shares`` the rows are dealt round-robin into exactly that many partitions;
-    without it Spark's ``rebalance`` lets adaptive execution choose the number from the
-    data size (about ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` per share) and
-    split any oversized share. ``by`` (a table's partition columns) keeps each value's
-    rows together so every task writes few files, while a hot value is still split.
-    All of these are deterministic under task retries, so a lost executor cannot move
-    rows between shares.
+    Shares are cut where equally many rows lie between the cuts, so each holds a narrow range of
+    ``sort_by`` and readers that filter on it skip the other files. A hot value, such as a
+    year with a third of the rows, is spread over several shares by a hash of the row. Adaptive execution
+    merges small shares up to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+
+    With ``shares`` the rows are dealt round-robin into exactly that many partitions, whose sizes differ by a
+    row at most. ``by`` (a table's partition columns) keeps each value's rows together so every task writes
+    few files, while a hot value is still split. All of these are deterministic under task retries, so
+    a lost executor cannot move rows between shares.
     """
     if shares:
         spread = df.repartition(shares, *by) if by else df.repartition(shares)
-    else:
+    elif by or not sort_by:
         spread = df.hint("rebalance", *by)
+    else:
+        spread = df.repartitionByRange(*sort_by, F.xxhash64(*df.columns))
     return spread.sortWithinPartitions(*sort_by)
 
 

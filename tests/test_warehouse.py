@@ -58,6 +58,25 @@ def test_layout_even_and_sorted(spark, scratch, sf0001):
         assert years == sorted(years)
 
 
+def test_files_hold_narrow_year_ranges_and_a_hot_year_is_split(spark, scratch):
+    t = table(spark, scratch, "wh_narrow")
+    t.create_if_absent()
+    years = [2015 + k % 8 for k in range(4000)] + [2019] * 4000
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        t.replace_rows(conform(spark.createDataFrame([("Acme", f"A{k}", y, "Sport") for k, y in enumerate(years)],
+                                                     "make string, model string, year int, type string").repartition(4)))
+    finally:
+        spark.conf.unset(setting)
+    files = (t.read().groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.min("year").alias("first"), F.max("year").alias("last"))
+             .orderBy("first", "last").collect())
+    assert len(files) == 8 and max(f["n"] for f in files) < 1.5 * len(years) / 8
+    assert all(a["last"] <= b["first"] for a, b in zip(files, files[1:]))
+    assert sum(f["first"] <= 2019 <= f["last"] for f in files) >= 4 and sum(f["first"] <= 2016 <= f["last"] for f in files) <= 2
+    assert t.read().count() == len(years)
+
+
 def test_conform_fills_missing_and_drops_unknown(spark):
     df = spark.createDataFrame([("A", "M", "2020", "T", "x")], "make string, model string, year string, type string, extra string")
     out = conform(df)
