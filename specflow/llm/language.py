@@ -1,9 +1,10 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Every language gets a model of letters given the up to three before them in the same word, counted
+Every language gets a model of letters given the up to two before them in the same word, counted
 over all its training texts. A text gets the language whose model needs the fewest nats per letter.
-Counts are kept under n-gram keys modulo a prime, in sorted arrays: a model has at most ``SLOTS``
-entries per table, whatever the corpus holds, so that it can be sent to every task.
+Counts are kept under the full n-gram, 21 bits for each letter, so no two n-grams of any script share a
+number. The models grow with the corpus: Spark writes them to the shared folder, and every Python
+process that scores texts reads them from there into sorted arrays. The driver never holds them.
 
 Texts left out of the counts calibrate the result: how often the choice is right at a given lead
 over the second language, and how many nats per letter a text of a language needs at most.
@@ -13,18 +14,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specflow.llm.quality import isotonic
 from specflow.llm.words import row_blocks, text_bytes
-from specflow.sources.scratch import materialize
+from specflow.sources.scratch import fresh_dir, materialize
 
-ORDER, SYMBOL_BITS, SLOTS = 4, 15, 1_048_573
+ORDER, SYMBOL_BITS = 3, 21
+#: Languages with fewer texts are counted whole; none of their texts calibrates.
+FEW_TEXTS = 200
 HELD_COUNTS = 3_000_000
 UNDETERMINED = "und"
 LEADS = 64
@@ -32,25 +37,24 @@ LEADS = 64
 
 @dataclass
 class Table:
-    """Numbers by n-gram slot in sorted arrays."""
+    """Numbers by n-gram in sorted arrays."""
 
-    slots: np.ndarray
+    keys: np.ndarray
     values: np.ndarray
 
-    def at(self, slots: np.ndarray) -> np.ndarray:
-        if not len(self.slots):
-            return np.zeros((len(slots), self.values.shape[1]))
-        place = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
-        return np.where((self.slots[place] == slots)[:, None], self.values[place], 0.0)
+    def at(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros((len(keys), self.values.shape[1]))
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[place] == keys)[:, None], self.values[place], 0.0)
 
 
 @dataclass
 class LanguageModels:
-    """Per language and order: n-gram counts, and totals and continuations of contexts."""
+    """Where the counts of all languages are stored, and what is small: discounts and calibration."""
 
+    folder: str
     languages: list[str]
-    grams: dict[tuple[str, int], Table]
-    contexts: dict[tuple[str, int], Table]
     discounts: dict[tuple[str, int], float]
     symbols: int
     confidence: np.ndarray | None = None
@@ -58,51 +62,69 @@ class LanguageModels:
 
     def nats(self, keys: np.ndarray) -> np.ndarray:
         """Cost of the last letter of each n-gram, a column per language."""
+        tables = _stored_tables(self.folder)
+        none = Table(np.empty(0, np.int64), np.empty((0, 2)))
         out = np.empty((len(keys), len(self.languages)), np.float32)
         for column, language in enumerate(self.languages):
             p = np.full(len(keys), 1.0 / self.symbols)
             for order in range(1, ORDER + 1):
                 own = keys & np.int64((1 << SYMBOL_BITS * order) - 1)
-                count = self.grams[language, order].at(own % SLOTS)[:, 0]
-                total, followers = self.contexts[language, order].at((own >> SYMBOL_BITS) % SLOTS).T
-                discount = self.discounts[language, order]
+                count = tables.get((language, order, False), none).at(own)[:, 0]
+                total, followers = tables.get((language, order, True), none).at(own >> SYMBOL_BITS).T
+                discount = self.discounts.get((language, order), 0.5)
                 seen = total > 0
                 p = np.where(seen, (np.maximum(count - discount, 0) + discount * followers * p) / np.maximum(total, 1), p)
             out[:, column] = -np.log(np.maximum(p, 1e-12))
         return out
 
 
+@lru_cache(2)
+def _stored_tables(folder: str) -> dict[tuple[str, int, bool], Table]:
+    """By language and order: n-gram counts, and (True) totals and continuations of contexts."""
+    files, path = pyarrow.fs.FileSystem.from_uri(folder if ":" in folder else f"file://{folder}")
+    rows = pyarrow.dataset.dataset(path, filesystem=files, format="parquet").to_table()
+    languages = rows["lang"].combine_chunks().dictionary_encode()
+    code = languages.indices.to_numpy().astype(np.int64) * 2 * ORDER + rows["order"].to_numpy() * 2 - 2 + rows["context"].to_numpy()
+    keys, values = rows["key"].to_numpy(), np.stack([rows["n"].to_numpy(), rows["followers"].to_numpy()], 1).astype(np.float64)
+    by_table = np.lexsort((keys, code))
+    code, keys, values = code[by_table], keys[by_table], values[by_table]
+    found, first = np.unique(code, return_index=True)
+    names = languages.dictionary.to_pylist()
+    return {(names[c // (2 * ORDER)], int(c % (2 * ORDER)) // 2 + 1, bool(c % 2)): Table(keys[at:to], values[at:to])
+            for c, at, to in zip(found, first, [*first[1:], len(code)])}
+
+
 def fit_languages(texts: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModels:
     """Count all texts with a language, but for one in sixteen (by a hash of the text) that calibrates.
 
-    The driver receives the finished tables: per language at most 7 x ``SLOTS`` numbers.
+    Languages with fewer than ``FEW_TEXTS`` texts are counted whole. Copies of a text each count.
     """
     known = texts.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
-    calibrating = F.pmod(F.xxhash64("text"), F.lit(16)) == 0
-    counts = materialize(known.where(~calibrating).mapInArrow(_gram_counts, "lang string, gram long, n long")
-                         .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
+    common = [r["lang"] for r in known.groupBy("lang").count().where(F.col("count") >= FEW_TEXTS).collect()]
+    calibrating = (F.pmod(F.xxhash64("text"), F.lit(16)) == 0) & F.col("lang").isin(common)
+    level = materialize(known.where(~calibrating).mapInArrow(_gram_counts, "lang string, gram long, n long")
+                        .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
 
-    grams, contexts, discounts = {}, {}, {}
-    level = counts
+    tables, discounts = [], {}
     for order in range(ORDER, 0, -1):
         if order < ORDER:  # how many different letters precede; at the start of a word nothing does, so occurrences count
             lower = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
-            initial = F.shiftright("gram", SYMBOL_BITS * (order - 1)).bitwiseAND((1 << SYMBOL_BITS) - 1) == 0
-            level = (level.select("lang", lower.alias("gram"), F.when(initial, F.col("n")).otherwise(F.lit(1)).alias("n"))
-                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        by_slot = level.groupBy("lang", F.pmod("gram", F.lit(SLOTS)).alias("slot")).agg(F.sum("n").alias("n"), F.lit(0).alias("followers"))
-        by_context = (level.groupBy("lang", F.pmod(F.shiftright("gram", SYMBOL_BITS), F.lit(SLOTS)).alias("slot"))
-                      .agg(F.sum("n").alias("n"), F.count("*").alias("followers")))
-        once = level.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
-        for row in once:
+            initial = (F.shiftright("gram", SYMBOL_BITS * (order - 1)).bitwiseAND((1 << SYMBOL_BITS) - 1) == 0) & F.lit(order > 1)
+            level = materialize(level.select("lang", lower.alias("gram"), F.when(initial, F.col("n")).otherwise(F.lit(1)).alias("n"))
+                                .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
+        of_order = [F.lit(order).alias("order"), "key", "n", "followers"]
+        tables.append(level.select("lang", F.col("gram").alias("key"), "n", F.lit(0).cast("long").alias("followers"))
+                      .select("lang", F.lit(False).alias("context"), *of_order))
+        tables.append(level.groupBy("lang", F.shiftright("gram", SYMBOL_BITS).alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("followers"))
+                      .select("lang", F.lit(True).alias("context"), *of_order))
+        for row in level.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect():
             discounts[row.lang, order] = min(0.95, max(0.1, row.once / max(1, row.once + 2 * row.twice)))
-        for tables, source, columns in ((grams, by_slot, ["n"]), (contexts, by_context, ["n", "followers"])):
-            for lang, own in source.toPandas().sort_values(["lang", "slot"]).groupby("lang"):
-                tables[lang, order] = Table(own["slot"].to_numpy(np.int64), own[columns].to_numpy(np.float64))
     languages = sorted({lang for lang, _ in discounts})
-    symbols = max([1, *(len(grams[lang, 1].slots) for lang in languages)])
-    models = LanguageModels(languages, grams, contexts, discounts, symbols)
+    symbols = max([1, *(r["count"] for r in level.groupBy("lang").count().collect())])  # letters of the largest alphabet
+    folder = fresh_dir(texts.sparkSession, "language-models")
+    reduce(DataFrame.unionByName, tables).write.parquet(folder)
+    models = LanguageModels(folder, languages, discounts, symbols)
     return _calibrated(models, known.where(calibrating)) if languages else models
 
 
@@ -111,7 +133,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
 
     Returns ``doc_id``, ``lang_pred`` (``und`` for a null text or one without letters), ``score``
     (probability that the choice is right, 0 for ``und``), ``nats_per_letter`` and ``rejected``:
-    whether the text fits even its best language worse than nearly all texts of that language do.
+    whether the text fits even its best language worse than nearly all texts of that language do. Of languages
+    that fit equally well, the first by name is chosen.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -164,12 +187,12 @@ def _symbols() -> np.ndarray:
     table = np.zeros(0x110000, np.int64)
     for c in range(0x110000):
         if chr(c).isalpha():
-            table[c] = ord(chr(c).lower()[0]) % ((1 << SYMBOL_BITS) - 1) + 1
+            table[c] = ord(chr(c).lower()[0]) + 1
     return table
 
 
 def _letters(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For blocks of rows: the key of every letter with the three before it in its word, and its row.
+    """For blocks of rows: the key of every letter with the two before it in its word, and its row.
 
     The end of a word counts as a letter.
     """
