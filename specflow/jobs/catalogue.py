@@ -51,6 +51,23 @@ SELECT make_key, model_key, year, n_records, list_filter([""" + ", ".join(
     f"list_sort(list_transform(map_entries({f}), lambda e: {{'n': -e.value::BIGINT, 'v': e.key}}))[1].v AS {f}" for f in _FIELDS) + " FROM h"
 
 
+def complete_spec_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every model's sheet with its gaps filled from the nearest other model year."""
+    return ops.complete_spec_sheets(ops.model_spec_sheets(records(spark, base_dir)))
+
+
+# For each field, the sheets of the model that hold it, nearest year first.
+COMPLETE_SPEC_SHEETS_SQL = f"""
+WITH sheets AS MATERIALIZED ({MODEL_SPEC_SHEETS_SQL}),
+near AS (SELECT s.make_key, s.model_key, s.year, """ + ", ".join(
+    f"CASE WHEN any_value(s.{f}) IS NULL THEN arg_min({{'y': o.year, 'v': o.{f}}}, abs(o.year::BIGINT - s.year) * 2 + (o.year > s.year)::INT) "
+    f"FILTER (WHERE o.{f} IS NOT NULL) END AS {f}_c, any_value(s.{f}) AS {f}" for f in _FIELDS) + """
+  FROM sheets s JOIN sheets o USING (make_key, model_key) GROUP BY ALL)
+SELECT make_key, model_key, year, list_filter([""" + ", ".join(f"CASE WHEN {f}_c IS NOT NULL THEN '{f}' END" for f in _FIELDS) + """], lambda c: c IS NOT NULL) AS filled,
+  list_filter([""" + ", ".join(f"{f}_c.y" for f in _FIELDS) + "], lambda c: c IS NOT NULL) AS filled_from, " + ", ".join(
+    f"COALESCE({f}, {f}_c.v) AS {f}" for f in _FIELDS) + " FROM near"
+
+
 def mislabelled_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """The type that each listing's measurements suggest, marked where it differs from the stated one."""
     return ops.mislabelled_types(catalogue(spark, base_dir))

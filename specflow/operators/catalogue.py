@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specflow.functions.keys import make_key, model_key, type_key
@@ -70,6 +70,34 @@ def model_spec_sheets(records: DataFrame) -> DataFrame:
     return sheets.select("make_key", "model_key", "year", "n_records", "conflicts", *fields)
 
 
+def complete_spec_sheets(sheets: DataFrame) -> DataFrame:
+    """Spec sheets whose gaps are filled from the nearest other year of the same model.
+
+    Of two equally near years the earlier one counts. Only values that a sheet had at first are carried over.
+    ``filled`` names the filled fields, and ``filled_from`` the years that their values come from. A
+    window holds the years of one model, however many records those had.
+    """
+    fields = ("type", *ATTRIBUTE_FIELDS)
+    by_year = Window.partitionBy("make_key", "model_key").orderBy("year")
+    earlier, later = by_year.rowsBetween(Window.unboundedPreceding, -1), by_year.rowsBetween(1, Window.unboundedFollowing)
+    held = {f: F.when(F.col(f).isNotNull(), F.struct("year", F.col(f).alias("value"))) for f in fields}
+    near = sheets.select("make_key", "model_key", "year", *fields,
+                         *[F.last(held[f], True).over(earlier).alias(f"{f}_before") for f in fields],
+                         *[F.first(held[f], True).over(later).alias(f"{f}_after") for f in fields])
+
+    def carried(f: str) -> Column:
+        before, after = F.col(f"{f}_before"), F.col(f"{f}_after")
+        later_is_nearer = before.isNull() | (after["year"] - F.col("year") < F.col("year") - before["year"])
+        return F.when(F.col(f).isNull(), F.when(after.isNotNull() & later_is_nearer, after).otherwise(before))
+
+    gaps = near.select("make_key", "model_key", "year", *fields, *[carried(f).alias(f"{f}_carried") for f in fields])
+    return gaps.select(
+        "make_key", "model_key", "year",
+        F.array_compact(F.array(*[F.when(F.col(f"{f}_carried").isNotNull(), F.lit(f)) for f in fields])).alias("filled"),
+        F.array_compact(F.array(*[F.col(f"{f}_carried")["year"] for f in fields])).alias("filled_from"),
+        *[F.coalesce(f, F.col(f"{f}_carried")["value"]).alias(f) for f in fields])
+
+
 # Attributes that tell types apart by the number they start with.
 TYPE_MEASURES: tuple[str, ...] = (
     "displacement", "dry_weight", "front_wheel_travel", "fuel_capacity", "ground_clearance", "power",

@@ -86,6 +86,17 @@ def test_spec_sheets_take_the_commonest_value(spark):
             for r in got] == [("acme", "A", 2020, 3, ["type", "power"], "a", "1", None)]
 
 
+def test_gaps_are_filled_from_the_nearest_year(spark):
+    rows = [listing(1, make="Acme", model="A", year="2015", power="15"), listing(2, make="Acme", model="A", year="2017", clutch="wet"),
+            listing(3, make="Acme", model="A", year="2019", power="19", clutch="dry"), listing(4, make="Acme", model="A", year="2020"),
+            listing(5, make="Acme", model="B", year="2017", frame="steel"), listing(6, make="Bolt", model="A", year="2017", power="1")]
+    got = catalogue.complete_spec_sheets(catalogue.model_spec_sheets(spark.createDataFrame(rows, LISTINGS))).collect()
+    assert {(r["make_key"], r["model_key"], r["year"]): (r["filled"], r["filled_from"], r["power"], r["clutch"], r["frame"]) for r in got} == {
+        ("acme", "A", 2015): (["clutch"], [2017], "15", "wet", None), ("acme", "A", 2017): (["power"], [2015], "15", "wet", None),
+        ("acme", "A", 2019): ([], [], "19", "dry", None), ("acme", "A", 2020): (["clutch", "power"], [2019, 2019], "19", "dry", None),
+        ("acme", "B", 2017): ([], [], None, None, "steel"), ("bolt", "A", 2017): ([], [], "1", None, None)}
+
+
 def test_types_are_judged_without_the_listing_and_its_copies(spark):
     light = [listing(i, type="Trial", total_weight=f"{70 + i % 7} kg", model=str(i)) for i in range(40)]
     heavy = [listing(100 + i, type=" touring", total_weight=f"{300 + i % 9} kg", model=str(i)) for i in range(40)]
