@@ -5,7 +5,7 @@ Every stage takes ``(spark, docs, base_dir)``. All but the last return the colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specflow.llm.jobs import SEQUENCE_LENGTH, SOURCE_WEIGHTS, vocabulary_file
@@ -42,8 +42,16 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place the token pieces of every document in sequences of 2048."""
-    return pack_sequences(token_pieces(docs, vocabulary_file(), SEQUENCE_LENGTH, with_ids=False), SEQUENCE_LENGTH)
+    """Place the token pieces of every document in sequences of 2048.
+
+    ``ids`` are a piece's tokens: those of a sequence, by ``offset``, are what a model reads.
+    ``copy`` counts from 0 where the mix takes a document more than once.
+    """
+    pieces = materialize(token_pieces(docs, vocabulary_file(), SEQUENCE_LENGTH).withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
+    placed = pack_sequences(pieces.drop("ids"), SEQUENCE_LENGTH)  # tokens stay where they are until all have a place
+    same = Window.partitionBy("doc_id", "piece", "length", "ids_crc32").orderBy("piece_id")
+    copies = placed.withColumn("copy", F.row_number().over(same) - 1)
+    return copies.join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")
 
 
 STAGES = [

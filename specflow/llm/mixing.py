@@ -45,26 +45,45 @@ def take_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most
     """``docs`` as ``mix_sources`` takes them: each row as often as its document is copied.
 
     The choice is repeated from the largest hash taken of each source and length. These are few
-    beside the documents, so the texts needn't be shuffled unless there are over a million.
+    beside the documents, so the texts needn't be shuffled unless there are over a million. Where
+    rows that repeat both id and text share that hash, as many of them are taken as the mix needs.
     """
     cuts = materialize(_mixed(docs, weights, share, most_copies, seed, id_col, text_col, source_col)
-                       .groupBy("name", "unnamed", "size").agg(F.max("whole").alias("whole"), F.max(F.when(F.col("more"), F.col("order"))).alias("last"))
+                       .groupBy("name", "unnamed", "size", "order").agg(F.max("whole").alias("whole"), F.count_if("more").alias("taken"), F.count("*").alias("n"))
+                       .groupBy("name", "unnamed", "size")
+                       .agg(F.max("whole").alias("whole"), F.max(F.when(F.col("taken") > 0, F.struct("order", "taken", "n"))).alias("last"))
                        .select(F.struct("name", "unnamed", "size").alias("_key"), F.struct("whole", "last").alias("_cut")), "cuts")
     if cuts.count() <= 1_000_000:
         cuts = F.broadcast(cuts)
     own = _sized(docs, seed, id_col, text_col, source_col)
-    copies = F.col("_cut.whole") + F.coalesce(F.col("_order") <= F.col("_cut.last"), F.lit(False)).cast("long")
-    return (docs.withColumns({"_key": F.struct(own["name"].alias("name"), own["unnamed"].alias("unnamed"), own["size"].alias("size")),
-                              "_order": own["order"]})
-            .join(cuts, "_key").withColumn("_copies", copies).where("_copies > 0")
+    keyed = docs.withColumns({"_key": F.struct(own["name"].alias("name"), own["unnamed"].alias("unnamed"), own["size"].alias("size")),
+                              "_order": own["order"]}).join(cuts, "_key")
+    more = F.coalesce(F.col("_order") <= F.col("_cut.last.order"), F.lit(False))
+    tied = F.coalesce((F.col("_order") == F.col("_cut.last.order")) & (F.col("_cut.last.taken") < F.col("_cut.last.n")), F.lit(False))
+    ties = _numbered(materialize(keyed.where(tied).withColumn("_row", F.monotonically_increasing_id()), "ties"))
+    copies = (keyed.where(~tied).withColumn("_copies", F.col("_cut.whole") + more.cast("long")).select(*docs.columns, "_copies")
+              .unionAll(ties.withColumn("_copies", F.col("_cut.whole") + (F.col("_number") <= F.col("_cut.last.taken")).cast("long"))
+                        .select(*docs.columns, "_copies")))
+    return (copies.where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``_number`` within ``_key``, counted by the task that ``_row`` comes from and then over the tasks."""
+    task = F.shiftright("_row", 33)
+    counts = rows.groupBy("_key", task.alias("_task")).agg(F.count("*").alias("_n"))
+    before = counts.withColumn("_before", F.sum("_n").over(Window.partitionBy("_key").orderBy("_task")) - F.col("_n")).drop("_n")
+    places = (rows.select("_key", "_row", task.alias("_task"))
+              .withColumn("_place", F.row_number().over(Window.partitionBy("_key", "_task").orderBy("_row")))
+              .join(before, ["_key", "_task"]).select("_row", (F.col("_before") + F.col("_place")).alias("_number")))
+    return rows.join(places, "_row")
+
+
 def _sized(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> dict[str, Column]:
     """Words and seeded hash of a document; null is a source too, so joins get a value for it."""
     source = docs[source_col].cast("string")
     return {"size": F.coalesce(F.regexp_count(docs[text_col].cast("string"), F.lit(WORD)), F.lit(0)).cast("long"),
-            "order": F.xxhash64(F.lit(seed), docs[id_col].cast("long")), "name": F.coalesce(source, F.lit("")), "unnamed": source.isNull()}
+            "order": F.xxhash64(F.lit(seed), docs[id_col].cast("long"), docs[text_col].cast("string")), "name": F.coalesce(source, F.lit("")), "unnamed": source.isNull()}
 
 
 def _mixed(docs: DataFrame, weights: Sequence[float], share: float, most_copies: int, seed: int, id_col: str, text_col: str,

@@ -17,14 +17,15 @@ from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specflow.sources.scratch import materialize
 
-RANGES = 10_000
 ID_URI = "urn:x-page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, first_id long, records long, bytes long, sha256 string"
@@ -39,8 +40,9 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
 
     Payloads are text in UTF-8; null is an empty payload. Among equal payloads of at least
     ``min_revisit_bytes`` bytes, that of the smallest id is a ``response`` and the others are ``revisit``
-    records that refer to it. Rows with a null url get their record id as target, and all rows with a
-    null id share one record id. ``shards`` is the session's number of shuffle partitions unless given;
+    records that refer to it. Rows with a null url get their record id as target. Rows that repeat an id,
+    or have none, share one record id; each payload among them is written or referred to on its own.
+    ``folder`` is a path or a URI that pyarrow's file systems know, ``s3a://`` included. ``shards`` is the session's number of shuffle partitions unless given;
     a file ends at the end of its shard or once it holds ``file_bytes`` compressed bytes.
     """
     spark = pages.sparkSession
@@ -51,13 +53,13 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
 
     groups = (facts.where((F.col("bytes") >= min_revisit_bytes) & F.col("page_id").isNotNull()).groupBy("digest")
               .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").select("digest", "refers_to"))
-    revisits = facts.join(groups, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    revisits = facts.join(groups, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
-    # a revisit's reference travels to the writer as a row of its own, just before the page
-    rows = (pages.withColumn("refers_to", F.lit(None).cast("long"))
-            .unionByName(revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to")))
-    placed = (_with_shard(rows, facts, shards).repartitionById(shards, "shard")
-              .sortWithinPartitions("shard", "page_id", F.col("html").isNotNull(), "url", "html"))
+    # a revisit's reference travels to the writer as a row of its own, just before the pages of that id and payload
+    rows = (pages.select("page_id", F.sha2("html", 256).alias("digest"), "url", "html", F.lit(None).cast("long").alias("refers_to"))
+            .unionByName(revisits, allowMissingColumns=True))
+    placed = (rows.withColumn("shard", _shard(_cuts(facts, shards))).repartitionById(shards, "shard")
+              .sortWithinPartitions("shard", "page_id", "digest", F.col("html").isNotNull(), "url"))
     placed.mapInArrow(partial(_write, folder=folder, date=date, file_bytes=file_bytes), MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -72,23 +74,48 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartition(max(1, manifest.count())).mapInArrow(partial(_read, folder=folder), RECORDS)
 
 
-def _with_shard(rows: DataFrame, facts: DataFrame, shards: int) -> DataFrame:
-    """Cut the id range into 10,000 equal ranges and deal these to shards of about equal payload size."""
-    low, high = facts.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = low or 0, max(1, ((high or 0) - (low or 0)) // RANGES + 1)
-    part = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0)).cast("int")
-    sizes = facts.groupBy(part.alias("part")).agg(F.sum(F.col("bytes") + 500).alias("size"))
-    upto = F.sum("size").over(Window.orderBy("part")) - F.col("size") / 2  # over at most 10,000 rows
-    dealt = (materialize(sizes.withColumn("upto", upto), "id-ranges")
-             .crossJoin(F.broadcast(sizes.agg(F.sum("size").alias("total"))))
-             .select("part", F.least(F.lit(shards - 1), F.floor(F.col("upto") * shards / F.col("total"))).cast("int").alias("shard")))
-    return rows.withColumn("part", part).join(F.broadcast(dealt), "part").drop("part")
+#: Where rows without an id are placed.
+NO_ID = -(1 << 63)
+
+
+def _cuts(facts: DataFrame, shards: int) -> list[int]:
+    """The ``shards - 1`` ids, in order, at which the payloads up to there fill another shard.
+
+    An id whose payloads fill several shards occurs several times.
+    """
+    sizes = facts.groupBy(F.coalesce("page_id", F.lit(NO_ID)).alias("id")).agg(F.sum(F.col("bytes") + 500).alias("size"))
+    ranged = materialize(sizes.repartitionByRange(shards, "id").withColumn("range", F.spark_partition_id()), "id-ranges")
+    ranges = ranged.groupBy("range").agg(F.sum("size").alias("of_range"))
+    total = ranges.agg(F.sum("of_range")).first()[0]
+    if not total:
+        return []
+    before = ranges.select("range", (F.sum("of_range").over(Window.orderBy("range")) - F.col("of_range")).alias("before"))  # a row for each range
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("range").orderBy("id"))
+    filled = lambda size: F.least(F.lit(shards - 1), F.floor(size / F.lit(total / shards)))
+    crossed = (ranged.join(before, "range").withColumn("upto", upto)
+               .select("id", (filled(F.col("upto")) - filled(F.col("upto") - F.col("size"))).alias("n")).where("n > 0"))
+    return sorted(id for id, n in crossed.collect() for _ in range(n))
+
+
+def _shard(cuts: list[int]) -> Column:
+    """The shard of a row: by its id, and by its payload where an id has several shards."""
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series, spread: pd.Series) -> pd.Series:
+        first, last = (np.searchsorted(np.array(cuts, np.int64), ids.to_numpy(), side) for side in ("left", "right"))
+        return pd.Series(first + spread.to_numpy() % (last - first + 1))
+
+    return shard(F.coalesce("page_id", F.lit(NO_ID)), F.crc32("digest"))
 
 
 # --- per task ---
 
 def _filesystem(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(folder if re.match("[a-z0-9]+:", folder) else f"file://{folder}")
+    return pyarrow.fs.FileSystem.from_uri(_uri(folder))
+
+
+def _uri(folder: str) -> str:
+    """The folder's URI as pyarrow spells it."""
+    return re.sub("^s3[an]:", "s3:", folder) if re.match("[a-z0-9]+:", folder) else f"file://{folder}"
 
 
 class _File:
@@ -118,11 +145,12 @@ class _File:
 def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
     fs, path = _filesystem(folder)
     fs.create_dir(path)
-    file, shard, number, refers = None, None, 0, {}
+    file, shard, number, refers = None, None, 0, (None, None, None)
     for batch in batches:
-        for at, page_id, url, html, refers_to in zip(*(batch[c].to_pylist() for c in ("shard", "page_id", "url", "html", "refers_to"))):
+        for at, page_id, digest, url, html, refers_to in zip(
+                *(batch[c].to_pylist() for c in ("shard", "page_id", "digest", "url", "html", "refers_to"))):
             if html is None:
-                refers = {page_id: refers_to}
+                refers = (page_id, digest, refers_to)
                 continue
             if file and (at != shard or file.bytes >= file_bytes):
                 yield file.commit()
@@ -131,7 +159,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes
                 number = number + 1 if at == shard else 0
                 shard = at
                 file = _File(fs, path, f"pages-{shard:06d}-{number:05d}.warc.gz", page_id)
-            file.add(warc_record(page_id, url, html.encode(), refers.get(page_id), date))
+            file.add(warc_record(page_id, url, html.encode(), refers[2] if refers[:2] == (page_id, digest) else None, date))
     if file:
         yield file.commit()
 

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from specflow.llm import near_text
 from specflow.llm.host_rules import judge_by_host
@@ -21,7 +22,7 @@ from specflow.llm.packing import best_fit, encode, pack_sequences, token_pieces
 from specflow.llm.passages import remove_repeated_passages
 from specflow.llm.quality import document_statistics, fit_quality, isotonic, keep_good_texts, score_quality
 from specflow.llm.url_rules import UrlRule, judge_urls
-from specflow.llm.warc import parse_record, read_warc, warc_record, write_warc
+from specflow.llm.warc import _uri, parse_record, read_warc, warc_record, write_warc
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -132,6 +133,28 @@ def test_warc_round_trip(spark, scratch):
     assert read_warc(spark, write_empty(spark, os.path.join(scratch, "none"))).count() == 0
 
 
+def test_warc_keeps_every_payload_of_a_repeated_id(spark, scratch):
+    p, q = "p" * 200, "q" * 200
+    rows = [(1, "http://a", p), (2, "http://b", p), (2, "http://c", q), (2, "http://b", p), (3, "http://d", q), (None, "http://e", p)]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w", shards=2)
+    got = sorted((r["page_id"] or 0, r["url"], r["record_type"], r["refers_to"], r["html"]) for r in read_warc(spark, f"{scratch}/w").collect())
+    assert got == [(0, "http://e", "response", None, p), (1, "http://a", "response", None, p), (2, "http://b", "revisit", 1, None),
+                   (2, "http://b", "revisit", 1, None), (2, "http://c", "response", None, q), (3, "http://d", "revisit", 2, None)]
+
+
+def test_warc_shards_are_even(spark, scratch):
+    """One far-off id, and one id with a third of all pages."""
+    rows = [*((i, f"page {i}") for i in range(1000)), (10**12, "far"), *((500, f"other {i}") for i in range(500))]
+    manifest = write_warc(spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://a' AS url"), f"{scratch}/w", shards=8)
+    records = [r["records"] for r in manifest.orderBy("file").collect()]
+    assert sum(records) == len(rows) and len(records) == 8 and max(records) < 1.5 * len(rows) / 8
+    assert [r["first_id"] for r in manifest.orderBy("file").collect()] == sorted(r["first_id"] for r in manifest.collect())
+
+
+def test_archive_folders_in_object_stores():
+    assert _uri("s3a://bucket/x") == "s3://bucket/x" and _uri("hdfs://host/x") == "hdfs://host/x" and _uri("/data/x") == "file:///data/x"
+
+
 def write_empty(spark, folder):
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     return folder
@@ -160,6 +183,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_lose_no_text(spark):
+    x, y, z = (" ".join(words(seed, 50)) for seed in (1, 2, 3))
+    docs = docs_of(spark, [(3, y), (5, y), (5, x), (7, x), (8, z), (8, y + " end"), (9, z), (9, z)])
+    verdicts = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()}
+    assert verdicts == {(3, 3, True), (5, 3, False), (7, 3, False), (8, 3, False), (9, 3, False)}
+    assert sorted((r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()) == sorted([(3, y), (5, x), (8, z)])
+
+
 @pytest.mark.parametrize("few_pairs", [0, 1000])
 def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch, few_pairs):
     """Pairs of close copies among many looser copies of one text, none of which is near to a hub."""
@@ -256,6 +287,15 @@ def test_mix_meets_targets(spark):
     assert counts == {i: n for i, n in again.items() if n and i < 900}
 
 
+def test_mix_takes_as_many_repeated_rows_as_planned(spark):
+    rows = [(None, "one two three", "a", "x")] * 300 + [(7, "one two three", "a", "y")] * 50 + [(i, "four five", "b", "z") for i in range(100, 400)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    for share in (0.3, 0.7, 1.2):
+        planned = {r["source"]: r["n"] for r in mix_sources(docs, (2, 1), share=share).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+        taken = {r["source"]: r["count"] for r in take_mix(docs, (2, 1), share=share).groupBy("source").count().collect()}
+        assert taken == {source: n for source, n in planned.items() if n}
+
+
 def test_budget_is_met_exactly_where_it_can_be():
     sizes, counts = np.array([7, 11, 13]), np.array([5, 5, 5])
     for budget in (0, 18, 31, 100, 155):
