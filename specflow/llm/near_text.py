@@ -4,7 +4,7 @@
    set and a MinHash signature by *one-permutation hashing*: each shingle is hashed once, the hash
    range is cut into bins and the smallest hash of each bin is kept. Empty bins borrow from bins
    drawn by a shared random order (*optimal densification*), so short texts get full signatures.
-2. Texts with equal sets form one class and go on as one representative.
+2. Documents with equal sets form one class and go on as one representative.
 3. Bands of the signature are bucket keys. Inside a bucket, members are first compared with its
    hubs only, which gives at most 8n candidate pairs for n members instead of n²/2. Members are
    dealt into eight shares, and the hub of a share is the member that meets most others over all
@@ -15,7 +15,6 @@
    bucket was compared or is in one component. Comparing each with each stays cheap because
    *odd sketches* rule out most pairs: two sets differ in at least as many shingles as their
    sketches differ in bits, so no similar pair is lost.
-6. Groups that hold texts of one id are joined, as an id stands for one document.
 """
 
 from __future__ import annotations
@@ -46,67 +45,52 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, ban
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by links, its
     own included) and ``kept`` (``doc_id = component_id``), one row per input row. A-Z are compared
     in lower case. A text of fewer words is one shingle; a null text or one without words has an
-    empty set and no links. Rows that repeat an id count as one document, which is linked by each
-    of its texts, and get the same component; a null id has no component, no links and is kept.
+    empty set and no links. Rows that repeat an id count as one document, linked by each of its
+    texts, and share a component; a null id has no component, no links and is kept.
 
     With the default 24 bands of 5 rows, two sets of similarity 0.85 share a bucket with
     probability 1 - 6e-7, sets of 0.8 with 1 - 7e-5.
     """
-    texts = materialize(_text_groups(docs, threshold, width, bands, rows, id_col, text_col), "groups")
-    joined = _joined_by_id(texts).withColumnRenamed("node", "group")
-    return (texts.join(joined, "group", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "group").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _verdicts(docs, threshold, width, bands, rows, id_col, text_col)[0]
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = BANDS, rows: int = ROWS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one text, that of the smallest id, of each group of near-duplicate texts.
+    """``docs`` with one document, that of the smallest id, of each near-duplicate group.
 
-    Where an id has several texts, each is judged on its own, so that none goes without a similar
-    one that stays. Rows that repeat both id and text are kept or left together.
+    An id that holds several different texts always stays, as one of them may have no other copy.
     """
-    texts = _text_groups(docs, threshold, width, bands, rows, id_col, text_col)
-    dropped = materialize(texts.where("doc_id <> group").select(F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_text_key")).distinct(),
+    verdicts, several = _verdicts(docs, threshold, width, bands, rows, id_col, text_col)
+    dropped = materialize(verdicts.where("NOT kept").join(several, "doc_id", "left_anti").select(F.col("doc_id").alias("_dropped")).distinct(),
                           "dropped")
-    own_key = F.xxhash64(docs[text_col].cast("string"))
-    return docs.join(dropped, (docs[id_col].cast("long") == dropped["_dropped"]) & (own_key == dropped["_text_key"]), "left_anti")
+    return docs.join(dropped, docs[id_col].cast("long") == dropped["_dropped"], "left_anti")
 
 
-def _text_groups(docs: DataFrame, threshold: float, width: int, bands: int, rows: int, id_col: str, text_col: str) -> DataFrame:
-    """For every row, ``group``: the smallest id that has a text linked with the row's.
-
-    ``text_key`` tells the texts of an id apart.
-    """
+def _verdicts(docs: DataFrame, threshold: float, width: int, bands: int, rows: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The result of ``near_duplicates``, and the ids that hold several different texts."""
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = materialize(source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+    sketches = materialize(source.mapInArrow(
         partial(_sketches, width=width, bands=bands, rows=rows),
-        "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"), "sketches")
+        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, odd array<long>"), "sketches")
 
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = materialize(sets.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-                          .select("set_a", "set_b", "first", F.monotonically_increasing_id().alias("rep")), "sets")
-    is_first = F.struct("doc_id", "text_key") == F.col("first")
+    classes = sets.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"))
     members = materialize(
         sets.join(classes, ["set_a", "set_b"])
-        .select("doc_id", "text_key", "n_shingles", "rep", F.col("first.doc_id").alias("first_id"),
-                *(F.when(is_first, F.col(c)).alias(c) for c in ("bands", "odd"))), "classes")
+        .select("doc_id", "n_shingles", "rep", *(F.when(F.col("doc_id") == F.col("rep"), F.col(c)).alias(c) for c in ("bands", "odd"))),
+        "classes")
 
     components = _components(source, members, threshold, width)
-    first_ids = classes.select(F.col("rep").alias("node"), F.col("first.doc_id").alias("first_id"))
-    groups = components.join(first_ids, "node").groupBy("component").agg(F.min("first_id").alias("group"))
-    grouped = (members.join(components.join(groups, "component").select(F.col("node").alias("rep"), "group"), "rep", "left")
-               .select("doc_id", "text_key", "n_shingles", F.coalesce("group", "first_id").alias("group")))
+    several = materialize(sets.groupBy("doc_id").agg(F.min("set_a").alias("least"), F.max("set_a").alias("most"))
+                          .where("least < most").select("doc_id"), "several-texts")
+    if not several.isEmpty():
+        components = _extended(components, members.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
+    components = components.withColumnRenamed("node", "rep")
+    grouped = (members.select("doc_id", "n_shingles", "rep").join(components, "rep", "left")
+               .select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
     alone = (sketches.where("n_shingles = 0 OR doc_id IS NULL")
-             .select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("group")))
-    return grouped.unionAll(alone)
-
-
-def _joined_by_id(texts: DataFrame) -> DataFrame:
-    """Components of the groups that hold texts of one id."""
-    several = (texts.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-               .where("least < most").select("doc_id"))
-    return connected_components(texts.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("group").alias("b")))
+             .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    return grouped.unionAll(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))), several
 
 
 def _components(source: DataFrame, members: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -114,14 +98,14 @@ def _components(source: DataFrame, members: DataFrame, threshold: float, width:
     left, found, before = _buckets(members), None, math.inf
     while True:
         hubs = materialize(_hubs(left), "hubs")
-        found = _extended(found, _confirmed(source, members, materialize(_hub_pairs(left, hubs), "candidates"), threshold, width))
+        found = _extended(found, _confirmed(source, materialize(_hub_pairs(left, hubs), "candidates"), threshold, width))
         left = materialize(_unsettled(left, hubs, found), "unsettled")
         n_members, n_pairs = left.agg(F.count("*"), F.coalesce(F.sum((F.col("n") - F.col("n_own")) / 2), F.lit(0.0))).first()
         if not n_pairs:
             return found
         if n_pairs <= FEW_PAIRS * n_members or n_pairs > before / 2:
             pairs = materialize(_similar_sketches(left, members, threshold), "candidates")
-            return _extended(found, _confirmed(source, members, pairs, threshold, width))
+            return _extended(found, _confirmed(source, pairs, threshold, width))
         before = n_pairs
 
 
@@ -193,15 +177,13 @@ def _similar_sketches(left: DataFrame, members: DataFrame, threshold: float) ->
             .distinct())
 
 
-def _confirmed(source: DataFrame, members: DataFrame, pairs: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    needed = materialize(members.where("bands IS NOT NULL").join(compared, "rep", "left_semi")
-                         .select("rep", "doc_id", "text_key").distinct(), "compared")
-    sets = materialize(source.withColumn("text_key", F.xxhash64("text")).join(needed, ["doc_id", "text_key"])
-                       .dropDuplicates(["doc_id", "text_key"]).select("rep", "text").mapInArrow(partial(_shingle_sets, width=width), "rep long, shingles array<long>"), "sets")
-    both = (pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("of_b")), "b"))
+def _confirmed(source: DataFrame, pairs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough, in any of their texts."""
+    needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    sets = materialize(source.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+                       .mapInArrow(partial(_shingle_sets, width=width), "doc_id long, shingles array<long>"), "sets")
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     percent = round(100 * threshold)
     return (both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
@@ -304,11 +286,11 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: i
             for k in range(rows):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c].slice(block.rows.start, n) for c in ("doc_id", "text_key")), pa.array(sizes), pa.array(set_a), pa.array(set_b),
+                [batch["doc_id"].slice(block.rows.start, n), pa.array(sizes), pa.array(set_a), pa.array(set_b),
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), pa.array(keys.view(np.int64).ravel())),
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * ODD_WORDS),
                                           pa.array(_odd_sketches(hashes, row, n).view(np.int64)))],
-                ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands", "odd"])
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -318,5 +300,5 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             hashes, row = _row_shingles(block, width)
             ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=n))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["rep"].slice(block.rows.start, n), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
-                ["rep", "shingles"])
+                [batch["doc_id"].slice(block.rows.start, n), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
+                ["doc_id", "shingles"])

@@ -188,7 +188,7 @@ def test_repeated_ids_lose_no_text(spark):
     docs = docs_of(spark, [(3, y), (5, y), (5, x), (7, x), (8, z), (8, y + " end"), (9, z), (9, z)])
     verdicts = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(docs).collect()}
     assert verdicts == {(3, 3, True), (5, 3, False), (7, 3, False), (8, 3, False), (9, 3, False)}
-    assert sorted((r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()) == sorted([(3, y), (5, x), (8, z)])
+    assert sorted((r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()) == sorted([(3, y), (5, y), (5, x), (8, z), (8, y + " end")])
 
 
 @pytest.mark.parametrize("few_pairs", [0, 1000])
